@@ -11,4 +11,10 @@ so that one plan serves any number of symbols; nothing is collected to the
 driver.
 """
 
-__all__ = ["config"]
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Grouped pandas functions defined in this package are serialised by value,
+# so executors run them whether or not the package is installed there.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
