@@ -1,0 +1,152 @@
+"""Small regression-tree ensembles fitted inside one grouped task per symbol.
+
+A symbol's training matrix is at most one row per trading day (a few
+thousand rows by 19 features), so each ensemble is fitted where its rows
+already are, inside ``applyInPandas``; Spark spreads symbols and candidates
+over executors.  Trees grow level by level on quantile bins: one weighted
+histogram per level gives every node's best split at once.  Three
+ensembles are offered:
+
+* ``forest``: bagged trees on bootstrap samples, averaged;
+* ``boosting``: squared-loss gradient boosting from the mean, shrunk by the
+  learning rate, with optional row subsampling (without replacement),
+  per-tree column sampling and an L2 leaf penalty.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+from barlake.config import TreeParams
+
+MAX_BINS = 64
+
+
+def bin_edges(x: np.ndarray, max_bins: int = MAX_BINS) -> list[np.ndarray]:
+    """Split thresholds per feature: distinct quantiles of the training column."""
+    qs = np.linspace(0, 1, max_bins + 1)[1:-1]
+    return [np.unique(np.quantile(x[:, f], qs)) for f in range(x.shape[1])]
+
+
+def bin_codes(x: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
+    """Bin of each value: the number of thresholds strictly below it."""
+    return np.stack([np.searchsorted(e, x[:, f], side="left") for f, e in enumerate(edges)], axis=1)
+
+
+class Tree:
+    """A binary tree in heap layout: node ``i`` has children ``2i+1`` and ``2i+2``."""
+
+    def __init__(self, depth: int):
+        size = 2 ** (depth + 1) - 1
+        self.depth = depth
+        self.feature = np.full(size, -1, dtype=np.int64)
+        self.threshold = np.zeros(size)
+        self.value = np.zeros(size)
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        node = np.zeros(len(x), dtype=np.int64)
+        rows = np.arange(len(x))
+        for _ in range(self.depth):
+            f = self.feature[node]
+            split = f >= 0
+            right = x[rows, np.maximum(f, 0)] > self.threshold[node]
+            node = np.where(split, 2 * node + 1 + right, node)
+        return self.value[node]
+
+
+def grow_tree(codes: np.ndarray, y: np.ndarray, w: np.ndarray, edges: list[np.ndarray],
+              depth: int, min_leaf: float, features: np.ndarray, l2: float = 0.0) -> Tree:
+    """Grow one tree on binned rows with sample weights ``w`` (0 = not drawn)."""
+    tree = Tree(depth)
+    n_bins = max(len(e) for e in edges) + 1
+    n_feat = codes.shape[1]
+    padded = np.zeros((n_feat, n_bins))
+    for f, e in enumerate(edges):
+        padded[f, : len(e)] = e
+    live = w > 0
+    codes, y, w = codes[live], y[live], w[live]
+    node = np.zeros(len(y), dtype=np.int64)
+    allowed = np.zeros(n_feat, dtype=bool)
+    allowed[features] = True
+    rows_all = np.arange(len(y))
+    for _ in range(depth):
+        # Only nodes heavy enough to give two leaves are searched.
+        ids, inv = np.unique(node, return_inverse=True)
+        heavy = np.bincount(inv, weights=w) >= 2 * min_leaf
+        if not heavy.any():
+            break
+        sel = heavy[inv]
+        rows = rows_all[sel]
+        nodes, local = np.unique(node[sel], return_inverse=True)
+        k = len(nodes)
+        c, wr, yr = codes[rows], w[rows], y[rows]
+        idx = ((local[:, None] * n_feat + np.arange(n_feat)[None, :]) * n_bins + c).ravel()
+        size = k * n_feat * n_bins
+        sw = np.bincount(idx, weights=np.repeat(wr, n_feat), minlength=size).reshape(k, n_feat, n_bins)
+        swy = np.bincount(idx, weights=np.repeat(wr * yr, n_feat), minlength=size).reshape(k, n_feat, n_bins)
+        lw, lwy = np.cumsum(sw, axis=2), np.cumsum(swy, axis=2)
+        tw, twy = lw[:, :, -1:], lwy[:, :, -1:]
+        rw, rwy = tw - lw, twy - lwy
+        ok = (lw >= min_leaf) & (rw >= min_leaf) & allowed[None, :, None]
+        with np.errstate(divide="ignore", invalid="ignore"):
+            gain = lwy ** 2 / (lw + l2) + rwy ** 2 / (rw + l2) - twy ** 2 / (tw + l2)
+        gain = np.where(ok, gain, -np.inf)
+        flat = gain.reshape(k, -1)
+        best = np.argmax(flat, axis=1)
+        best_gain = flat[np.arange(k), best]
+        splits = best_gain > 1e-12 * np.maximum(1.0, np.abs(twy[:, 0, 0]))
+        if not splits.any():
+            break
+        bf, bb = best // n_bins, best % n_bins
+        tree.feature[nodes[splits]] = bf[splits]
+        tree.threshold[nodes[splits]] = padded[bf[splits], bb[splits]]
+        go = splits[local]
+        moved = rows[go]
+        right = c[go, bf[local[go]]] > bb[local[go]]
+        node[moved] = 2 * node[moved] + 1 + right
+    leaves, inv = np.unique(node, return_inverse=True)
+    sums = np.bincount(inv, weights=w * y)
+    wts = np.bincount(inv, weights=w)
+    tree.value[leaves] = sums / (wts + l2)
+    return tree
+
+
+class Ensemble:
+    def __init__(self, base: float, scale: float, trees: list[Tree], average: bool):
+        self.base, self.scale, self.trees, self.average = base, scale, trees, average
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        if not self.trees:
+            return np.full(len(x), self.base)
+        total = np.sum([t.predict(x) for t in self.trees], axis=0)
+        if self.average:
+            return total / len(self.trees)
+        return self.base + self.scale * total
+
+
+def fit_ensemble(x: np.ndarray, y: np.ndarray, params: TreeParams) -> Ensemble:
+    """Fit a forest or a boosted ensemble on raw features ``x``."""
+    rng = np.random.default_rng(params.seed)
+    edges = bin_edges(x)
+    codes = bin_codes(x, edges)
+    n, p = x.shape
+    all_features = np.arange(p)
+    trees = []
+    if params.kind == "forest":
+        for _ in range(params.num_trees):
+            w = np.bincount(rng.integers(0, n, n), minlength=n).astype(float)
+            trees.append(grow_tree(codes, y, w, edges, params.max_depth, params.min_rows_per_leaf, all_features))
+        return Ensemble(0.0, 1.0, trees, average=True)
+    l2 = 1.0 if params.subsample < 1.0 or params.feature_subset != "all" else 0.0
+    base = float(np.mean(y))
+    pred = np.full(n, base)
+    n_cols = p if params.feature_subset == "all" else max(1, int(round(float(params.feature_subset) * p)))
+    n_rows = n if params.subsample >= 1.0 else max(1, int(round(params.subsample * n)))
+    for _ in range(params.num_trees):
+        w = np.zeros(n)
+        w[rng.choice(n, n_rows, replace=False) if n_rows < n else np.arange(n)] = 1.0
+        cols = np.sort(rng.choice(p, n_cols, replace=False)) if n_cols < p else all_features
+        tree = grow_tree(codes, y - pred, w, edges, params.max_depth, params.min_rows_per_leaf, cols, l2)
+        trees.append(tree)
+        pred = pred + params.learning_rate * tree.predict(x)
+    return Ensemble(base, params.learning_rate, trees, average=False)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.config import FEATURE_COLUMNS, FORECAST_HORIZON, MIN_FORECAST_STD, REPORT
-from barlake.operators import calendar, evaluation, linear, recursion, training
+from barlake.config import FEATURE_COLUMNS, FORECAST_HORIZON, MIN_FORECAST_STD, REPORT, TREE_CANDIDATES
+from barlake.operators import calendar, evaluation, forecasting, linear, recursion, training
 from barlake.plans.common import clean_prices
 from barlake.sources.tables import read_table
 
@@ -163,23 +163,49 @@ def pooled_forecast_model(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def elastic_net_oof(segmented: DataFrame) -> DataFrame:
-    """Out-of-fold elastic-net predictions on every validation row."""
-    fits = linear.fit_elastic_net_folds(segmented).filter(F.col("fold") >= 0)
-    val = training.validation_rows(segmented)
-    return val.join(fits.select("symbol", "fold", "intercept", "weights"), ["symbol", "fold"]).select(
-        "symbol",
-        F.lit("elastic_net").alias("model_name"),
-        "fold",
-        "date",
-        "target",
-        linear.linear_prediction().alias("prediction"),
-    ).withColumn("residual", F.col("target") - F.col("prediction"))
-
-
 def cross_validate_models(spark: SparkSession, root: str) -> DataFrame:
     """Out-of-fold predictions and residuals of each candidate on each fold."""
-    return elastic_net_oof(_segmented(spark, root))
+    seg = _segmented(spark, root).persist()
+    return forecasting.elastic_net_oof(seg).unionByName(forecasting.tree_oof(seg, TREE_CANDIDATES))
+
+
+def _tree_fit(name: str):
+    def report(spark: SparkSession, root: str) -> DataFrame:
+        fitted = forecasting.tree_insample(_segmented(spark, root), {name: TREE_CANDIDATES[name]})
+        return fitted.select("symbol", "date", "target", "prediction")
+
+    report.__name__ = f"fit_{name}"
+    report.__doc__ = f"In-sample predictions of each symbol's {name.replace('_', ' ')} on its training rows."
+    return report
+
+
+fit_random_forest = _tree_fit("random_forest")
+fit_gradient_boosting = _tree_fit("gradient_boosting")
+fit_stochastic_boosting = _tree_fit("xgboost")
+
+
+def forecast_inputs(series: DataFrame, holidays: DataFrame, horizon: int = FORECAST_HORIZON):
+    """Training set, recursion state and sessions of the symbols that may be forecast.
+
+    Symbols need at least 250 training rows and a series that passes the
+    training checks.  The segmented training set is persisted because the
+    elastic net, the tree candidates and the validation join all read it.
+    """
+    series = series.join(training.series_violations(series).select("symbol"), "symbol", "left_anti")
+    train = training.training_rows(training.forecast_features(series))
+    seg = training.with_segments(train).persist()
+    state = recursion.forecast_state(series.join(seg.select("symbol").distinct(), "symbol", "left_semi"), train)
+    sessions = calendar.future_sessions(state.select("symbol", "last_date"), holidays, horizon)
+    return seg, state, sessions
+
+
+def forecast_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Cross-validated model choice and 30-session recursive forecast with an 80% band."""
+    seg, state, sessions = forecast_inputs(_series(spark, root), read_table(spark, root, "exchange_holidays"))
+    result = forecasting.forecast(seg, state, sessions, REPORT.forecast_run_id, TREE_CANDIDATES)
+    out = result["forecast"]
+    flat = out.groupBy("symbol").agg(F.stddev_samp("pred_close").alias("s")).filter(F.col("s") < MIN_FORECAST_STD)
+    return out.join(flat, "symbol", "left_anti")
 
 
 def flat_forecast_check(spark: SparkSession, root: str) -> DataFrame:
