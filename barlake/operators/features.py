@@ -14,16 +14,18 @@ from pyspark.sql import functions as F
 
 from barlake.functions.columns import month_start_utc, pct_change
 
-SERIES = Window.partitionBy("symbol").orderBy("date")
+def series_window():
+    """Each symbol's bars in date order."""
+    return Window.partitionBy("symbol").orderBy("date")
 
 
 def trailing(n: int):
     """The current bar and up to ``n - 1`` earlier bars."""
-    return SERIES.rowsBetween(-(n - 1), 0)
+    return series_window().rowsBetween(-(n - 1), 0)
 
 
 def daily_return_pct() -> "F.Column":
-    return pct_change(F.col("close"), F.lag("close", 1).over(SERIES))
+    return pct_change(F.col("close"), F.lag("close", 1).over(series_window()))
 
 
 def daily_features(clean: DataFrame) -> DataFrame:

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.columns import pct_change
-from barlake.operators.features import SERIES, trailing
+from barlake.operators.features import series_window, trailing
 
 
 def rsi(clean: DataFrame, n: int = 14) -> DataFrame:
     """Relative strength index from simple n-bar means of gains and losses."""
-    change = F.col("close") - F.lag("close", 1).over(SERIES)
+    change = F.col("close") - F.lag("close", 1).over(series_window())
     frame = trailing(n)
     gains = F.avg(F.greatest(F.col("change"), F.lit(0.0))).over(frame)
     losses = F.avg(F.greatest(-F.col("change"), F.lit(0.0))).over(frame)
@@ -28,7 +28,7 @@ def rsi(clean: DataFrame, n: int = 14) -> DataFrame:
 
 def momentum(clean: DataFrame, n: int = 10) -> DataFrame:
     """Close minus the close n bars earlier, and the same in percent."""
-    earlier = F.lag("close", n).over(SERIES)
+    earlier = F.lag("close", n).over(series_window())
     return clean.select(
         "symbol",
         "date",
@@ -53,7 +53,7 @@ def rolling_vwap(clean: DataFrame, n: int = 20) -> DataFrame:
 
 def volume_anomalies(clean: DataFrame, n: int = 20, z: float = 3.0) -> DataFrame:
     """Bars whose volume exceeds the previous n bars' mean by more than z deviations."""
-    frame = SERIES.rowsBetween(-n, -1)
+    frame = series_window().rowsBetween(-n, -1)
     vol = F.col("volume").cast("double")
     full = F.count("volume").over(frame) == n
     stats = clean.select(

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.config import CV_FOLDS, FEATURE_COLUMNS, LAGS, MIN_TRAINING_ROWS, RETURN_LAGS, ROLL_SIZES
-from barlake.operators.features import SERIES
+from barlake.operators.features import series_window
 
 SERIES_COLUMNS = ("symbol", "date", "close", "adj_close", "volume")
 
@@ -52,7 +52,7 @@ def series_violations(series: DataFrame) -> DataFrame:
 
 
 def _rolling(p: Column, n: int):
-    frame = SERIES.rowsBetween(-n, -1)
+    frame = series_window().rowsBetween(-n, -1)
     full = F.count(p).over(frame) == n
     return (
         F.when(full, F.avg(p).over(frame)).alias(f"roll_mean_{n}"),
@@ -63,14 +63,14 @@ def _rolling(p: Column, n: int):
 def forecast_features(series: DataFrame) -> DataFrame:
     """Target (next unadjusted close) and the 19 model features per bar."""
     p = F.col("adj_close")
-    lags = [F.lag(p, k).over(SERIES).alias(f"lag_close_{k}") for k in LAGS]
+    lags = [F.lag(p, k).over(series_window()).alias(f"lag_close_{k}") for k in LAGS]
     rets = [
-        (F.try_divide(p, F.lag(p, k).over(SERIES)) - F.lit(1.0)).alias(f"ret_{k}") for k in RETURN_LAGS
+        (F.try_divide(p, F.lag(p, k).over(series_window())) - F.lit(1.0)).alias(f"ret_{k}") for k in RETURN_LAGS
     ]
     rolls = [c for n in ROLL_SIZES for c in _rolling(p, n)]
     return series.select(
         *SERIES_COLUMNS,
-        F.lead("close", 1).over(SERIES).alias("target"),
+        F.lead("close", 1).over(series_window()).alias("target"),
         *lags,
         *rets,
         *rolls,
@@ -114,7 +114,7 @@ def with_segments(train: DataFrame, folds: int = CV_FOLDS, minimum: int = MIN_TR
     than ``minimum`` rows are dropped.
     """
     whole = Window.partitionBy("symbol")
-    indexed = train.withColumn("row_index", (F.row_number().over(SERIES) - 1).cast("bigint")).withColumn(
+    indexed = train.withColumn("row_index", (F.row_number().over(series_window()) - 1).cast("bigint")).withColumn(
         "n_rows", F.count(F.lit(1)).over(whole)
     )
     m = F.floor(F.col("n_rows") / (folds + 1))

@@ -74,6 +74,16 @@ def upsert_versions(target: DataFrame, source: DataFrame) -> DataFrame:
     return merged.select(*KEY, *[F.col(f"v.{c}").alias(c) for c in value_cols])
 
 
+def merge_newest(target: DataFrame, source: DataFrame) -> DataFrame:
+    """Order-independent merge: per key, the newest of all versions on either side.
+
+    Unlike ``upsert_versions`` a missing stamp never blocks a stamped
+    version, and equal stamps go to the greatest run id, so merging batches
+    in any order and grouping gives the same table.
+    """
+    return latest_versions(target.select(*CLEAN_COLUMNS).unionByName(source.select(*CLEAN_COLUMNS)))
+
+
 def revision_counts(valid: DataFrame) -> DataFrame:
     """Per clean bar: versions fetched, distinct closes, first and final close."""
     return valid.groupBy(*KEY).agg(

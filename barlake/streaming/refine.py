@@ -44,7 +44,7 @@ def _merge_batch(lake: Lakehouse, batch: DataFrame, batch_id: int) -> DataFrame:
     classified = quality.classified_bars(batch).cache()
     source = versions.latest_versions(quality.valid_rows(classified)).cache()
     target = jobs.read_clean(lake).join(source.select("symbol").distinct(), "symbol", "left_semi")
-    merged = versions.upsert_versions(target, source).select(*CLEAN_COLUMNS)
+    merged = versions.merge_newest(target, source).select(*CLEAN_COLUMNS)
     lake.replace(merged, jobs.CLEAN_TABLE, partition_by=("symbol",))
     rejects = quality.reject_rows(classified).withColumn("batch_id", F.lit(batch_id))
     lake.replace(rejects, STREAM_REJECTS_TABLE, partition_by=("batch_id",))

@@ -1,0 +1,31 @@
+import numpy as np
+
+from barlake.config import TreeParams
+from barlake.operators import trees
+
+
+def test_ensembles_beat_constant():
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(600, 5))
+    y = 3 * x[:, 0] + np.sin(2 * x[:, 1]) + 0.1 * rng.normal(size=600)
+    xt, yt, xv, yv = x[:400], y[:400], x[400:], y[400:]
+    const = np.abs(yv - yt.mean()).mean()
+    for params in (TreeParams("forest", 20, 6, min_rows_per_leaf=3),
+                   TreeParams("boosting", 50, 3, learning_rate=0.1),
+                   TreeParams("boosting", 80, 4, learning_rate=0.05, subsample=0.9, feature_subset="0.9")):
+        model = trees.fit_ensemble(xt, yt, params)
+        assert np.abs(model.predict(xv) - yv).mean() < 0.3 * const
+
+
+def test_leaf_size_and_determinism():
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(50, 3))
+    y = x[:, 0]
+    a = trees.fit_ensemble(x, y, TreeParams("forest", 5, 10, min_rows_per_leaf=3)).predict(x)
+    b = trees.fit_ensemble(x, y, TreeParams("forest", 5, 10, min_rows_per_leaf=3)).predict(x)
+    assert np.array_equal(a, b)
+    tree = trees.grow_tree(trees.bin_codes(x, trees.bin_edges(x)), y, np.ones(50), trees.bin_edges(x), 10, 3,
+                           np.arange(3))
+    leaves = tree.predict(x)
+    _, counts = np.unique(leaves, return_counts=True)
+    assert counts.min() >= 3
