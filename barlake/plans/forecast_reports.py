@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barlake.config import FEATURE_COLUMNS, FORECAST_HORIZON, MIN_FORECAST_STD, REPORT, TREE_CANDIDATES
 from barlake.operators import calendar, evaluation, forecasting, linear, recursion, training
 from barlake.plans.common import clean_prices
+from barlake.session import checkpoint_root
 from barlake.sources.tables import read_table
 
 
@@ -24,7 +25,8 @@ def _train(spark, root):
 
 
 def _segmented(spark, root):
-    return training.with_segments(_train(spark, root))
+    """Training rows in fold segments, kept: every fit and join reads them."""
+    return training.with_segments(_train(spark, root)).persist()
 
 
 def training_series(spark: SparkSession, root: str) -> DataFrame:
@@ -109,7 +111,8 @@ def _eligible_state(spark, root):
     counts = train.groupBy("symbol").agg(F.count(F.lit(1)).alias("train_rows"))
     eligible = counts.filter(F.col("train_rows") >= training.MIN_TRAINING_ROWS)
     state = recursion.forecast_state(series.join(eligible.select("symbol"), "symbol", "left_semi"), train)
-    return state, eligible
+    # One row per symbol, read by the calendar bounds and by the recursion.
+    return state.persist(), eligible.persist()
 
 
 def recursive_baseline_forecast(spark: SparkSession, root: str) -> DataFrame:
@@ -195,6 +198,7 @@ def forecast_inputs(series: DataFrame, holidays: DataFrame, horizon: int = FOREC
     train = training.training_rows(training.forecast_features(series))
     seg = training.with_segments(train).persist()
     state = recursion.forecast_state(series.join(seg.select("symbol").distinct(), "symbol", "left_semi"), train)
+    state = state.persist()
     sessions = calendar.future_sessions(state.select("symbol", "last_date"), holidays, horizon)
     return seg, state, sessions
 
@@ -203,7 +207,8 @@ def forecast_prices(spark: SparkSession, root: str) -> DataFrame:
     """Cross-validated model choice and 30-session recursive forecast with an 80% band."""
     seg, state, sessions = forecast_inputs(_series(spark, root), read_table(spark, root, "exchange_holidays"))
     result = forecasting.forecast(seg, state, sessions, REPORT.forecast_run_id, TREE_CANDIDATES)
-    out = result["forecast"]
+    checkpoint_root(spark)
+    out = result["forecast"].checkpoint(eager=True)
     flat = out.groupBy("symbol").agg(F.stddev_samp("pred_close").alias("s")).filter(F.col("s") < MIN_FORECAST_STD)
     return out.join(flat, "symbol", "left_anti")
 

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from barlake import schemas
 from barlake.config import CLEAN_COLUMNS, RAW_COLUMNS
 from barlake.operators import features, gates, ingest, quality, serving, versions
+from barlake.session import checkpoint_root
 from barlake.sources.tables import Lakehouse
 
 RAW_TABLE = "bronze.prices_raw"
@@ -69,12 +70,13 @@ def run_refine(lake: Lakehouse, raw: DataFrame | None = None) -> dict[str, int]:
     """
     if raw is None:
         raw = lake.read(RAW_TABLE)
-    classified = quality.classified_bars(raw)
-    counts = classified.agg(
-        F.count(F.lit(1)).alias("total"), F.count_if(F.col("is_valid")).alias("valid")
-    ).first()
+    observed = Observation("refine_counts")
+    classified = quality.classified_bars(raw).observe(
+        observed, F.count(F.lit(1)).alias("total"), F.count_if(F.col("is_valid")).alias("valid")
+    )
     upsert_clean(lake, classified)
-    record_rejects(lake, classified)
+    record_rejects(lake, quality.classified_bars(raw))
+    counts = observed.get
     total, valid = int(counts["total"]), int(counts["valid"])
     return {"total": total, "valid": valid, "rejected": total - valid}
 
@@ -84,7 +86,7 @@ def upsert_clean(lake: Lakehouse, classified: DataFrame) -> None:
     source = versions.latest_versions(quality.valid_rows(classified))
     target = read_clean(lake).join(source.select("symbol").distinct(), "symbol", "left_semi")
     merged = versions.upsert_versions(target, source).select(*CLEAN_COLUMNS)
-    lake.replace(merged, CLEAN_TABLE, partition_by=("symbol",))
+    lake.replace(merged, CLEAN_TABLE, partition_by=("symbol",), one_file_per_partition=True)
 
 
 def record_rejects(lake: Lakehouse, classified: DataFrame) -> None:
@@ -152,3 +154,97 @@ def run_audit(lake: Lakehouse, report_time: dt.datetime, audit_run_id: str) -> D
     gates.enforce(report.filter(F.col("quality_status") != "PASS"), "serving audit failed")
     lake.append(report, REPORT_TABLE)
     return report
+
+
+def run_forecast(
+    lake: Lakehouse,
+    holidays: DataFrame,
+    run_id: str,
+    run_time: dt.datetime,
+    candidates: dict | None = None,
+    symbols: list[str] | None = None,
+    horizon: int = 30,
+    min_std: float = 1e-4,
+) -> dict[str, DataFrame]:
+    """Train, select and forecast per symbol from the clean table, then write.
+
+    With ``symbols`` given, every gate failure of a requested symbol raises
+    (a series rule, fewer than 250 training rows, a flat forecast) and
+    nothing is written.  Without it the job covers every clean symbol,
+    leaves out the symbols that fail a gate and returns them.  The forecast
+    and metrics tables are replaced only for the symbols forecast; the run
+    log gets the run parameters, one ``cv_mae_<model>`` per candidate and
+    the summary metrics and selected-model tag of each symbol.
+    """
+    from barlake.config import FEATURE_COLUMNS, MIN_TRAINING_ROWS, TREE_CANDIDATES
+    from barlake.functions.columns import timestamp_literal
+    from barlake.operators import calendar, forecasting, recursion, training
+
+    candidates = TREE_CANDIDATES if candidates is None else candidates
+    clean = read_clean(lake)
+    if symbols is not None:
+        clean = clean.filter(F.col("symbol").isin(list(symbols)))
+    gates.require_rows(clean, CLEAN_TABLE)
+    series = training.training_series(clean)
+    violations = training.series_violations(series)
+    train_all = training.training_rows(training.forecast_features(series))
+    short = training.history_shortfall(clean, train_all, MIN_TRAINING_ROWS)
+    if symbols is not None:
+        gates.enforce(violations, "training series checks failed")
+        gates.enforce(short, "fewer than 250 training rows")
+    ok_series = series.join(violations.select("symbol"), "symbol", "left_anti")
+    train = training.training_rows(training.forecast_features(ok_series))
+    seg = training.with_segments(train, minimum=MIN_TRAINING_ROWS).persist()
+    state = recursion.forecast_state(ok_series.join(seg.select("symbol").distinct(), "symbol", "left_semi"), train)
+    sessions = calendar.future_sessions(state.select("symbol", "last_date"), holidays, horizon)
+    result = forecasting.forecast(seg, state, sessions, run_id, candidates)
+    # The forecast's lineage holds every fit and the recursion; it is cut
+    # here so that gates, metrics and the run log plan against stored rows.
+    checkpoint_root(lake.spark)
+    fc = result["forecast"].checkpoint(eager=True)
+    selected = result["selected"].checkpoint(eager=True)
+    scores_all = result["scores"].checkpoint(eager=True)
+    spread = fc.groupBy("symbol").agg(F.stddev_samp("pred_close").alias("pred_std"))
+    flat = spread.filter(F.col("pred_std") < min_std)
+    if symbols is not None:
+        gates.enforce(flat, "flat forecast")
+    fc = fc.join(flat.select("symbol"), "symbol", "left_anti")
+    counts = seg.groupBy("symbol").agg(F.count(F.lit(1)).alias("train_rows"))
+    metrics = (
+        selected.join(spread, "symbol").join(counts, "symbol")
+        .join(fc.select("symbol").distinct(), "symbol", "left_semi")
+        .select("symbol", "selected_model", "best_cv_mae", "pred_std",
+                F.col("train_rows").cast("bigint").alias("train_rows"), F.lit(run_id).alias("pipeline_run_id"))
+    ).checkpoint(eager=True)
+    _replace_symbols(lake, FORECAST_TABLE, fc, fc.schema)
+    _replace_symbols(lake, FORECAST_METRICS_TABLE, metrics, metrics.schema)
+
+    ts = timestamp_literal(run_time)
+    params = metrics.select(
+        "symbol",
+        F.explode(F.array(
+            F.struct(F.lit("forecast_horizon").alias("key"), F.lit(float(horizon)).alias("v")),
+            F.struct(F.lit("min_std_threshold").alias("key"), F.lit(float(min_std)).alias("v")),
+            F.struct(F.lit("train_rows").alias("key"), F.col("train_rows").cast("double").alias("v")),
+            F.struct(F.lit("feature_count").alias("key"), F.lit(float(len(FEATURE_COLUMNS))).alias("v")),
+        )).alias("p"),
+    ).select("symbol", F.lit("param").alias("kind"), "p.key", F.col("p.v").alias("value_num"),
+             F.lit(None).cast("string").alias("value_text"))
+    scores = scores_all.join(metrics.select("symbol"), "symbol", "left_semi").select(
+        "symbol", F.lit("metric").alias("kind"), F.concat(F.lit("cv_mae_"), "model_name").alias("key"),
+        F.col("cv_mae").alias("value_num"), F.lit(None).cast("string").alias("value_text"),
+    )
+    summary = metrics.withColumn("run_ts", ts)
+    from barlake.operators.serving import run_records
+
+    log = (
+        params.unionByName(scores)
+        .withColumn("pipeline_run_id", F.lit(run_id)).withColumn("run_ts", ts)
+        .unionByName(run_records(summary))
+        .select(*schemas.RUN_LOG.fieldNames())
+    )
+    lake.append(log, RUN_LOG_TABLE)
+    dropped = violations.select("symbol", F.col("rule").alias("reason")).unionByName(
+        short.select("symbol", F.lit("short_history").alias("reason"))
+    ).unionByName(flat.select("symbol", F.lit("flat_forecast").alias("reason")))
+    return {"forecast": lake.read(FORECAST_TABLE), "metrics": lake.read(FORECAST_METRICS_TABLE), "dropped": dropped}

@@ -93,13 +93,26 @@ class Lakehouse:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
 
-    def replace(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> None:
+    def replace(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = (),
+                one_file_per_partition: bool = False) -> None:
         """Replace ``name``; with ``partition_by``, only the partitions in ``df``.
 
-        ``df`` may read from ``name`` itself: its rows are staged under the
-        shared checkpoint folder and copied in from there.
+        ``df`` may read from ``name`` itself: its rows are then staged under
+        the shared checkpoint folder and copied in from there.  A new table
+        is written directly.  ``one_file_per_partition`` hashes rows on the
+        partition columns first, so each partition value lands in one file;
+        use it only where a partition's size is bounded (e.g. one symbol's
+        daily bars).
         """
         target = self.path(name)
+        if one_file_per_partition and partition_by:
+            df = df.repartition(*partition_by)
+        if not self.exists(name):
+            writer = df.write.mode("overwrite")
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
+            writer.parquet(target)
+            return
         staged = scratch_path(self.spark, "stage")
         writer = df.write.mode("overwrite")
         if partition_by:

@@ -45,7 +45,7 @@ def _merge_batch(lake: Lakehouse, batch: DataFrame, batch_id: int) -> DataFrame:
     source = versions.latest_versions(quality.valid_rows(classified)).cache()
     target = jobs.read_clean(lake).join(source.select("symbol").distinct(), "symbol", "left_semi")
     merged = versions.merge_newest(target, source).select(*CLEAN_COLUMNS)
-    lake.replace(merged, jobs.CLEAN_TABLE, partition_by=("symbol",))
+    lake.replace(merged, jobs.CLEAN_TABLE, partition_by=("symbol",), one_file_per_partition=True)
     rejects = quality.reject_rows(classified).withColumn("batch_id", F.lit(batch_id))
     lake.replace(rejects, STREAM_REJECTS_TABLE, partition_by=("batch_id",))
     classified.unpersist()
@@ -88,7 +88,7 @@ def refresh_affected_features(lake: Lakehouse, changed: DataFrame) -> None:
         rows = kept.unionByName(fresh.select(*kept.columns))
     else:
         rows = fresh
-    lake.replace(rows, jobs.DAILY_TABLE, partition_by=("symbol",))
+    lake.replace(rows, jobs.DAILY_TABLE, partition_by=("symbol",), one_file_per_partition=True)
 
 
 def watermark_stream(lake: Lakehouse, stream: DataFrame, checkpoint: str):

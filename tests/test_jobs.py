@@ -11,7 +11,7 @@ def test_refine_rerun_is_idempotent(spark, small, tmp_root):
     lake = Lakehouse(spark, tmp_root)
     raw = read_table(spark, small, "raw_bars")
     counts = jobs.run_refine(lake, raw)
-    assert counts["total"] == counts["valid"] + counts["rejected"]
+    assert counts["total"] == counts["valid"] + counts["rejected"] == raw.count()
     expected = clean_prices(spark, small)
     first = jobs.read_clean(lake)
     assert first.exceptAll(expected).count() == 0 and expected.exceptAll(first).count() == 0
@@ -53,3 +53,31 @@ def test_gold_job_replaces_tables(spark, small, tmp_root):
     jobs.run_gold(lake)
     jobs.run_gold(lake)
     assert lake.read(jobs.DAILY_TABLE).count() == jobs.read_clean(lake).count()
+
+
+def test_forecast_job_writes_only_forecast_symbols(spark, data_dir, tmp_root):
+    import pytest
+
+    from barlake.config import TreeParams
+    from barlake.operators.gates import GateError
+
+    root = f"{data_dir}/sf0.01"
+    lake = Lakehouse(spark, tmp_root)
+    raw = read_table(spark, root, "raw_bars")
+    jobs.run_refine(lake, raw)
+    holidays = read_table(spark, root, "exchange_holidays")
+    small_trees = {"gradient_boosting": TreeParams("boosting", 10, 2)}
+    when = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
+    out = jobs.run_forecast(lake, holidays, "r1", when, candidates=small_trees, symbols=["QZA", "GCVT"])
+    fc = out["forecast"]
+    assert fc.groupBy("symbol").count().collect() and {r["count"] for r in fc.groupBy("symbol").count().collect()} == {30}
+    assert fc.filter(F.col("pred_close") < 0.01).count() == 0
+    assert fc.filter(F.col("pred_low_80") > F.col("pred_high_80")).count() == 0
+    jobs.run_forecast(lake, holidays, "r2", when, candidates=small_trees, symbols=["QZA"])
+    runs = {r["symbol"]: r["pipeline_run_id"] for r in lake.read(jobs.FORECAST_METRICS_TABLE).collect()}
+    assert runs == {"QZA": "r2", "GCVT": "r1"}
+    keys = {r["key"] for r in lake.read(jobs.RUN_LOG_TABLE).collect()}
+    assert {"cv_mae_elastic_net", "cv_mae_gradient_boosting", "selected_model", "forecast_horizon"} <= keys
+    short = [r["symbol"] for r in jobs.read_clean(lake).groupBy("symbol").count().filter("count < 100").collect()]
+    with pytest.raises(GateError):
+        jobs.run_forecast(lake, holidays, "r3", when, candidates=small_trees, symbols=short[:1])
