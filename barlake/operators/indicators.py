@@ -10,22 +10,30 @@ from barlake.functions.columns import pct_change
 from barlake.operators.features import series_window, trailing
 
 
-def rsi(clean: DataFrame, n: int = 14) -> DataFrame:
-    """Relative strength index from simple n-bar means of gains and losses."""
+def with_rsi(df: DataFrame, n: int = 14) -> DataFrame:
+    """``df`` with ``rsi_{n}``: ``100 G / (G + L)`` from simple n-bar means of
+    gains and losses, 50 when both are 0, NULL until n changes exist."""
     change = F.col("close") - F.lag("close", 1).over(series_window())
     frame = trailing(n)
-    gains = F.avg(F.greatest(F.col("change"), F.lit(0.0))).over(frame)
-    losses = F.avg(F.greatest(-F.col("change"), F.lit(0.0))).over(frame)
-    changes = F.count("change").over(frame)
-    g, l_ = F.col("g"), F.col("l")
-    value = F.when(g + l_ == 0, F.lit(50.0)).otherwise(F.lit(100.0) * g / (g + l_))
+    up = F.greatest(F.col("_change"), F.lit(0.0))
+    down = F.greatest(-F.col("_change"), F.lit(0.0))
+    g, l_ = F.avg(up).over(frame), F.avg(down).over(frame)
+    value = F.when(F.col("_g") + F.col("_l") == 0, F.lit(50.0)).otherwise(
+        F.lit(100.0) * F.col("_g") / (F.col("_g") + F.col("_l"))
+    )
     return (
-        clean.select("symbol", "date", "close", change.alias("change"))
-        .select("symbol", "date", gains.alias("g"), losses.alias("l"), changes.alias("k"))
-        .select("symbol", "date", F.when(F.col("k") >= n, value).alias(f"rsi_{n}"))
+        df.withColumn("_change", change)
+        .withColumn("_g", g).withColumn("_l", l_).withColumn("_k", F.count("_change").over(frame))
+        .withColumn(f"rsi_{n}", F.when(F.col("_k") >= n, value))
+        .drop("_change", "_g", "_l", "_k")
     )
 
 
+def rsi(clean: DataFrame, n: int = 14) -> DataFrame:
+    """Relative strength index from simple n-bar means of gains and losses."""
+    return with_rsi(clean.select("symbol", "date", "close"), n).select("symbol", "date", f"rsi_{n}")
+
+
 def momentum(clean: DataFrame, n: int = 10) -> DataFrame:
     """Close minus the close n bars earlier, and the same in percent."""
     earlier = F.lag("close", n).over(series_window())

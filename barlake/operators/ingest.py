@@ -21,6 +21,12 @@ from barlake.config import (
     REFETCH_LOOKBACK_DAYS,
 )
 from barlake.functions.columns import normalized_name, run_uuid, timestamp_literal, utc_day
+from barlake.session import checked_broadcast
+
+# Per-symbol tables (marks, watchlist) are broadcast to the feed only below
+# this many rows; one row per symbol keeps them far under it for any real
+# universe, and a hot symbol's feed rows then never meet in one task.
+MAX_BROADCAST_SYMBOLS = 2_000_000
 
 
 def normalize_columns(feed: DataFrame) -> DataFrame:
@@ -54,11 +60,13 @@ def incremental_slice(
 ) -> DataFrame:
     """Feed rows on or after each symbol's fetch start, or the floor for new symbols.
 
-    ``feed`` carries ``symbol``; ``marks`` is ``price_watermark`` output.
-    The marks have one row per symbol ever ingested, so the join is keyed by
-    symbol and Spark chooses broadcast or shuffle from their size.
+    ``feed`` carries ``symbol``; ``marks`` is ``price_watermark`` output,
+    one row per symbol ever ingested, broadcast after a bounded size check.
     """
-    m = marks.select(F.col("source_symbol").alias("_sym"), F.col("last_bar_date").alias("_mark"))
+    m = checked_broadcast(
+        marks.select(F.col("source_symbol").alias("_sym"), F.col("last_bar_date").alias("_mark")),
+        MAX_BROADCAST_SYMBOLS,
+    )
     start = F.coalesce(F.date_sub("_mark", lookback_days), F.lit(floor))
     return (
         feed.filter(F.col("symbol").isNotNull())
@@ -94,7 +102,8 @@ def stamp_lineage(
 
 
 def active_symbols(watchlist: DataFrame) -> DataFrame:
-    return watchlist.filter(F.col("is_active")).select(F.col("symbol").alias("_sym")).distinct()
+    active = watchlist.filter(F.col("is_active")).select(F.col("symbol").alias("_sym")).distinct()
+    return checked_broadcast(active, MAX_BROADCAST_SYMBOLS)
 
 
 def ingest_batch(
@@ -116,7 +125,7 @@ def ingest_batch(
     feed_rows = feed.join(active_symbols(watchlist), F.col("symbol") == F.col("_sym"), "left_semi")
     if only_new:
         feed_rows = feed_rows.join(
-            marks.select(F.col("source_symbol").alias("_sym")),
+            checked_broadcast(marks.select(F.col("source_symbol").alias("_sym")), MAX_BROADCAST_SYMBOLS),
             F.col("symbol") == F.col("_sym"),
             "left_anti",
         )

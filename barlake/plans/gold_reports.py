@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barlake.config import REPORT
 from barlake.operators import calendar, features, indicators
+from barlake.functions.columns import pct_change
 from barlake.operators.features import daily_return_pct
 from barlake.plans.common import classified, clean_prices
 from barlake.operators.quality import reject_rows
@@ -117,26 +118,23 @@ def data_gaps_report(spark: SparkSession, root: str) -> DataFrame:
 def symbol_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Each symbol's latest bar with return, averages, volatility, RSI and momentum."""
     clean = clean_prices(spark, root)
-    daily = features.daily_features(clean)
-    rsi = indicators.rsi(clean, 14)
-    mom = indicators.momentum(clean, 10)
+    earlier = F.lag("close", 10).over(features.series_window())
+    daily = indicators.with_rsi(features.daily_features(clean), 14).withColumn(
+        "momentum_pct_10", pct_change(F.col("close"), earlier)
+    )
     latest = daily.withColumn("_last", F.max("date").over(Window.partitionBy("symbol"))).filter(
         F.col("date") == F.col("_last")
     )
-    return (
-        latest.join(rsi, ["symbol", "date"], "left")
-        .join(mom, ["symbol", "date"], "left")
-        .select(
-            "symbol",
-            "date",
-            "close",
-            "daily_return_pct",
-            "sma_20",
-            "sma_50",
-            "volatility_20d_pct",
-            "rsi_14",
-            "momentum_pct_10",
-        )
+    return latest.select(
+        "symbol",
+        "date",
+        "close",
+        "daily_return_pct",
+        "sma_20",
+        "sma_50",
+        "volatility_20d_pct",
+        "rsi_14",
+        "momentum_pct_10",
     )
 
 

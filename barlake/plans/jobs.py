@@ -59,17 +59,22 @@ def read_clean(lake: Lakehouse) -> DataFrame:
     return lake.read_or_empty(CLEAN_TABLE, schemas.CLEAN).select(*CLEAN_COLUMNS)
 
 
-def run_refine(lake: Lakehouse, raw: DataFrame | None = None) -> dict[str, int]:
+def run_refine(lake: Lakehouse, raw: DataFrame | None = None, since: dt.date | None = None) -> dict[str, int]:
     """Conform, validate, de-duplicate and upsert raw bars into the clean table.
 
     The clean table is partitioned by symbol and only the partitions of
     symbols present in the batch are rewritten.  Rejects are appended once
     per ingest run: runs already recorded in the reject table are skipped,
-    so a restarted job never doubles them.  Returns total, valid and
-    rejected row counts of the batch (one aggregate pass).
+    so a restarted job never doubles them.  ``since`` limits the batch to
+    raw partitions ingested on or after that day.  Returns total, valid and
+    rejected row counts of the batch, observed during the clean upsert
+    rather than by a separate pass.
     """
     if raw is None:
         raw = lake.read(RAW_TABLE)
+    if since is not None:
+        # The raw table is partitioned by ingestion day, so this prunes files.
+        raw = raw.filter(F.col("ingestion_date") >= F.lit(since))
     observed = Observation("refine_counts")
     classified = quality.classified_bars(raw).observe(
         observed, F.count(F.lit(1)).alias("total"), F.count_if(F.col("is_valid")).alias("valid")
@@ -91,10 +96,9 @@ def upsert_clean(lake: Lakehouse, classified: DataFrame) -> None:
 
 def record_rejects(lake: Lakehouse, classified: DataFrame) -> None:
     """Append the batch's rejects, skipping ingest runs already recorded."""
-    rejects = quality.reject_rows(classified)
-    if lake.exists(REJECTS_TABLE):
-        seen = lake.read(REJECTS_TABLE).select("ingestion_run_id").distinct()
-        rejects = rejects.join(seen, "ingestion_run_id", "left_anti")
+    lake.ensure_table(REJECTS_TABLE, schemas.REJECTS)
+    seen = lake.read(REJECTS_TABLE).select("ingestion_run_id").distinct()
+    rejects = quality.reject_rows(classified).join(seen, "ingestion_run_id", "left_anti")
     lake.append(rejects.select(*schemas.REJECTS.fieldNames()), REJECTS_TABLE)
 
 
@@ -152,7 +156,8 @@ def run_audit(lake: Lakehouse, report_time: dt.datetime, audit_run_id: str) -> D
         gates.require_rows(df, name)
     report = serving.quality_report(latest, history, metrics, status, report_time, audit_run_id).cache()
     gates.enforce(report.filter(F.col("quality_status") != "PASS"), "serving audit failed")
-    lake.append(report, REPORT_TABLE)
+    lake.ensure_table(REPORT_TABLE, schemas.QUALITY_REPORT)
+    lake.append(report.select(*schemas.QUALITY_REPORT.fieldNames()), REPORT_TABLE)
     return report
 
 
@@ -243,6 +248,7 @@ def run_forecast(
         .unionByName(run_records(summary))
         .select(*schemas.RUN_LOG.fieldNames())
     )
+    lake.ensure_table(RUN_LOG_TABLE, schemas.RUN_LOG)
     lake.append(log, RUN_LOG_TABLE)
     dropped = violations.select("symbol", F.col("rule").alias("reason")).unionByName(
         short.select("symbol", F.lit("short_history").alias("reason"))

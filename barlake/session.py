@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,10 +55,12 @@ def local_path(path: str) -> str | None:
 def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Mark ``df`` for broadcast only after proving it has at most ``max_rows`` rows.
 
-    The proof is a bounded count (``limit(max_rows + 1)``), so it costs one
-    small job however large ``df`` is.  A frame over the bound is returned
-    unchanged and the planner keeps a shuffle join.
+    The proof is a bounded count (``limit(max_rows + 1)``).  ``df`` is kept
+    (memory, then disk) first, so the count and the join share one
+    computation of it.  A frame over the bound is returned unbroadcast and
+    the planner keeps a shuffle join.
     """
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

@@ -87,6 +87,15 @@ class Lakehouse:
             return self.read(name)
         return self.spark.createDataFrame([], schema)
 
+    def ensure_table(self, name: str, schema: StructType, partition_by: tuple[str, ...] = ()) -> None:
+        """Create ``name`` as an empty table of ``schema`` if it does not exist yet."""
+        if self.exists(name):
+            return
+        writer = self.spark.createDataFrame([], schema).write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(self.path(name))
+
     def append(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> None:
         writer = df.write.mode("append")
         if partition_by:

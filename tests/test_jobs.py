@@ -81,3 +81,24 @@ def test_forecast_job_writes_only_forecast_symbols(spark, data_dir, tmp_root):
     short = [r["symbol"] for r in jobs.read_clean(lake).groupBy("symbol").count().filter("count < 100").collect()]
     with pytest.raises(GateError):
         jobs.run_forecast(lake, holidays, "r3", when, candidates=small_trees, symbols=short[:1])
+
+
+def test_incremental_refine_since(spark, small, tmp_root):
+    from barlake.operators import quality, versions
+
+    lake = Lakehouse(spark, tmp_root)
+    raw = read_table(spark, small, "raw_bars")
+    lake.append(raw, jobs.RAW_TABLE, partition_by=("ingestion_date",))
+    cut = dt.date(2026, 7, 1)
+    first = raw.filter((F.col("ingestion_date") < cut) | F.col("ingestion_date").isNull())
+    jobs.run_refine(lake, first)
+    counts = jobs.run_refine(lake, since=cut)
+    second = raw.filter(F.col("ingestion_date") >= cut)
+    assert counts["total"] == second.count()
+
+    def newest(df):
+        return versions.latest_versions(quality.valid_rows(quality.classified_bars(df)))
+
+    expected = versions.upsert_versions(newest(first), newest(second))
+    got = jobs.read_clean(lake)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
