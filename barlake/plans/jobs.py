@@ -36,20 +36,29 @@ REPORT_TABLE = "serving.quality_report"
 
 
 def run_ingest(lake: Lakehouse, feed: DataFrame, watchlist: DataFrame, run_time: dt.datetime,
-               source_system: str = "quotes_api", source_interval: str = "1d") -> int:
+               source_system: str = "quotes_api", source_interval: str = "1d",
+               held: DataFrame | None = None, only_new: bool = False, fail_when_empty: bool = True) -> int:
     """Append the next incremental batch of ``feed`` to the raw table.
 
-    Column names of the landed feed are normalised first; marks come from
-    the raw rows already held.  Fails when no row qualifies.
+    Column names of the landed feed are normalised first; each symbol's
+    mark comes from the raw rows already held (the lakehouse raw table, or
+    ``held`` when the raw bars live elsewhere).  With ``only_new`` the batch
+    is the first load of watched symbols that have no raw rows.  Fails when
+    no row qualifies (unless ``fail_when_empty`` is off); returns the number
+    of rows appended.
     """
-    raw = lake.read_or_empty(RAW_TABLE, schemas.RAW)
+    raw = held if held is not None else lake.read_or_empty(RAW_TABLE, schemas.RAW)
     normalized = ingest.normalize_columns(feed).withColumnRenamed("source_symbol", "symbol")
-    batch = ingest.ingest_batch(normalized, raw, watchlist, run_time, source_system, source_interval)
+    batch = ingest.ingest_batch(normalized, raw, watchlist, run_time, source_system, source_interval,
+                                only_new=only_new)
     batch = batch.cache()
     n = batch.count()
     if n == 0:
         batch.unpersist()
-        raise gates.GateError("no feed rows qualify for ingest")
+        if fail_when_empty:
+            raise gates.GateError("no feed rows qualify for ingest")
+        lake.ensure_table(RAW_TABLE, schemas.RAW, partition_by=("ingestion_date",))
+        return 0
     lake.append(batch.select(*RAW_COLUMNS), RAW_TABLE, partition_by=("ingestion_date",))
     batch.unpersist()
     return n

@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barlake import schemas
-from barlake.config import CLEAN_COLUMNS
-from barlake.operators import quality
+from barlake.config import CLEAN_COLUMNS, RAW_COLUMNS, REPORT
+from barlake.operators import quality, serving
 from barlake.plans import jobs
 from barlake.plans.common import raw_bars
 from barlake.session import scratch_path
-from barlake.sources.tables import Lakehouse
+from barlake.sources.tables import Lakehouse, read_table
 
 
 def fresh_lakehouse(spark: SparkSession) -> Lakehouse:
@@ -59,3 +59,67 @@ def refresh_gold(spark: SparkSession, root: str) -> DataFrame:
     daily = lake.read(jobs.DAILY_TABLE)
     return daily.select(*CLEAN_COLUMNS, "daily_return_pct", "sma_20", "sma_50", "avg_volume_20",
                         "volatility_20d_pct", "year", "month")
+
+
+def _ingested(spark: SparkSession, root: str, only_new: bool) -> DataFrame:
+    lake = fresh_lakehouse(spark)
+    jobs.run_ingest(
+        lake,
+        read_table(spark, root, "feed_bars"),
+        read_table(spark, root, "watchlist"),
+        REPORT.run_time,
+        held=raw_bars(spark, root),
+        only_new=only_new,
+        fail_when_empty=not only_new,
+    )
+    return lake.read(jobs.RAW_TABLE).select(*RAW_COLUMNS)
+
+
+def ingest_feed(spark: SparkSession, root: str) -> DataFrame:
+    """The raw rows the next incremental ingest appends (written to a fresh raw table)."""
+    return _ingested(spark, root, only_new=False)
+
+
+def backfill_new_symbols(spark: SparkSession, root: str) -> DataFrame:
+    """The first-load rows of watched symbols never ingested (written to a fresh raw table)."""
+    return _ingested(spark, root, only_new=True)
+
+
+def _published(spark: SparkSession, root: str) -> Lakehouse:
+    lake = fresh_lakehouse(spark)
+    jobs.run_publish(lake, read_table(spark, root, "model_forecasts"), read_table(spark, root, "forecast_summaries"))
+    return lake
+
+
+def publish_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """The latest table, read through its published view, after publishing every stored run."""
+    _published(spark, root)
+    return spark.table(jobs.LATEST_VIEW).select(*schemas.LATEST.fieldNames())
+
+
+def upsert_forecast_history(spark: SparkSession, root: str) -> DataFrame:
+    """The serving history table written by publishing every stored run."""
+    return _published(spark, root).read(jobs.HISTORY_TABLE).select(*schemas.HISTORY.fieldNames())
+
+
+def upsert_serving_status(spark: SparkSession, root: str) -> DataFrame:
+    """The serving status table written by publishing every stored run."""
+    return _published(spark, root).read(jobs.STATUS_TABLE).select(*schemas.STATUS.fieldNames())
+
+
+def log_model_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Stored run summaries appended to a fresh run log as metric and tag rows."""
+    lake = fresh_lakehouse(spark)
+    lake.ensure_table(jobs.RUN_LOG_TABLE, schemas.RUN_LOG)
+    lake.append(serving.run_records(read_table(spark, root, "forecast_summaries")), jobs.RUN_LOG_TABLE)
+    return lake.read(jobs.RUN_LOG_TABLE).select(*schemas.RUN_LOG.fieldNames())
+
+
+def forecast_prices(spark: SparkSession, root: str) -> DataFrame:
+    """The forecast table written by the forecast job over a refined lakehouse."""
+    lake = fresh_lakehouse(spark)
+    jobs.run_refine(lake, raw_bars(spark, root))
+    out = jobs.run_forecast(
+        lake, read_table(spark, root, "exchange_holidays"), REPORT.forecast_run_id, REPORT.run_time
+    )
+    return out["forecast"].select(*schemas.FORECAST.fieldNames()[:-1])

@@ -144,7 +144,7 @@ class Lakehouse:
         unchanged.
         """
         df = self.read(name)
-        n = files or max(1, df.rdd.getNumPartitions())
+        n = files or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         clustered = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
         staged = scratch_path(self.spark, "cluster")
         writer = clustered.write.mode("overwrite")

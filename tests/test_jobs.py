@@ -102,3 +102,12 @@ def test_incremental_refine_since(spark, small, tmp_root):
     expected = versions.upsert_versions(newest(first), newest(second))
     got = jobs.read_clean(lake)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_job_backed_ingest_equals_batch(spark, small):
+    from barlake.plans import ingest_reports, pipeline_reports
+
+    for name in ("ingest_feed", "backfill_new_symbols"):
+        got = getattr(pipeline_reports, name)(spark, small)
+        want = getattr(ingest_reports, name)(spark, small)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -14,12 +14,12 @@ from barlake.plans import (
 from barlake.plans.sql_checks import CHECKS
 from tests.oracle import compare, duck
 
-MODULES = (refine_reports, gold_reports, forecast_reports, serving_reports, ingest_reports, pipeline_reports,
+MODULES = (pipeline_reports, refine_reports, gold_reports, forecast_reports, serving_reports, ingest_reports,
            streaming_reports)
 ALIASES = {"conform_bars": "conform_bars_report"}
 ORDERED = {"query_history", "query_forecast", "query_raw", "query_prices", "query_features", "recent_ingested_bars"}
 SLOW = {"refine_prices", "cluster_prices", "refine_rerun", "refresh_gold", "stream_refine_prices",
-        "stream_gold_features"}
+        "stream_gold_features", "upsert_forecast_history", "upsert_serving_status"}
 
 
 def report(name):
