@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barlake.operators.quality import classified_bars, valid_rows
 from barlake.operators.versions import latest_versions
+from barlake.session import local_path, scratch_path
 from barlake.sources.tables import read_table
 
+_CLEAN_TABLES: dict[tuple, str] = {}
+
 
 def raw_bars(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "raw_bars")
@@ -18,6 +24,42 @@ def classified(spark: SparkSession, root: str) -> DataFrame:
     return classified_bars(raw_bars(spark, root))
 
 
-def clean_prices(spark: SparkSession, root: str) -> DataFrame:
+def refined(spark: SparkSession, root: str) -> DataFrame:
     """The clean daily table that refining all raw bars into an empty table gives."""
     return latest_versions(valid_rows(classified(spark, root)))
+
+
+def _version(root: str) -> tuple:
+    path = local_path(f"{root.rstrip('/')}/raw_bars.parquet")
+    if path is None or not os.path.exists(path):
+        return ()
+    files = [path] if os.path.isfile(path) else [os.path.join(path, f) for f in sorted(os.listdir(path))]
+    return tuple((os.path.getsize(f), os.path.getmtime(f)) for f in files)
+
+
+def clean_prices(spark: SparkSession, root: str) -> DataFrame:
+    """The refined clean table, materialised once per session and tables folder.
+
+    Like the silver layer of the pipeline, the clean bars are written once
+    (to the shared checkpoint folder) bucketed by ``symbol`` and sorted by
+    ``symbol, date``; every report then reads them instead of de-duplicating
+    raw bars again, and per-symbol windows need no shuffle.  A change of the
+    raw files gives a new table.
+    """
+    key = (spark.sparkContext.applicationId, os.path.abspath(root) if "://" not in root else root,
+           _version(root))
+    name = _CLEAN_TABLES.get(key)
+    if name is not None and spark.catalog.tableExists(name):
+        return spark.table(name)
+    name = "barlake_clean_" + hashlib.sha1(repr(key).encode()).hexdigest()[:16]
+    buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    (
+        refined(spark, root)
+        .write.mode("overwrite")
+        .bucketBy(buckets, "symbol")
+        .sortBy("symbol", "date")
+        .option("path", scratch_path(spark, "clean"))
+        .saveAsTable(name)
+    )
+    _CLEAN_TABLES[key] = name
+    return spark.table(name)

@@ -112,10 +112,15 @@ def record_rejects(lake: Lakehouse, classified: DataFrame) -> None:
 
 
 def run_gold(lake: Lakehouse) -> None:
-    """Replace the daily feature and monthly bar tables from the clean table."""
+    """Replace the daily feature and monthly bar tables from the clean table.
+
+    The daily table is partitioned by symbol, as the streaming upkeep of
+    the same table writes it.
+    """
     clean = read_clean(lake)
     gates.require_rows(clean, CLEAN_TABLE)
-    lake.replace(features.daily_features(clean), DAILY_TABLE)
+    lake.replace(features.daily_features(clean), DAILY_TABLE, partition_by=("symbol",),
+                 one_file_per_partition=True)
     lake.replace(features.monthly_bars(clean), MONTHLY_TABLE)
 
 

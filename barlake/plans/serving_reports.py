@@ -135,3 +135,10 @@ def query_forecast(spark: SparkSession, root: str) -> DataFrame:
         )
         .orderBy("forecast_date")
     )
+
+
+def forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Errors and band coverage of every stored forecast against realised clean closes."""
+    from barlake.plans.common import clean_prices
+
+    return serving.forecast_accuracy(_forecasts(spark, root), clean_prices(spark, root))

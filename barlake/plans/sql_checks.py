@@ -445,7 +445,18 @@ WHERE f.symbol IS NOT NULL
 NORMALIZE_FEED_COLUMNS_SQL = """SELECT date, adj_close, close, high, low, open, volume, symbol AS source_symbol
 FROM feed_bars"""
 
+FORECAST_ACCURACY_SQL = f"""WITH {CONFORMED_CTE},
+f AS (SELECT DISTINCT * FROM model_forecasts WHERE pred_close IS NOT NULL),
+m AS (SELECT f.*, c.close FROM f JOIN clean c ON c.symbol = f.symbol AND c.date = f.forecast_date)
+SELECT symbol, model_name, horizon_day, count(*) AS rows, avg(abs(close - pred_close)) AS mae,
+       avg(close - pred_close) AS bias,
+       100 * avg(abs((close - pred_close) / close)) FILTER (WHERE close <> 0) AS mape,
+       avg(CASE WHEN pred_low_80 IS NOT NULL AND pred_high_80 IS NOT NULL
+                THEN CAST(close BETWEEN pred_low_80 AND pred_high_80 AS DOUBLE) END) AS band_coverage
+FROM m GROUP BY symbol, model_name, horizon_day"""
+
 CHECKS = {
+    "forecast_accuracy": FORECAST_ACCURACY_SQL,
     "conform_bars": CONFORMED_BARS_SQL,
     "classify_bar_quality": CLASSIFIED_BARS_SQL,
     "quality_rejects": QUALITY_REJECTS_SQL,
