@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from barlake.session import local_path, scratch_path
 from barlake.sources.tables import read_table
 
 _CLEAN_TABLES: dict[tuple, str] = {}
+_CLEAN_LOCK = threading.Lock()
 
 
 def raw_bars(spark: SparkSession, root: str) -> DataFrame:
@@ -48,18 +50,19 @@ def clean_prices(spark: SparkSession, root: str) -> DataFrame:
     """
     key = (spark.sparkContext.applicationId, os.path.abspath(root) if "://" not in root else root,
            _version(root))
-    name = _CLEAN_TABLES.get(key)
-    if name is not None and spark.catalog.tableExists(name):
+    with _CLEAN_LOCK:
+        name = _CLEAN_TABLES.get(key)
+        if name is not None and spark.catalog.tableExists(name):
+            return spark.table(name)
+        name = "barlake_clean_" + hashlib.sha1(repr(key).encode()).hexdigest()[:16]
+        buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        (
+            refined(spark, root)
+            .write.mode("overwrite")
+            .bucketBy(buckets, "symbol")
+            .sortBy("symbol", "date")
+            .option("path", scratch_path(spark, "clean"))
+            .saveAsTable(name)
+        )
+        _CLEAN_TABLES[key] = name
         return spark.table(name)
-    name = "barlake_clean_" + hashlib.sha1(repr(key).encode()).hexdigest()[:16]
-    buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    (
-        refined(spark, root)
-        .write.mode("overwrite")
-        .bucketBy(buckets, "symbol")
-        .sortBy("symbol", "date")
-        .option("path", scratch_path(spark, "clean"))
-        .saveAsTable(name)
-    )
-    _CLEAN_TABLES[key] = name
-    return spark.table(name)

@@ -160,7 +160,8 @@ def run_publish(lake: Lakehouse, forecasts: DataFrame, summaries: DataFrame) ->
 SERVING_TABLES = (LATEST_TABLE, HISTORY_TABLE, METRICS_TABLE, STATUS_TABLE)
 
 
-def run_audit(lake: Lakehouse, report_time: dt.datetime, audit_run_id: str) -> DataFrame:
+def run_audit(lake: Lakehouse, report_time: dt.datetime, audit_run_id: str,
+              max_age_hours: float | None = None) -> DataFrame:
     """Audit the serving tables; append one PASS row per symbol or fail without writing."""
     missing = [t for t in SERVING_TABLES if not lake.exists(t)]
     if missing:
@@ -168,7 +169,8 @@ def run_audit(lake: Lakehouse, report_time: dt.datetime, audit_run_id: str) -> D
     latest, history, metrics, status = (lake.read(t) for t in SERVING_TABLES)
     for name, df in zip(SERVING_TABLES, (latest, history, metrics, status)):
         gates.require_rows(df, name)
-    report = serving.quality_report(latest, history, metrics, status, report_time, audit_run_id).cache()
+    report = serving.quality_report(latest, history, metrics, status, report_time, audit_run_id,
+                                    max_age_hours).cache()
     gates.enforce(report.filter(F.col("quality_status") != "PASS"), "serving audit failed")
     lake.ensure_table(REPORT_TABLE, schemas.QUALITY_REPORT)
     lake.append(report.select(*schemas.QUALITY_REPORT.fieldNames()), REPORT_TABLE)

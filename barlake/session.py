@@ -21,20 +21,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     gets a private temporary folder, which is then registered so that
     ``DataFrame.checkpoint`` uses it too.
     """
-    configured = spark.conf.get(_CHECKPOINT_KEY, None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    configured = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    master = spark.sparkContext.master
+    master = sc.master
     if not master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder of the cluster"
         )
     folder = tempfile.mkdtemp(prefix="barlake-checkpoint-")
-    spark.sparkContext.setCheckpointDir(folder)
-    spark.conf.set(_CHECKPOINT_KEY, folder)
-    return folder
+    sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
