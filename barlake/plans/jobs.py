@@ -186,6 +186,7 @@ def run_forecast(
     symbols: list[str] | None = None,
     horizon: int = 30,
     min_std: float = 1e-4,
+    horizons: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Train, select and forecast per symbol from the clean table, then write.
 
@@ -195,7 +196,9 @@ def run_forecast(
     leaves out the symbols that fail a gate and returns them.  The forecast
     and metrics tables are replaced only for the symbols forecast; the run
     log gets the run parameters, one ``cv_mae_<model>`` per candidate and
-    the summary metrics and selected-model tag of each symbol.
+    the summary metrics and selected-model tag of each symbol.  ``horizons``
+    (``symbol``, ``forecast_horizon``, e.g. the watchlist) sets per-symbol
+    session counts; a missing or NULL one uses ``horizon``.
     """
     from barlake.config import FEATURE_COLUMNS, MIN_TRAINING_ROWS, TREE_CANDIDATES
     from barlake.functions.columns import timestamp_literal
@@ -217,7 +220,17 @@ def run_forecast(
     train = training.training_rows(training.forecast_features(ok_series))
     seg = training.with_segments(train, minimum=MIN_TRAINING_ROWS).persist()
     state = recursion.forecast_state(ok_series.join(seg.select("symbol").distinct(), "symbol", "left_semi"), train)
-    sessions = calendar.future_sessions(state.select("symbol", "last_date"), holidays, horizon)
+    last = state.select("symbol", "last_date")
+    if horizons is not None:
+        per_symbol = horizons.select("symbol", F.col("forecast_horizon").cast("int").alias("_fh")).dropDuplicates(
+            ["symbol"]
+        )
+        last = last.join(per_symbol, "symbol", "left").withColumn(
+            "_h", F.coalesce(F.col("_fh"), F.lit(int(horizon)))
+        ).drop("_fh")
+        sessions = calendar.future_sessions(last, holidays, "_h")
+    else:
+        sessions = calendar.future_sessions(last, holidays, horizon)
     result = forecasting.forecast(seg, state, sessions, run_id, candidates)
     # The forecast's lineage holds every fit and the recursion; it is cut
     # here so that gates, metrics and the run log plan against stored rows.

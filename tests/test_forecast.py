@@ -165,3 +165,30 @@ def test_elastic_net_predictions_match_direct_solve(spark):
     pred_spark = got["intercept"] + x @ np.array(got["weights"])
     assert np.max(np.abs(pred_direct - pred_spark) / np.abs(pred_direct)) < 1e-6
     assert got["train_rows"] == n
+
+
+def test_elastic_net_agrees_with_mllib(spark):
+    """MLlib's elastic net, with the penalty rescaled for its label scaling, gives the same fit."""
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+
+    rng = np.random.default_rng(11)
+    days = _weekdays(500)
+    price = 80 + np.cumsum(rng.normal(size=500))
+    rows = [("M", d, float(p), float(p), int(5000 + 7 * i)) for i, (d, p) in enumerate(zip(days, price))]
+    series = spark.createDataFrame(rows, "symbol string, date date, close double, adj_close double, volume bigint")
+    seg = training.with_segments(training.training_rows(training.forecast_features(series)))
+    fit = linear.fit_elastic_net_folds(seg).filter(F.col("fold") == linear.ALL_ROWS).first()
+    pdf = seg.orderBy("date").toPandas()
+    x = pdf[list(FEATURE_COLUMNS)].to_numpy(float)
+    ours = fit["intercept"] + x @ np.array(fit["weights"])
+
+    a, r = 0.001, 0.2
+    s = float(np.std(pdf["target"].to_numpy(float)))
+    reg = a * r + a * (1 - r) * s
+    vec = VectorAssembler(inputCols=list(FEATURE_COLUMNS), outputCol="features").transform(seg)
+    model = LinearRegression(featuresCol="features", labelCol="target", regParam=reg,
+                             elasticNetParam=a * r / reg, standardization=False, maxIter=5000,
+                             tol=1e-12).fit(vec)
+    theirs = model.intercept + x @ model.coefficients.toArray()
+    assert np.max(np.abs(ours - theirs) / np.abs(ours)) < 1e-3

@@ -78,6 +78,9 @@ def test_forecast_job_writes_only_forecast_symbols(spark, data_dir, tmp_root):
     assert runs == {"QZA": "r2", "GCVT": "r1"}
     keys = {r["key"] for r in lake.read(jobs.RUN_LOG_TABLE).collect()}
     assert {"cv_mae_elastic_net", "cv_mae_gradient_boosting", "selected_model", "forecast_horizon"} <= keys
+    horizons = spark.createDataFrame([("QZA", 5)], "symbol string, forecast_horizon int")
+    jobs.run_forecast(lake, holidays, "r4", when, candidates=small_trees, symbols=["QZA"], horizons=horizons)
+    assert lake.read(jobs.FORECAST_TABLE).filter("symbol = 'QZA'").count() == 5
     short = [r["symbol"] for r in jobs.read_clean(lake).groupBy("symbol").count().filter("count < 100").collect()]
     with pytest.raises(GateError):
         jobs.run_forecast(lake, holidays, "r3", when, candidates=small_trees, symbols=short[:1])
