@@ -51,17 +51,15 @@ def run_ingest(lake: Lakehouse, feed: DataFrame, watchlist: DataFrame, run_time:
     normalized = ingest.normalize_columns(feed).withColumnRenamed("source_symbol", "symbol")
     batch = ingest.ingest_batch(normalized, raw, watchlist, run_time, source_system, source_interval,
                                 only_new=only_new)
-    batch = batch.cache()
-    n = batch.count()
-    if n == 0:
-        batch.unpersist()
+    if batch.isEmpty():
         if fail_when_empty:
             raise gates.GateError("no feed rows qualify for ingest")
         lake.ensure_table(RAW_TABLE, schemas.RAW, partition_by=("ingestion_date",))
         return 0
-    lake.append(batch.select(*RAW_COLUMNS), RAW_TABLE, partition_by=("ingestion_date",))
-    batch.unpersist()
-    return n
+    appended = Observation("ingest_rows")
+    counted = batch.select(*RAW_COLUMNS).observe(appended, F.count(F.lit(1)).alias("rows"))
+    lake.append(counted, RAW_TABLE, partition_by=("ingestion_date",))
+    return int(appended.get["rows"])
 
 
 def read_clean(lake: Lakehouse) -> DataFrame:
