@@ -85,12 +85,22 @@ def merge_newest(target: DataFrame, source: DataFrame) -> DataFrame:
 
 
 def revision_counts(valid: DataFrame) -> DataFrame:
-    """Per clean bar: versions fetched, distinct closes, first and final close."""
-    return valid.groupBy(*KEY).agg(
-        F.count(F.lit(1)).alias("versions"),
-        F.count_distinct("close").alias("distinct_closes"),
-        F.min_by("close", oldest_first_order()).alias("first_close"),
-        F.max_by("close", newest_first_order()).alias("final_close"),
+    """Per clean bar: versions fetched, distinct closes, first and final close.
+
+    Two aggregation stages, both combined map-side: first per (bar, close)
+    (which also makes the closes distinct), then per bar.  This avoids the
+    row expansion Spark uses for a distinct count next to other aggregates.
+    """
+    per_close = valid.groupBy(*KEY, "close").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min(oldest_first_order()).alias("first_key"),
+        F.max(newest_first_order()).alias("last_key"),
+    )
+    return per_close.groupBy(*KEY).agg(
+        F.sum("n").alias("versions"),
+        F.count("close").alias("distinct_closes"),
+        F.min_by("close", "first_key").alias("first_close"),
+        F.max_by("close", "last_key").alias("final_close"),
     )
 
 
