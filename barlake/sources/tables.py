@@ -158,8 +158,16 @@ class Lakehouse:
         self._remove(staged)
 
     def publish_view(self, view: str, name: str) -> None:
-        """Give consumers a stable SQL name over the current files of ``name``."""
-        self.spark.read.parquet(self.path(name)).createOrReplaceTempView(view)
+        """Give consumers a stable SQL name over the current files of ``name``.
+
+        The table is registered in the session catalog as an external table
+        over its folder (dropping it removes only the registration), and the
+        view is re-pointed at it, so SQL clients keep one name across runs.
+        """
+        source = f"{view}_source"
+        self.spark.sql(f"DROP TABLE IF EXISTS {source}")
+        self.spark.catalog.createTable(source, path=self.path(name), source="parquet")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {source}")
 
     def _remove(self, staged: str) -> None:
         # Only folders made by this object in the same call are removed.
