@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barlake.operators.quality import classified_bars, valid_rows
 from barlake.operators.versions import latest_versions
-from barlake.session import local_path, scratch_path
+from barlake.session import application_id, local_path, scratch_path
 from barlake.sources.tables import read_table
 
 _CLEAN_TABLES: dict[tuple, str] = {}
@@ -48,7 +48,7 @@ def clean_prices(spark: SparkSession, root: str) -> DataFrame:
     raw bars again, and per-symbol windows need no shuffle.  A change of the
     raw files gives a new table.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(root) if "://" not in root else root,
+    key = (application_id(spark), os.path.abspath(root) if "://" not in root else root,
            _version(root))
     with _CLEAN_LOCK:
         name = _CLEAN_TABLES.get(key)

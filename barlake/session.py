@@ -21,8 +21,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     gets a private temporary folder, which is then registered so that
     ``DataFrame.checkpoint`` uses it too.
     """
-    sc = spark.sparkContext
-    configured = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getCheckpointDir()
+    configured = spark.conf.get(_CHECKPOINT_KEY, None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Remote sessions have no local SparkContext; the server's setting rules.
+        if configured:
+            return configured.rstrip("/")
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+    configured = configured or sc.getCheckpointDir()
     if configured:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)
@@ -37,6 +44,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def application_id(spark: SparkSession) -> str:
+    """Id of the running application (also without a local SparkContext)."""
+    return spark.conf.get("spark.app.id", None) or spark.sparkContext.applicationId
+
+
+def parallelism(spark: SparkSession) -> int:
+    """Task slots to plan for: the default parallelism, else the shuffle partitions."""
+    value = spark.conf.get("spark.default.parallelism", None)
+    if value:
+        return int(value)
+    try:
+        return int(spark.sparkContext.defaultParallelism)
+    except Exception:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder path under the shared checkpoint folder."""
     root = checkpoint_root(spark)
