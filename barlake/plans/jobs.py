@@ -78,7 +78,7 @@ def run_refine(lake: Lakehouse, raw: DataFrame | None = None, since: dt.date | N
     rather than by a separate pass.
     """
     if raw is None:
-        raw = lake.read(RAW_TABLE)
+        raw = lake.read(RAW_TABLE, schemas.RAW)
     if since is not None:
         # The raw table is partitioned by ingestion day, so this prunes files.
         raw = raw.filter(F.col("ingestion_date") >= F.lit(since))

@@ -56,7 +56,7 @@ def refresh_gold(spark: SparkSession, root: str) -> DataFrame:
     lake = fresh_lakehouse(spark)
     jobs.run_refine(lake, raw_bars(spark, root))
     jobs.run_gold(lake)
-    daily = lake.read(jobs.DAILY_TABLE)
+    daily = lake.read(jobs.DAILY_TABLE, schemas.DAILY)
     return daily.select(*CLEAN_COLUMNS, "daily_return_pct", "sma_20", "sma_50", "avg_volume_20",
                         "volatility_20d_pct", "year", "month")
 

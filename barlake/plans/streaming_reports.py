@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barlake import schemas
 from barlake.config import CLEAN_COLUMNS
 from barlake.plans import jobs
 from barlake.session import scratch_path
@@ -26,7 +27,7 @@ def stream_refine_prices(spark: SparkSession, root: str) -> DataFrame:
 def stream_gold_features(spark: SparkSession, root: str) -> DataFrame:
     """The daily feature table kept current while the raw bar stream is refined."""
     lake = _run(spark, root, gold=True)
-    return lake.read(jobs.DAILY_TABLE).select(
+    return lake.read(jobs.DAILY_TABLE, schemas.DAILY).select(
         *CLEAN_COLUMNS, "daily_return_pct", "sma_20", "sma_50", "avg_volume_20",
         "volatility_20d_pct", "year", "month",
     )

@@ -4,6 +4,7 @@ from pyspark.sql.types import (
     BooleanType,
     DateType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -30,6 +31,11 @@ CLEAN = _schema(
     ("ingestion_ts", TimestampType()), ("ingestion_date", DateType()), ("ingestion_run_id", StringType()),
 )
 
+DAILY = StructType(CLEAN.fields + [
+    StructField(n, DoubleType(), True)
+    for n in ("daily_return_pct", "sma_20", "sma_50", "avg_volume_20", "volatility_20d_pct")
+] + [StructField("year", IntegerType(), True), StructField("month", IntegerType(), True)])
+
 REJECTS = StructType(CLEAN.fields + [
     StructField("quality_issue", StringType(), True), StructField("is_valid", BooleanType(), True)
 ])

@@ -79,12 +79,17 @@ class Lakehouse:
         fs = hpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
         return fs.exists(hpath)
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """Read ``name``; a declared ``schema`` also fixes partition column types
+        (inference would turn a numeric-looking ticker folder into a number)."""
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(self.path(name))
 
     def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
         if self.exists(name):
-            return self.read(name)
+            return self.read(name, schema)
         return self.spark.createDataFrame([], schema)
 
     def ensure_table(self, name: str, schema: StructType, partition_by: tuple[str, ...] = ()) -> None:

@@ -81,7 +81,7 @@ def refresh_affected_features(lake: Lakehouse, changed: DataFrame) -> None:
     starts = changed.groupBy("symbol").agg(F.min("date").alias("_from"))
     clean = jobs.read_clean(lake).join(starts.select("symbol"), "symbol", "left_semi")
     fresh = features.daily_features(clean).join(starts, "symbol").filter(F.col("date") >= F.col("_from"))
-    current = lake.read(jobs.DAILY_TABLE) if lake.exists(jobs.DAILY_TABLE) else None
+    current = lake.read(jobs.DAILY_TABLE, schemas.DAILY) if lake.exists(jobs.DAILY_TABLE) else None
     fresh = fresh.drop("_from")
     if current is not None:
         kept = current.join(starts, "symbol").filter(F.col("date") < F.col("_from")).drop("_from")

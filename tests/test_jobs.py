@@ -114,3 +114,17 @@ def test_job_backed_ingest_equals_batch(spark, small):
         got = getattr(pipeline_reports, name)(spark, small)
         want = getattr(ingest_reports, name)(spark, small)
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_numeric_looking_symbols_survive_partitioning(spark, tmp_root):
+    from tests.helpers import raw_df, raw_row
+
+    lake = Lakehouse(spark, tmp_root)
+    # Made-up tickers that look like numbers or carry blanks.
+    rows = [raw_row(symbol="123"), raw_row(symbol="007"), raw_row(symbol="ab ")]
+    jobs.run_refine(lake, raw_df(spark, rows))
+    assert sorted(r["symbol"] for r in jobs.read_clean(lake).collect()) == ["007", "123", "ab "]
+    jobs.run_gold(lake)
+    from barlake import schemas
+
+    assert sorted(r["symbol"] for r in lake.read(jobs.DAILY_TABLE, schemas.DAILY).collect()) == ["007", "123", "ab "]
