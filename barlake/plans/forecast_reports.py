@@ -204,7 +204,8 @@ def forecast_inputs(series: DataFrame, holidays: DataFrame, horizon: int = FOREC
 
 
 def forecast_prices(spark: SparkSession, root: str) -> DataFrame:
-    """Cross-validated model choice and 30-session recursive forecast with an 80% band."""
+    """Cross-validated model choice and 30-session recursive forecast with an 80% band,
+    computed without writing any table (``jobs.run_forecast`` writes it)."""
     seg, state, sessions = forecast_inputs(_series(spark, root), read_table(spark, root, "exchange_holidays"))
     result = forecasting.forecast(seg, state, sessions, REPORT.forecast_run_id, TREE_CANDIDATES)
     checkpoint_root(spark)
