@@ -2,8 +2,8 @@
 
 Bars are re-fetched by overlapping ingest runs, so the raw table holds many
 versions of one ``(symbol, date)``.  The newest version wins: latest
-``ingestion_ts`` with missing stamps last, then the greatest run id (rows of
-one run that tie are identical copies).
+``ingestion_ts`` with missing stamps last, then the greatest run id, then
+the row values (rows of one run that tie are normally identical copies).
 
 The choice is an aggregate (``max_by`` over an ordering struct), not a
 window: Spark combines it map-side before the shuffle, so a heavily polled
@@ -21,12 +21,19 @@ from barlake.config import CLEAN_COLUMNS
 KEY = ("symbol", "date")
 
 
+# Values that break any remaining tie between versions of one run, so the
+# choice never depends on row order (copies of one run are identical).
+TIE_BREAK = ("close", "open", "high", "low", "adj_close", "volume", "source_system", "source_interval",
+             "ingestion_date")
+
+
 def newest_first_order() -> Column:
     """Ordering struct whose maximum is the newest version of a bar."""
     return F.struct(
         F.col("ingestion_ts").isNotNull().alias("has_ts"),
         F.col("ingestion_ts").alias("ts"),
         F.col("ingestion_run_id").alias("run"),
+        *[F.col(c).alias(f"v_{c}") for c in TIE_BREAK],
     )
 
 
@@ -36,6 +43,7 @@ def oldest_first_order() -> Column:
         F.col("ingestion_ts").isNull().alias("no_ts"),
         F.col("ingestion_ts").alias("ts"),
         F.col("ingestion_run_id").alias("run"),
+        *[F.col(c).alias(f"v_{c}") for c in TIE_BREAK],
     )
 
 

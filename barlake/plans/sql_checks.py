@@ -47,7 +47,7 @@ valid AS (SELECT * EXCLUDE (quality_issue, is_valid) FROM flagged WHERE is_valid
 clean AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY symbol, date
-                                 ORDER BY ingestion_ts DESC NULLS LAST, ingestion_run_id DESC) AS rn
+                                 ORDER BY ingestion_ts DESC NULLS LAST, ingestion_run_id DESC, close DESC, open DESC, high DESC, low DESC, adj_close DESC NULLS FIRST, volume DESC, source_system DESC NULLS FIRST, source_interval DESC NULLS FIRST, ingestion_date DESC NULLS FIRST) AS rn
     FROM valid) WHERE rn = 1
 )"""
 
@@ -77,7 +77,7 @@ VALIDATION_COUNTS_SQL = f"WITH {CONFORMED_CTE} SELECT quality_issue, count(*) AS
 
 REVISION_COUNTS_SQL = f"""WITH {CONFORMED_CTE}
 SELECT v.symbol, v.date, count(*) AS versions, count(DISTINCT v.close) AS distinct_closes,
-       first(v.close ORDER BY v.ingestion_ts ASC NULLS LAST, v.ingestion_run_id ASC) AS first_close,
+       first(v.close ORDER BY v.ingestion_ts ASC NULLS LAST, v.ingestion_run_id ASC, v.close, v.open, v.high, v.low, v.adj_close NULLS FIRST, v.volume, v.source_system NULLS FIRST, v.source_interval NULLS FIRST, v.ingestion_date NULLS FIRST) AS first_close,
        any_value(c.close) AS final_close
 FROM valid v JOIN clean c USING (symbol, date)
 GROUP BY v.symbol, v.date"""
@@ -89,10 +89,10 @@ FROM clean WHERE ingestion_date - date > 7"""
 _CUT = f"DATE '{REPORT.upsert_cut.isoformat()}'"
 UPSERT_PRICES_SQL = f"""WITH {CONFORMED_CTE},
 t AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY symbol, date
-        ORDER BY ingestion_ts DESC NULLS LAST, ingestion_run_id DESC) rn FROM valid
+        ORDER BY ingestion_ts DESC NULLS LAST, ingestion_run_id DESC, close DESC, open DESC, high DESC, low DESC, adj_close DESC NULLS FIRST, volume DESC, source_system DESC NULLS FIRST, source_interval DESC NULLS FIRST, ingestion_date DESC NULLS FIRST) rn FROM valid
         WHERE ingestion_date < {_CUT}) WHERE rn = 1),
 s AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY symbol, date
-        ORDER BY ingestion_ts DESC NULLS LAST, ingestion_run_id DESC) rn FROM valid
+        ORDER BY ingestion_ts DESC NULLS LAST, ingestion_run_id DESC, close DESC, open DESC, high DESC, low DESC, adj_close DESC NULLS FIRST, volume DESC, source_system DESC NULLS FIRST, source_interval DESC NULLS FIRST, ingestion_date DESC NULLS FIRST) rn FROM valid
         WHERE ingestion_date >= {_CUT}) WHERE rn = 1),
 j AS (SELECT t AS tr, s AS sr,
              (t.symbol IS NULL OR (s.symbol IS NOT NULL AND s.ingestion_ts >= t.ingestion_ts)) AS take

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
 from barlake.operators import features, quality, versions
@@ -33,9 +33,11 @@ def _newest(spark, rows):
     return versions.latest_versions(quality.valid_rows(quality.classified_bars(raw_df(spark, rows))))
 
 
-@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture],
+          phases=[Phase.explicit, Phase.reuse, Phase.generate])
 @given(st.lists(bar, min_size=1, max_size=25), st.randoms(use_true_random=False))
 def test_newest_version_ignores_order_and_batching(spark, draw, rnd):
+    # Made-up versions; several may share a run and stamp with different values.
     rows = _rows(draw)
     shuffled = list(rows)
     rnd.shuffle(shuffled)
@@ -47,7 +49,8 @@ def test_newest_version_ignores_order_and_batching(spark, draw, rnd):
     assert sorted(merged.collect()) == a
 
 
-@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture],
+          phases=[Phase.explicit, Phase.reuse, Phase.generate])
 @given(st.lists(bar, min_size=1, max_size=25), st.integers(1, 4))
 def test_features_ignore_partitioning(spark, draw, parts):
     clean = _newest(spark, _rows(draw))
@@ -59,7 +62,8 @@ def test_features_ignore_partitioning(spark, draw, parts):
     assert ma == mb
 
 
-@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture],
+          phases=[Phase.explicit, Phase.reuse, Phase.generate])
 @given(st.lists(bar, min_size=1, max_size=25), st.lists(bar, min_size=1, max_size=10))
 def test_upsert_is_idempotent(spark, first, second):
     t = _newest(spark, _rows(first))

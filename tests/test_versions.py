@@ -59,3 +59,11 @@ def test_revision_counts(spark):
     out = {r["date"]: r for r in versions.revision_counts(valid).collect()}
     r = out[dt.date(2024, 1, 2)]
     assert (r["versions"], r["distinct_closes"], r["first_close"], r["final_close"]) == (3, 2, 10.0, 11.0)
+
+
+def test_tied_versions_resolve_by_values_in_any_order(spark):
+    # Made-up versions sharing run and (missing) stamp but not values.
+    a = raw_row(symbol="B", close=29.84, ts=None, run="r2")
+    b = raw_row(symbol="B", close=0.0, ts=None, run="r2")
+    for rows in ([a, b], [b, a], [b, a, b]):
+        assert [r["close"] for r in _latest(spark, rows).collect()] == [29.84]
