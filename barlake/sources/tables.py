@@ -150,13 +150,19 @@ class Lakehouse:
         """
         df = self.read(name)
         n = files or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        clustered = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+        order = tuple(partition_by) + tuple(k for k in keys if k not in partition_by)
+        clustered = df.repartitionByRange(n, *keys).sortWithinPartitions(*order)
         staged = scratch_path(self.spark, "cluster")
         writer = clustered.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(staged)
-        final = self.spark.read.parquet(staged).write.mode("overwrite")
+        # The copy keeps the key order inside each file: the explicit sort
+        # starts with the partition columns, so the writer adds no sort of
+        # its own that could reorder rows within a partition value.
+        keys_first = tuple(partition_by) + tuple(k for k in keys if k not in partition_by)
+        copied = self.spark.read.parquet(staged).sortWithinPartitions(*keys_first)
+        final = copied.write.mode("overwrite")
         if partition_by:
             final = final.partitionBy(*partition_by)
         final.parquet(self.path(name))
