@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.llm import exact_dedup, packing, token_counts, tokens, warc
+from barlake.llm import exact_dedup, packing, pieces, similar_texts, token_counts, tokens, vectors, warc
 from barlake.session import scratch_path
 from barlake.sources.tables import read_table
 
@@ -62,3 +62,25 @@ def packed(docs: DataFrame) -> DataFrame:
     """``docs`` tokenised, ended with id 1 and packed into 4,096-token sequences."""
     pieces = packing.token_pieces(docs, vocabulary("word_bpe_49k.json"), 1, SEQUENCE_TOKENS)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def piece_encoding(spark: SparkSession, root: str) -> DataFrame:
+    """Encode every document into SentencePiece ids and decode them again.
+
+    ``ids_sha256`` is over the decimal ids joined by commas.
+    """
+    encoded = pieces.encode_and_decode(read_table(spark, root, "documents"), vocabulary("piece_bpe_32k.model"))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Links and component of every embedding among those of its label, from a cosine of 0.93."""
+    return vectors.near_duplicate_vectors(read_table(spark, root, "embeddings"), 0.93)
+
+
+def near_duplicate_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Links and class of every document by its five-word shingles, from a similarity of 0.8."""
+    return similar_texts.similar_texts(read_table(spark, root, "documents"), 0.8)
