@@ -4,16 +4,29 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.llm import exact_dedup, packing, pieces, similar_texts, token_counts, tokens, vectors, warc
+from barlake.llm import (
+    exact_dedup,
+    languages,
+    packing,
+    pieces,
+    similar_texts,
+    token_counts,
+    tokens,
+    toxicity,
+    vectors,
+    warc,
+)
 from barlake.session import scratch_path
 from barlake.sources.tables import read_table
 
 #: End-of-document id of the vocabulary in ``word_bpe_49k.json``.
 END_OF_TEXT = 49407
 SEQUENCE_TOKENS = 4096
+#: Documents with this toxicity score or more count as toxic.
+TOXIC_FROM = 0.3
 
 
 def vocabulary(name: str) -> str:
@@ -84,3 +97,26 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_texts(spark: SparkSession, root: str) -> DataFrame:
     """Links and class of every document by its five-word shingles, from a similarity of 0.8."""
     return similar_texts.similar_texts(read_table(spark, root, "documents"), 0.8)
+
+
+def in_fold(folds: int, fold: int) -> Column:
+    """Whether a document is in ``fold`` of ``folds``, by the CRC-32 of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document by a model that a third of them, held out, never taught."""
+    docs = read_table(spark, root, "documents")
+    held_out = in_fold(3, 1)
+    model = languages.fit_languages(docs.filter(~held_out).select("text", "lang"))
+    return languages.identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document by a model that a quarter of the labels, held out, never taught."""
+    docs = read_table(spark, root, "documents")
+    held_out = in_fold(4, 2)
+    labels = read_table(spark, root, "labels").filter(~held_out).select("doc_id", "toxic")
+    model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
