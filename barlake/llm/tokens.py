@@ -24,7 +24,7 @@ from barlake.llm.files import create, open_file, saved
 ID_TYPE = np.dtype("<u4")
 
 _CACHED_WORDS = 1_000_000
-_BATCH_CHARS = 16 << 20
+_BATCH_CHARS = 4 << 20
 
 
 class WordTokenizer:
