@@ -22,7 +22,7 @@ from barlake.llm.tokens import ID_TYPE, opened, slices
 
 SPACE = "▁"
 
-_CACHED_PARTS = 600_000
+_CACHED_PARTS = 300_000
 _NO_PIECE = np.iinfo(np.int32).max
 #: Parts of more characters are merged with a heap of their own.
 _LONG = 64
