@@ -139,7 +139,8 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, recall: float = 0.95)
     """
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    depth = max(3, math.ceil(math.log(max(2, docs.select("doc_id").count())) / 2))
+    # So deep that texts with a tenth of their shingles in common rarely share a bucket.
+    depth = max(3, math.ceil(math.log(max(2, docs.select("doc_id").count())) / 2.5))
     runs = runs_needed(depth, recall)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,22 +152,26 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, recall: float = 0.95)
                 buckets = np.searchsorted(holder[order], np.arange(len(ends) + 1))
                 starts = np.r_[0, ends[:-1]]
                 data = [shingles[a:b].tobytes() for a, b in zip(starts, ends, strict=True)]
-                sketch = [shingles[a:min(b, a + _SKETCH)] for a, b in zip(starts, ends, strict=True)]
+                ordered = (shingles.astype(np.int64) - (_RING >> 1)).astype(np.int32)
+                sketch = [ordered[a:min(b, a + _SKETCH)] for a, b in zip(starts, ends, strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(start, end - start),
                      pa.array([hashlib.md5(x).digest() if x else None for x in data], pa.binary()),
-                     pa.array(data, pa.binary()), pa.array(sketch, pa.list_(pa.int64())),
+                     pa.array(data, pa.binary()), pa.array(sketch, pa.list_(pa.int32())),
                      pa.ListArray.from_arrays(pa.array(buckets, pa.int32()), pa.array(path[order].view(np.int64)))],
                     names=["doc_id", "digest", "data", "sketch", "buckets"])
 
-    schema = "doc_id long, digest binary, data binary, sketch array<long>, buckets array<long>"
+    schema = "doc_id long, digest binary, data binary, sketch array<int>, buckets array<long>"
     found = saved(rows.mapInArrow(sets, schema), "shingle-sets")
     copies = saved(found.filter("digest is not null").groupBy("digest")
                    .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")), "distinct-sets")
 
     # Every set of a bucket meets the first and the last of them in one fixed random order.
     nodes = found.join(copies.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
-    walked = nodes.select(F.col("doc_id").alias("node"), F.explode("buckets").alias("bucket"))
+    # Most buckets hold one set, so combining before the shuffle would only add to it: the
+    # aggregate and the join read the same partitions.  One bucket has few of a group's rows.
+    walked = (nodes.select(F.col("doc_id").alias("node"), F.explode("buckets").alias("bucket"))
+              .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "bucket"))
     place = F.struct(F.xxhash64("node"), "node")
     ends_of = (walked.groupBy("bucket").agg(F.min(place).alias("low"), F.max(place).alias("high"))
                .filter("low.node != high.node").select("bucket", F.array("low.node", "high.node").alias("ends")))
