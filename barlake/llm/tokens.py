@@ -23,8 +23,8 @@ from barlake.llm.files import create, open_file, saved
 #: Ids are handled as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_WORDS = 500_000
-_BATCH_CHARS = 4 << 20
+_CACHED_WORDS = 400_000
+_BATCH_CHARS = 1 << 20
 
 
 class WordTokenizer:
@@ -57,8 +57,8 @@ class WordTokenizer:
         new = [w for w in distinct if w not in self.known]
         if len(self.known) + len(new) > _CACHED_WORDS:
             self.known, new = {}, distinct
-        for i in range(0, len(new), 20_000):
-            self.known.update(zip(new[i:i + 20_000], self._encode(new[i:i + 20_000]), strict=True))
+        for i in range(0, len(new), 2_000):
+            self.known.update(zip(new[i:i + 2_000], self._encode(new[i:i + 2_000]), strict=True))
         ids = np.array([self.known[w] for w in distinct] or [b""], object)[words.indices.to_numpy()]
         ends = parts.offsets.to_numpy()
         out = [b"".join(ids[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
