@@ -151,7 +151,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
                 names=[*batch.schema.names, "packing_task", "packing_rank"])
 
     schema = pieces.withColumns({"packing_task": F.lit(0), "packing_rank": F.lit(0).cast("long")}).schema
-    ranked = saved(pieces.mapInArrow(rank, schema), "pieces")
+    # Written first: what made the pieces may run Python too, and would share a task's memory.
+    ranked = saved(saved(pieces, "pieces").mapInArrow(rank, schema), "ranked-pieces")
     # Ranks are counted within a task; those of the tasks before it come on top.
     by_task = saved(ranked.groupBy("length", "packing_task").agg(F.count("*").alias("n")), "piece-lengths")
     earlier = Window.partitionBy("length").orderBy("packing_task").rowsBetween(Window.unboundedPreceding, -1)
