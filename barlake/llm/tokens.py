@@ -8,6 +8,8 @@ fewer characters, with the same ids.
 
 from __future__ import annotations
 
+import sys
+import types
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -67,14 +69,17 @@ class WordTokenizer:
         return out
 
 
-_open: dict[tuple[Callable, str], object] = {}
-
-
 def opened(kind: Callable, path: str):
-    """The tokenizer at ``path``, loaded once per worker process."""
-    if (kind, path) not in _open:
-        _open[kind, path] = kind(path)
-    return _open[kind, path]
+    """The tokenizer at ``path``, loaded once per worker process.
+
+    Spark hands this package's functions to workers by value, with globals of
+    their own for each task, so what tasks share hangs on the interpreter.
+    """
+    shared = sys.modules.setdefault("_barlake_worker", types.ModuleType("_barlake_worker")).__dict__
+    key = f"{kind.__name__} {path}"
+    if key not in shared:
+        shared[key] = kind(path)
+    return shared[key]
 
 
 def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
