@@ -61,7 +61,9 @@ def main(argv: list[str] | None = None) -> dict:
         watch = read_table(spark, args.landing, "watchlist")
         out = jobs.run_forecast(lake, read_table(spark, args.landing, "exchange_holidays"), args.run_id, when,
                                 symbols=symbols, horizons=watch)
-        result["dropped"] = [r.asDict() for r in out["dropped"].take(100)]
+        dropped = out["dropped"].withColumn("pipeline_run_id", F.lit(args.run_id))
+        lake.append(dropped, jobs.DROPPED_TABLE)
+        result["dropped"] = dropped.count()
     elif args.stage == "publish":
         # The gold tables hold each symbol's latest forecast run; publishing
         # stamps this run's time on them.
@@ -71,7 +73,8 @@ def main(argv: list[str] | None = None) -> dict:
             lake.read(jobs.FORECAST_TABLE).withColumn("run_ts", stamp),
             lake.read(jobs.FORECAST_METRICS_TABLE).withColumn("run_ts", stamp),
         )
-        result["gated"] = [r.asDict() for r in gated.take(100)]
+        lake.append(gated, jobs.WITHHELD_TABLE)
+        result["gated"] = gated.count()
     elif args.stage == "audit":
         report = jobs.run_audit(lake, when, args.run_id, args.max_age_hours)
         result["symbols"] = report.count()

@@ -81,9 +81,8 @@ MIN_FORECAST_STD = 1e-4
 BAND_MIN_RESIDUALS = 30
 BAND_QUANTILES = (0.1, 0.9)
 
-# Candidate regressors in selection order; an exact tie in cross-validated
-# error goes to the earlier name.
-MODEL_CANDIDATES = ("elastic_net", "random_forest", "gradient_boosting", "xgboost")
+# Models fitted per symbol, in selection order.
+MODEL_CANDIDATES = ("elastic_net",)
 # Fixed baseline predictors in selection order.
 BASELINE_CANDIDATES = ("persistence", "lag1_plus_2")
 
@@ -92,29 +91,6 @@ ELASTIC_NET_ALPHA = 0.001
 ELASTIC_NET_L1_RATIO = 0.2
 
 
-@dataclass(frozen=True)
-class TreeParams:
-    """Size and sampling of a tree-ensemble candidate."""
-
-    kind: str  # "forest" or "boosting"
-    num_trees: int
-    max_depth: int
-    min_rows_per_leaf: int = 1
-    learning_rate: float = 0.1
-    subsample: float = 1.0
-    feature_subset: str = "all"
-    seed: int = 42
-
-
-TREE_CANDIDATES = {
-    "random_forest": TreeParams("forest", 500, 10, min_rows_per_leaf=3),
-    "gradient_boosting": TreeParams("boosting", 100, 3, learning_rate=0.1),
-    "xgboost": TreeParams(
-        "boosting", 600, 5, learning_rate=0.03, subsample=0.9, feature_subset="0.9"
-    ),
-}
-
-
 @dataclass(frozen=True)
 class ReportParams:
     """Fixed parameters of the packaged example reports.

@@ -4,65 +4,35 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
+from barlake import schemas
 from barlake.config import QUALITY_RULES
-from barlake.functions.columns import nan_to_null, utc_day
-
-# Accepted spellings of each clean column in raw or landed tables; the first
-# spelling that exists as a column is used, and none gives NULL.
-COLUMN_ALIASES = {
-    "symbol": ("source_symbol",),
-    "date": ("Date", "date"),
-    "open": ("Open", "open"),
-    "high": ("High", "high"),
-    "low": ("Low", "low"),
-    "close": ("Close", "close"),
-    "adj_close": ("Adj Close", "adj_close", "adj close"),
-    "volume": ("Volume", "volume"),
-    "source_system": ("source_system",),
-    "source_interval": ("source_interval",),
-    "ingestion_ts": ("ingestion_ts",),
-    "ingestion_date": ("ingestion_date",),
-    "ingestion_run_id": ("ingestion_run_id",),
-}
-
-
-def _pick(columns: set[str], names: tuple[str, ...]) -> Column:
-    for name in names:
-        if name in columns:
-            return F.col(f"`{name}`")
-    return F.lit(None)
+from barlake.functions.columns import nan_to_null, normalized_name, utc_day
 
 
 def conform_bars(raw: DataFrame) -> DataFrame:
-    """Cast raw bars to the 13 clean columns.
+    """Cast raw bars to the clean columns.
 
-    ``symbol`` is the requested ticker exactly as stored; ``date`` is the
-    UTC calendar day of the bar stamp (stamps at 04:00 or 05:00 belong to the
-    same day); prices are doubles with NaN read as NULL; lineage is kept.
-    Casts use ``try_cast`` so a malformed value becomes NULL and is then
-    rejected by the quality rules instead of failing the job.
+    Columns are matched by their normalised names, and one that is missing is
+    NULL.  ``symbol`` is the requested ticker exactly as stored; ``date`` is
+    the UTC calendar day of the bar stamp (stamps at 04:00 or 05:00 belong to
+    the same day); a NaN price is NULL.  A malformed value becomes NULL and is
+    then rejected by the quality rules instead of failing the job.
     """
-    cols = set(raw.columns)
-
-    def pick(name: str) -> Column:
-        return _pick(cols, COLUMN_ALIASES[name])
-
-    return raw.select(
-        pick("symbol").try_cast("string").alias("symbol"),
-        utc_day(pick("date").try_cast("timestamp")).alias("date"),
-        nan_to_null(pick("open").try_cast("double")).alias("open"),
-        nan_to_null(pick("high").try_cast("double")).alias("high"),
-        nan_to_null(pick("low").try_cast("double")).alias("low"),
-        nan_to_null(pick("close").try_cast("double")).alias("close"),
-        nan_to_null(pick("adj_close").try_cast("double")).alias("adj_close"),
-        pick("volume").try_cast("bigint").alias("volume"),
-        pick("source_system").try_cast("string").alias("source_system"),
-        pick("source_interval").try_cast("string").alias("source_interval"),
-        pick("ingestion_ts").try_cast("timestamp").alias("ingestion_ts"),
-        pick("ingestion_date").try_cast("date").alias("ingestion_date"),
-        pick("ingestion_run_id").try_cast("string").alias("ingestion_run_id"),
-    )
+    found = {normalized_name(c): F.col(f"`{c}`") for c in reversed(raw.columns)}
+    found["symbol"] = found.get("source_symbol", F.lit(None))
+    clean = []
+    for field in schemas.CLEAN:
+        value = found.get(field.name, F.lit(None))
+        if field.name == "date":
+            value = utc_day(value.try_cast("timestamp"))
+        else:
+            value = value.try_cast(field.dataType)
+            if isinstance(field.dataType, DoubleType):
+                value = nan_to_null(value)
+        clean.append(value.alias(field.name))
+    return raw.select(*clean)
 
 
 def quality_issue() -> Column:

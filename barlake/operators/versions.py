@@ -5,8 +5,8 @@ versions of one ``(symbol, date)``.  The newest version wins: latest
 ``ingestion_ts`` with missing stamps last, then the greatest run id, then
 the row values (rows of one run that tie are normally identical copies).
 
-The choice is an aggregate (``max_by`` over an ordering struct), not a
-window: Spark combines it map-side before the shuffle, so a heavily polled
+The choice is an aggregate (``max`` of an ordering struct that holds all the
+bar's values), not a window: Spark combines it map-side before the shuffle, so a heavily polled
 symbol whose bars have hundreds of versions still sends one row per bar and
 task across the network.
 """
@@ -53,11 +53,11 @@ def _payload(columns: tuple[str, ...]) -> Column:
 
 def latest_versions(valid: DataFrame) -> DataFrame:
     """One row per ``(symbol, date)``: its newest valid version."""
-    value_cols = tuple(c for c in CLEAN_COLUMNS if c not in KEY)
+    held = {"ingestion_ts": "ts", "ingestion_run_id": "run"} | {c: f"v_{c}" for c in TIE_BREAK}
     return (
         valid.groupBy(*KEY)
-        .agg(F.max_by(_payload(value_cols), newest_first_order()).alias("v"))
-        .select(*KEY, *[F.col(f"v.{c}").alias(c) for c in value_cols])
+        .agg(F.max(newest_first_order()).alias("v"))
+        .select(*KEY, *[F.col(f"v.{held[c]}").alias(c) for c in CLEAN_COLUMNS if c not in KEY])
     )
 
 

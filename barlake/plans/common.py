@@ -58,6 +58,7 @@ def clean_prices(spark: SparkSession, root: str) -> DataFrame:
         buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
         (
             refined(spark, root)
+            .repartition(buckets, "symbol")  # one file per bucket
             .write.mode("overwrite")
             .bucketBy(buckets, "symbol")
             .sortBy("symbol", "date")

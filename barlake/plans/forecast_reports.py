@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.config import FEATURE_COLUMNS, FORECAST_HORIZON, MIN_FORECAST_STD, REPORT, TREE_CANDIDATES
+from barlake.config import FEATURE_COLUMNS, FORECAST_HORIZON, MIN_FORECAST_STD, REPORT
 from barlake.operators import calendar, evaluation, forecasting, linear, recursion, training
 from barlake.plans.common import clean_prices
 from barlake.session import checkpoint_root
@@ -167,24 +167,8 @@ def pooled_forecast_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cross_validate_models(spark: SparkSession, root: str) -> DataFrame:
-    """Out-of-fold predictions and residuals of each candidate on each fold."""
-    seg = _segmented(spark, root).persist()
-    return forecasting.elastic_net_oof(seg).unionByName(forecasting.tree_oof(seg, TREE_CANDIDATES))
-
-
-def _tree_fit(name: str):
-    def report(spark: SparkSession, root: str) -> DataFrame:
-        fitted = forecasting.tree_insample(_segmented(spark, root), {name: TREE_CANDIDATES[name]})
-        return fitted.select("symbol", "date", "target", "prediction")
-
-    report.__name__ = f"fit_{name}"
-    report.__doc__ = f"In-sample predictions of each symbol's {name.replace('_', ' ')} on its training rows."
-    return report
-
-
-fit_random_forest = _tree_fit("random_forest")
-fit_gradient_boosting = _tree_fit("gradient_boosting")
-fit_stochastic_boosting = _tree_fit("xgboost")
+    """Out-of-fold predictions and residuals of each symbol's model on each fold."""
+    return forecasting.elastic_net_oof(_segmented(spark, root))
 
 
 def forecast_inputs(series: DataFrame, holidays: DataFrame, horizon: int = FORECAST_HORIZON):
@@ -192,7 +176,7 @@ def forecast_inputs(series: DataFrame, holidays: DataFrame, horizon: int = FOREC
 
     Symbols need at least 250 training rows and a series that passes the
     training checks.  The segmented training set is persisted because the
-    elastic net, the tree candidates and the validation join all read it.
+    elastic net and the validation join both read it.
     """
     series = series.join(training.series_violations(series).select("symbol"), "symbol", "left_anti")
     train = training.training_rows(training.forecast_features(series))
@@ -207,7 +191,7 @@ def forecast_prices(spark: SparkSession, root: str) -> DataFrame:
     """Cross-validated model choice and 30-session recursive forecast with an 80% band,
     computed without writing any table (``jobs.run_forecast`` writes it)."""
     seg, state, sessions = forecast_inputs(_series(spark, root), read_table(spark, root, "exchange_holidays"))
-    result = forecasting.forecast(seg, state, sessions, REPORT.forecast_run_id, TREE_CANDIDATES)
+    result = forecasting.forecast(seg, state, sessions, REPORT.forecast_run_id)
     checkpoint_root(spark)
     out = result["forecast"].checkpoint(eager=True)
     flat = out.groupBy("symbol").agg(F.stddev_samp("pred_close").alias("s")).filter(F.col("s") < MIN_FORECAST_STD)

@@ -73,24 +73,21 @@ def run_refine(lake: Lakehouse, raw: DataFrame | None = None, since: dt.date | N
     symbols present in the batch are rewritten.  Rejects are appended once
     per ingest run: runs already recorded in the reject table are skipped,
     so a restarted job never doubles them.  ``since`` limits the batch to
-    raw partitions ingested on or after that day.  Returns total, valid and
-    rejected row counts of the batch, observed during the clean upsert
-    rather than by a separate pass.
+    raw partitions ingested on or after that day, and the one of rows
+    without a day.  Returns total, valid and
+    rejected row counts of the batch.
     """
     if raw is None:
         raw = lake.read(RAW_TABLE, schemas.RAW)
     if since is not None:
         # The raw table is partitioned by ingestion day, so this prunes files.
-        raw = raw.filter(F.col("ingestion_date") >= F.lit(since))
-    observed = Observation("refine_counts")
-    classified = quality.classified_bars(raw).observe(
-        observed, F.count(F.lit(1)).alias("total"), F.count_if(F.col("is_valid")).alias("valid")
-    )
+        raw = raw.filter((F.col("ingestion_date") >= F.lit(since)) | F.col("ingestion_date").isNull())
+    classified = quality.classified_bars(raw)
     upsert_clean(lake, classified)
-    record_rejects(lake, quality.classified_bars(raw))
-    counts = observed.get
-    total, valid = int(counts["total"]), int(counts["valid"])
-    return {"total": total, "valid": valid, "rejected": total - valid}
+    record_rejects(lake, classified)
+    # Counted by itself: metrics observed during the upsert are lost when no row is valid.
+    counts = classified.agg(F.count(F.lit(1)).alias("total"), F.count_if("is_valid").alias("valid")).first()
+    return {"total": counts["total"], "valid": counts["valid"], "rejected": counts["total"] - counts["valid"]}
 
 
 def upsert_clean(lake: Lakehouse, classified: DataFrame) -> None:
@@ -122,10 +119,11 @@ def run_gold(lake: Lakehouse) -> None:
     lake.replace(features.monthly_bars(clean), MONTHLY_TABLE)
 
 
-def _replace_symbols(lake: Lakehouse, name: str, rows: DataFrame, schema) -> None:
-    """Replace the rows of the symbols present in ``rows``; keep the others."""
+def _replace_symbols(lake: Lakehouse, name: str, rows: DataFrame, schema, symbols: DataFrame | None = None) -> None:
+    """Replace the rows of ``symbols`` (default: those in ``rows``) by ``rows``; keep the others."""
+    symbols = rows.select("symbol").distinct() if symbols is None else symbols
     current = lake.read_or_empty(name, schema)
-    kept = current.join(rows.select("symbol").distinct(), "symbol", "left_anti")
+    kept = current.join(symbols, "symbol", "left_anti")
     lake.replace(kept.unionByName(rows.select(*current.columns)), name)
 
 
@@ -142,19 +140,28 @@ def run_publish(lake: Lakehouse, forecasts: DataFrame, summaries: DataFrame) ->
     gated.count()
     batch_history = serving.forecast_history(published)
     history = lake.read_or_empty(HISTORY_TABLE, schemas.HISTORY)
-    newer = history.join(batch_history.select(*serving.HISTORY_KEY), list(serving.HISTORY_KEY), "left_anti")
-    lake.replace(newer.unionByName(batch_history.select(*history.columns)), HISTORY_TABLE)
+    lake.replace(serving.newest_history(history.unionByName(batch_history.select(*history.columns))), HISTORY_TABLE)
 
-    _replace_symbols(lake, LATEST_TABLE, serving.latest_forecasts(published), schemas.LATEST)
+    # An older run than the one a symbol's status names must not take its place again.
+    held = lake.read_or_empty(STATUS_TABLE, schemas.STATUS).select(
+        "symbol", F.struct(F.col("updated_ts").alias("run_ts"), "pipeline_run_id").alias("held"))
+    newest = serving.last_published_runs(published).join(held, "symbol", "left").filter(
+        F.col("held").isNull() | (F.struct("run_ts", "pipeline_run_id") >= F.col("held"))).select("symbol")
+    checkpoint_root(lake.spark)
+    newest = newest.checkpoint(eager=True)
+    published = published.join(newest, "symbol", "left_semi")
+    _replace_symbols(lake, LATEST_TABLE, serving.latest_forecasts(published), schemas.LATEST, newest)
     metrics = serving.serving_metrics(published, summaries).withColumnRenamed("run_ts", "loaded_ts")
-    _replace_symbols(lake, METRICS_TABLE, metrics, schemas.SERVING_METRICS)
+    _replace_symbols(lake, METRICS_TABLE, metrics, schemas.SERVING_METRICS, newest)
     status_rows = serving.serving_status_rows(published, summaries)
-    _replace_symbols(lake, STATUS_TABLE, serving.serving_status_table(status_rows), schemas.STATUS)
+    _replace_symbols(lake, STATUS_TABLE, serving.serving_status_table(status_rows), schemas.STATUS, newest)
     lake.publish_view(LATEST_VIEW, LATEST_TABLE)
-    published.unpersist()
     return gated
 
 
+#: Symbols that a forecast run left out, and symbol-runs withheld from publishing, with the reason.
+DROPPED_TABLE = "gold.forecast_dropped"
+WITHHELD_TABLE = "serving.withheld_runs"
 SERVING_TABLES = (LATEST_TABLE, HISTORY_TABLE, METRICS_TABLE, STATUS_TABLE)
 
 
@@ -180,7 +187,6 @@ def run_forecast(
     holidays: DataFrame,
     run_id: str,
     run_time: dt.datetime,
-    candidates: dict | None = None,
     symbols: list[str] | None = None,
     horizon: int = 30,
     min_std: float = 1e-4,
@@ -198,14 +204,16 @@ def run_forecast(
     (``symbol``, ``forecast_horizon``, e.g. the watchlist) sets per-symbol
     session counts; a missing or NULL one uses ``horizon``.
     """
-    from barlake.config import FEATURE_COLUMNS, MIN_TRAINING_ROWS, TREE_CANDIDATES
+    from barlake.config import FEATURE_COLUMNS, MIN_TRAINING_ROWS
     from barlake.functions.columns import timestamp_literal
     from barlake.operators import calendar, forecasting, recursion, training
 
-    candidates = TREE_CANDIDATES if candidates is None else candidates
     clean = read_clean(lake)
     if symbols is not None:
         clean = clean.filter(F.col("symbol").isin(list(symbols)))
+        found = {r["symbol"] for r in clean.select("symbol").distinct().collect()}
+        if set(symbols) - found:
+            raise gates.GateError(f"no clean bars for requested symbols: {sorted(set(symbols) - found)}")
     gates.require_rows(clean, CLEAN_TABLE)
     series = training.training_series(clean)
     violations = training.series_violations(series)
@@ -229,7 +237,7 @@ def run_forecast(
         sessions = calendar.future_sessions(last, holidays, "_h")
     else:
         sessions = calendar.future_sessions(last, holidays, horizon)
-    result = forecasting.forecast(seg, state, sessions, run_id, candidates)
+    result = forecasting.forecast(seg, state, sessions, run_id)
     # The forecast's lineage holds every fit and the recursion; it is cut
     # here so that gates, metrics and the run log plan against stored rows.
     checkpoint_root(lake.spark)
@@ -252,10 +260,11 @@ def run_forecast(
     _replace_symbols(lake, FORECAST_METRICS_TABLE, metrics, metrics.schema)
 
     ts = timestamp_literal(run_time)
-    params = metrics.select(
+    forecast_rows = fc.groupBy("symbol").agg(F.count(F.lit(1)).cast("double").alias("forecast_rows"))
+    params = metrics.join(forecast_rows, "symbol").select(
         "symbol",
         F.explode(F.array(
-            F.struct(F.lit("forecast_horizon").alias("key"), F.lit(float(horizon)).alias("v")),
+            F.struct(F.lit("forecast_horizon").alias("key"), F.col("forecast_rows").alias("v")),
             F.struct(F.lit("min_std_threshold").alias("key"), F.lit(float(min_std)).alias("v")),
             F.struct(F.lit("train_rows").alias("key"), F.col("train_rows").cast("double").alias("v")),
             F.struct(F.lit("feature_count").alias("key"), F.lit(float(len(FEATURE_COLUMNS))).alias("v")),
@@ -266,6 +275,10 @@ def run_forecast(
         "symbol", F.lit("metric").alias("kind"), F.concat(F.lit("cv_mae_"), "model_name").alias("key"),
         F.col("cv_mae").alias("value_num"), F.lit(None).cast("string").alias("value_text"),
     )
+    scores = scores.unionByName(forecast_rows.select(
+        "symbol", F.lit("metric").alias("kind"), F.lit("forecast_rows").alias("key"),
+        F.col("forecast_rows").alias("value_num"), F.lit(None).cast("string").alias("value_text"),
+    ))
     summary = metrics.withColumn("run_ts", ts)
     from barlake.operators.serving import run_records
 

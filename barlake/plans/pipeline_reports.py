@@ -72,7 +72,7 @@ def _ingested(spark: SparkSession, root: str, only_new: bool) -> DataFrame:
         only_new=only_new,
         fail_when_empty=not only_new,
     )
-    return lake.read(jobs.RAW_TABLE).select(*RAW_COLUMNS)
+    return lake.read_or_empty(jobs.RAW_TABLE, schemas.RAW).select(*RAW_COLUMNS)
 
 
 def ingest_feed(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ from barlake.streaming import refine
 
 def _run(spark: SparkSession, root: str, gold: bool) -> Lakehouse:
     lake = Lakehouse(spark, scratch_path(spark, "stream-lakehouse"))
-    stream = refine.raw_stream(spark, root, pattern="raw_bars.parquet")
+    stream = refine.raw_stream(spark, f"{root.rstrip('/')}/raw_bars.parquet")
     refine.refine_stream(lake, stream, scratch_path(spark, "stream-checkpoint"), gold=gold)
     return lake
 
@@ -36,6 +36,6 @@ def stream_gold_features(spark: SparkSession, root: str) -> DataFrame:
 def stream_ingest_watermark(spark: SparkSession, root: str) -> DataFrame:
     """Newest bar day and row count per exact source symbol, kept by a streaming aggregate."""
     lake = Lakehouse(spark, scratch_path(spark, "stream-marks"))
-    stream = refine.raw_stream(spark, root, pattern="raw_bars.parquet")
+    stream = refine.raw_stream(spark, f"{root.rstrip('/')}/raw_bars.parquet")
     refine.watermark_stream(lake, stream, scratch_path(spark, "stream-marks-checkpoint"))
     return lake.read(refine.WATERMARK_TABLE).select("source_symbol", "last_bar_date", "rows")

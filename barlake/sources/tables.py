@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barlake.functions.columns import utc_day
 from barlake.session import local_path, scratch_path
 
 
@@ -42,8 +41,8 @@ def read_price_feed(
 ) -> DataFrame:
     """Landed vendor bars, optionally restricted to symbols and a start day.
 
-    The filters are plain column predicates, so Parquet sources receive them
-    as pushed filters and skip row groups.
+    Bar stamps of a day are at its midnight or later, so both filters compare
+    columns with literals, reach the Parquet scan and skip row groups.
     """
     reader = spark.read.format(fmt)
     if schema is not None:
@@ -52,7 +51,7 @@ def read_price_feed(
     if symbols is not None:
         df = df.filter(F.col("symbol").isin(list(symbols)))
     if start is not None:
-        df = df.filter(utc_day("date") >= F.lit(start))
+        df = df.filter(F.col("date") >= F.lit(dt.datetime(start.year, start.month, start.day, tzinfo=dt.timezone.utc)))
     return df
 
 
@@ -132,7 +131,8 @@ class Lakehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(staged)
-        rows = self.spark.read.parquet(staged)
+        # The schema is stated: inference would turn tickers like 007 into numbers, and fails without files.
+        rows = self.spark.read.schema(df.schema).parquet(staged)
         out = rows.write.mode("overwrite")
         if partition_by:
             out = out.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
@@ -140,7 +140,7 @@ class Lakehouse:
         self._remove(staged)
 
     def cluster(self, name: str, keys: tuple[str, ...], files: int | None = None,
-                partition_by: tuple[str, ...] = ()) -> None:
+                partition_by: tuple[str, ...] = (), schema: StructType | None = None) -> None:
         """Rewrite ``name`` range-partitioned and sorted on ``keys``.
 
         Range partitioning gives each output file a disjoint key range and
@@ -148,7 +148,7 @@ class Lakehouse:
         row groups for key and range predicates.  The row multiset is
         unchanged.
         """
-        df = self.read(name)
+        df = self.read(name, schema)
         n = files or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         order = tuple(partition_by) + tuple(k for k in keys if k not in partition_by)
         clustered = df.repartitionByRange(n, *keys).sortWithinPartitions(*order)
@@ -161,7 +161,7 @@ class Lakehouse:
         # starts with the partition columns, so the writer adds no sort of
         # its own that could reorder rows within a partition value.
         keys_first = tuple(partition_by) + tuple(k for k in keys if k not in partition_by)
-        copied = self.spark.read.parquet(staged).sortWithinPartitions(*keys_first)
+        copied = self.spark.read.schema(df.schema).parquet(staged).sortWithinPartitions(*keys_first)
         final = copied.write.mode("overwrite")
         if partition_by:
             final = final.partitionBy(*partition_by)

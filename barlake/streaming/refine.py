@@ -28,14 +28,12 @@ STREAM_REJECTS_TABLE = "silver.stream_rejects"
 WATERMARK_TABLE = "bronze.ingest_marks"
 
 
-def raw_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
-               files_per_batch: int = 1) -> DataFrame:
-    """Raw bar files under ``folder`` (matching ``pattern``) as a stream."""
+def raw_stream(spark: SparkSession, path: str, files_per_batch: int = 1_000) -> DataFrame:
+    """Raw bars as a stream of the Parquet files at ``path``, a folder or a single file."""
     return (
         spark.readStream.schema(schemas.RAW)
-        .option("pathGlobFilter", pattern)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
+        .parquet(path)
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from barlake.config import FEATURE_COLUMNS
 from barlake.operators import evaluation, forecasting, linear, recursion, training
 from barlake.plans.forecast_reports import BASELINE_INTERCEPT, BASELINE_WEIGHTS
+from tests import helpers
 
 
 def _weekdays(n, start=dt.date(2020, 1, 6)):
@@ -95,7 +96,7 @@ def test_python_recursion_matches_sql(spark):
         state, sessions, intercept=1.0, weights=w).orderBy("horizon_day").collect()]
     s = state.first()
     days = [r["forecast_date"] for r in sessions.orderBy("horizon_day").collect()]
-    py = forecasting.recursive_path(lambda x: 1.0 + x @ np.array(w), s["prices"], s["features"],
+    py = helpers.recursive_path(lambda x: 1.0 + x @ np.array(w), s["prices"], s["features"],
                                     s["last_date"], s["last_volume"], days)
     assert py == pytest.approx(sql, rel=1e-9)
 
@@ -105,7 +106,7 @@ def test_state_features_equal_last_series_row(spark):
     feats = training.forecast_features(series)
     last = feats.orderBy(F.col("date").desc()).first()
     s = recursion.forecast_state(series, training.training_rows(feats)).first()
-    f = forecasting.bar_features(np.array(s["prices"]), s["last_date"], s["last_volume"])
+    f = helpers.bar_features(np.array(s["prices"]), s["last_date"], s["last_volume"])
     assert f == pytest.approx([float(last[c]) for c in FEATURE_COLUMNS], rel=1e-9)
 
 

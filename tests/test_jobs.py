@@ -2,9 +2,11 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from barlake import schemas
 from barlake.plans import jobs
 from barlake.plans.common import clean_prices
 from barlake.sources.tables import Lakehouse, read_table
+from tests.helpers import T1, T2, raw_df, raw_row
 
 
 def test_refine_rerun_is_idempotent(spark, small, tmp_root):
@@ -58,7 +60,6 @@ def test_gold_job_replaces_tables(spark, small, tmp_root):
 def test_forecast_job_writes_only_forecast_symbols(spark, data_dir, tmp_root):
     import pytest
 
-    from barlake.config import TreeParams
     from barlake.operators.gates import GateError
 
     root = f"{data_dir}/sf0.01"
@@ -66,24 +67,57 @@ def test_forecast_job_writes_only_forecast_symbols(spark, data_dir, tmp_root):
     raw = read_table(spark, root, "raw_bars")
     jobs.run_refine(lake, raw)
     holidays = read_table(spark, root, "exchange_holidays")
-    small_trees = {"gradient_boosting": TreeParams("boosting", 10, 2)}
     when = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
-    out = jobs.run_forecast(lake, holidays, "r1", when, candidates=small_trees, symbols=["QZA", "GCVT"])
+    out = jobs.run_forecast(lake, holidays, "r1", when, symbols=["QZA", "GCVT"])
     fc = out["forecast"]
     assert fc.groupBy("symbol").count().collect() and {r["count"] for r in fc.groupBy("symbol").count().collect()} == {30}
     assert fc.filter(F.col("pred_close") < 0.01).count() == 0
     assert fc.filter(F.col("pred_low_80") > F.col("pred_high_80")).count() == 0
-    jobs.run_forecast(lake, holidays, "r2", when, candidates=small_trees, symbols=["QZA"])
+    jobs.run_forecast(lake, holidays, "r2", when, symbols=["QZA"])
     runs = {r["symbol"]: r["pipeline_run_id"] for r in lake.read(jobs.FORECAST_METRICS_TABLE).collect()}
     assert runs == {"QZA": "r2", "GCVT": "r1"}
     keys = {r["key"] for r in lake.read(jobs.RUN_LOG_TABLE).collect()}
-    assert {"cv_mae_elastic_net", "cv_mae_gradient_boosting", "selected_model", "forecast_horizon"} <= keys
+    assert {"cv_mae_elastic_net", "forecast_rows", "selected_model", "forecast_horizon"} <= keys
     horizons = spark.createDataFrame([("QZA", 5)], "symbol string, forecast_horizon int")
-    jobs.run_forecast(lake, holidays, "r4", when, candidates=small_trees, symbols=["QZA"], horizons=horizons)
+    jobs.run_forecast(lake, holidays, "r4", when, symbols=["QZA"], horizons=horizons)
     assert lake.read(jobs.FORECAST_TABLE).filter("symbol = 'QZA'").count() == 5
     short = [r["symbol"] for r in jobs.read_clean(lake).groupBy("symbol").count().filter("count < 100").collect()]
     with pytest.raises(GateError):
-        jobs.run_forecast(lake, holidays, "r3", when, candidates=small_trees, symbols=short[:1])
+        jobs.run_forecast(lake, holidays, "r3", when, symbols=short[:1])
+    with pytest.raises(GateError, match="NOBARS"):
+        jobs.run_forecast(lake, holidays, "r3", when, symbols=["QZA", "NOBARS"])
+
+
+def test_numeric_tickers_and_empty_batches_survive_refining(spark, tmp_root):
+    lake = Lakehouse(spark, tmp_root)
+
+    def refine(run, **values):
+        raw_df(spark, [raw_row(symbol="007", run=run, **values)]).write.parquet(f"{tmp_root}/landed/{run}")
+        jobs.run_refine(lake, spark.read.schema(schemas.RAW).parquet(f"{tmp_root}/landed/{run}"))
+        return [(r["symbol"], r["close"]) for r in jobs.read_clean(lake).collect()]
+
+    assert refine("r1") == [("007", 11.0)]
+    assert refine("r2", close=11.5, ts=T2) == [("007", 11.5)]
+    assert refine("r3", close=None, ts=T2) == [("007", 11.5)]
+
+
+def test_older_run_never_replaces_a_newer_one(spark, tmp_root):
+    lake = Lakehouse(spark, tmp_root)
+    day = dt.date(2024, 1, 5)
+
+    def run(run_id, ts, close):
+        rows = spark.createDataFrame([("A", day, 1, close, close - 1, close + 1, "elastic_net", 1.0, run_id, ts)],
+                                     schemas.FORECAST)
+        summary = spark.createDataFrame([("A", "elastic_net", 1.0, 1.0, 300, run_id, ts)], schemas.SUMMARY)
+        return rows, summary
+
+    old, new = run("r1", T1, 10.0), run("r2", T2, 20.0)
+    jobs.run_publish(lake, *old)
+    jobs.run_publish(lake, new[0], new[1].limit(0))
+    assert lake.read_or_empty(jobs.METRICS_TABLE, schemas.SERVING_METRICS).count() == 0
+    jobs.run_publish(lake, *old)
+    assert lake.read(jobs.LATEST_TABLE).first()["predicted_close"] == 20.0
+    assert lake.read(jobs.HISTORY_TABLE).first()["pred_close"] == 20.0
 
 
 def test_incremental_refine_since(spark, small, tmp_root):

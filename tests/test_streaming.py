@@ -25,14 +25,14 @@ def test_stream_refine_equals_batch_and_replays(spark, small, tmp_root):
     _split_raw(spark, small, land)
     lake = Lakehouse(spark, os.path.join(tmp_root, "lake"))
     ckpt = os.path.join(tmp_root, "ckpt")
-    refine.refine_stream(lake, refine.raw_stream(spark, land, pattern="batch*.parquet"), ckpt, gold=True)
+    refine.refine_stream(lake, refine.raw_stream(spark, f"{land}/batch*.parquet", files_per_batch=1), ckpt, gold=True)
     got, expected = jobs.read_clean(lake), clean_prices(spark, small)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     daily = lake.read(jobs.DAILY_TABLE).select(*features.daily_features(expected).columns)
     want = features.daily_features(expected)
     assert daily.exceptAll(want).count() == 0 and want.exceptAll(daily).count() == 0
     rejects = lake.read(refine.STREAM_REJECTS_TABLE).count()
-    refine.refine_stream(lake, refine.raw_stream(spark, land, pattern="batch*.parquet"), ckpt, gold=True)
+    refine.refine_stream(lake, refine.raw_stream(spark, f"{land}/batch*.parquet", files_per_batch=1), ckpt, gold=True)
     assert lake.read(refine.STREAM_REJECTS_TABLE).count() == rejects
     again = jobs.read_clean(lake)
     assert again.exceptAll(expected).count() == 0
@@ -43,7 +43,7 @@ def test_stream_watermark(spark, small, tmp_root):
     os.makedirs(land)
     _split_raw(spark, small, land, parts=3)
     lake = Lakehouse(spark, os.path.join(tmp_root, "lake"))
-    refine.watermark_stream(lake, refine.raw_stream(spark, land, pattern="batch*.parquet"),
+    refine.watermark_stream(lake, refine.raw_stream(spark, f"{land}/batch*.parquet", files_per_batch=1),
                             os.path.join(tmp_root, "ckpt"))
     got = {r["source_symbol"]: (r["last_bar_date"], r["rows"]) for r in lake.read(refine.WATERMARK_TABLE).collect()}
     raw = read_table(spark, small, "raw_bars")
