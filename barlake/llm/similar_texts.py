@@ -134,7 +134,7 @@ def similar_pairs(left: list[bytes], right: list[bytes], threshold: float) -> tu
     return np.nonzero(shared >= threshold * (total - shared) - 1e-6 * total)
 
 
-def similar_texts(docs: DataFrame, threshold: float = 0.8, recall: float = 0.95) -> DataFrame:
+def similar_texts(docs: DataFrame, threshold: float = 0.8, recall: float = 0.99) -> DataFrame:
     """doc_id, class_id, n_links and kept of every row of ``docs``.
 
     Documents whose shingle sets have a Jaccard similarity of at least
