@@ -13,9 +13,13 @@ import uuid
 
 from pyarrow import fs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barlake.session import scratch_path
 
+#: Tables of ids up to this many rows (some 100 MB) are broadcast, larger ones shuffled.
+BROADCAST_ROWS = 4_000_000
+
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
     """File system and path of ``uri``; a bare path means a mounted folder."""
@@ -53,3 +57,8 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(spark, purpose)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def small(ids: DataFrame) -> DataFrame:
+    """``ids``, a written table of ids, marked for broadcast if its row count allows it."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids

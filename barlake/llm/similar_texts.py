@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.llm.components import connected_components, links_within
-from barlake.llm.files import saved
+from barlake.llm.files import saved, small
 from barlake.llm.tokens import slices
 
 SHINGLE_WORDS = 5
@@ -35,13 +35,6 @@ _SKETCH = 64
 #: Sketches of 64 shingles misjudge a similarity by this much once in ten thousand times.
 _SKETCH_ERROR = 0.2
 _COLUMNS = 8192
-#: Tables of ids up to this many rows (some 100 MB) are broadcast, larger ones shuffled.
-_BROADCAST_ROWS = 4_000_000
-
-
-def _small(df: DataFrame) -> DataFrame:
-    """``df``, a written table of ids, marked for broadcast if its row count allows it."""
-    return F.broadcast(df) if df.count() <= _BROADCAST_ROWS else df
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -187,15 +180,15 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, recall: float = 0.99)
              .distinct())
     pairs = saved(pairs, "candidates")
     sketches = found.select("doc_id", "sketch")
-    first = saved(_small(pairs).join(sketches.toDF("a", "sketch_a"), "a"), "candidates")
-    both = (first.join(_small(pairs.select("b").distinct()).join(sketches.toDF("b", "sketch_b"), "b"), "b")
+    first = saved(small(pairs).join(sketches.toDF("a", "sketch_a"), "a"), "candidates")
+    both = (first.join(small(pairs.select("b").distinct()).join(sketches.toDF("b", "sketch_b"), "b"), "b")
             .withColumn("low", F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, _SKETCH)))
     common = F.size(F.array_intersect("low", F.array_intersect("sketch_a", "sketch_b")))
     links = both.filter(common >= (threshold - _SKETCH_ERROR) * F.size("low")).select("a", "b")
 
     families = connected_components(links)
     members = saved(families.union(families.select("root", "root").distinct()), "families")
-    items = (found.select(F.col("doc_id").alias("node"), "data").join(_small(members), "node")
+    items = (found.select(F.col("doc_id").alias("node"), "data").join(small(members), "node")
              .join(copies.select("node", "copies"), "node"))
     size = F.greatest(F.ceil(F.count("*") / 1024), F.ceil(F.sum(F.length("data")) / (16 << 20)))
     linked = links_within(items, ["root"], size, lambda a, b: similar_pairs(a, b, threshold))

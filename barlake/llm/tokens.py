@@ -25,7 +25,7 @@ from barlake.llm.files import create, open_file, saved
 #: Ids are handled as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_WORDS = 1_200_000
+_CACHED_WORDS = 700_000
 _BATCH_CHARS = 4 << 20
 
 

@@ -115,14 +115,16 @@ class ToxicityModel:
         self.weights[chosen], self.bias = weights, float(bias)
 
 
-def fit_toxicity(labelled: DataFrame, sample_rows: int = 20_000, fairness: float = 1.0) -> ToxicityModel:
-    """A model fitted on up to about ``sample_rows`` random rows of ``labelled`` (text, toxic).
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, fairness: float = 1.0) -> ToxicityModel:
+    """A model fitted on the texts of about ``sample_rows`` random ``labels`` (doc_id, toxic) at most.
 
-    Rows without a label are left out; without any, every score is one half.
+    The labels are sampled before they meet the texts, so these stay where
+    they are.  Null labels are left out; without any, every score is one half.
     """
-    rows = labelled.filter("toxic is not null").select(F.col("text").cast("string").alias("text"),
-                                                       F.col("toxic").cast("int").alias("toxic"))
-    total = rows.count()
+    labels = labels.filter("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    total = labels.count()
+    chosen = labels.sample(min(1.0, sample_rows / max(total, 1)), seed=11)
+    rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id").drop("doc_id")
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,8 +138,7 @@ def fit_toxicity(labelled: DataFrame, sample_rows: int = 20_000, fairness: float
 
     model = ToxicityModel()
     if total:
-        sample = (rows.sample(min(1.0, sample_rows / total), seed=11)
-                  .mapInArrow(features, "toxic int, features array<int>").toArrow().combine_chunks())
+        sample = rows.mapInArrow(features, "toxic int, features array<int>").toArrow().combine_chunks()
         lists = sample.column("features").combine_chunks()
         text = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
         model.train(text, pc.list_flatten(lists).to_numpy().astype(np.int64), sample.column("toxic").to_numpy().astype(float),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.llm import exact_dedup, languages, similar_texts, toxicity
-from barlake.llm.files import saved
+from barlake.llm.files import saved, small
 from barlake.llm.queries import TOXIC_FROM, packed
 from barlake.sources.tables import read_table
 
@@ -19,31 +19,33 @@ from barlake.sources.tables import read_table
 CLEAR_LANGUAGE = 0.4
 
 
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` but for the ids in ``dropped``; texts aren't shuffled unless these are very many."""
+    return docs.join(small(saved(dropped.select("doc_id"), "dropped")), "doc_id", "left_anti")
+
+
 def clear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in one of the languages that ``docs`` are labelled with."""
     found = languages.identify_languages(docs, languages.fit_languages(docs.select("text", "lang")))
-    clear = found.filter((F.col("lang_pred") != languages.UNDETERMINED) & (F.col("score") >= CLEAR_LANGUAGE))
-    return docs.join(clear.select("doc_id"), "doc_id", "left_semi")
+    unclear = (F.col("lang_pred") == languages.UNDETERMINED) | (F.col("score") < CLEAR_LANGUAGE)
+    return without(docs, found.filter(unclear))
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a model fitted on the ``labels`` table doesn't call toxic."""
     labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
-    clean = toxicity.score_toxicity(docs, model).filter(F.col("score") < TOXIC_FROM)
-    return docs.join(clean.select("doc_id"), "doc_id", "left_semi")
+    model = toxicity.fit_toxicity(docs, labels)
+    return without(docs, toxicity.score_toxicity(docs, model).filter(F.col("score") >= TOXIC_FROM))
 
 
 def no_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    kept = exact_dedup.exact_duplicates(docs).filter("kept")
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi")
+    return without(docs, exact_dedup.exact_duplicates(docs).filter("not kept"))
 
 
 def no_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of texts that share four fifths of their five-word shingles."""
-    kept = similar_texts.similar_texts(docs, 0.8).filter("kept")
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi")
+    return without(docs, similar_texts.similar_texts(docs, 0.8).filter("not kept"))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
