@@ -105,8 +105,8 @@ class ToxicityModel:
         mean, square = np.zeros(len(chosen) + 1), np.zeros(len(chosen) + 1)
         scale = max(1.0, float((swaps**2).sum()))
         for step in range(1, steps + 1):
-            error = 1 / (1 + np.exp(-np.clip(data @ weights + bias, -50, 50))) - labels
-            slope = np.r_[data.T @ error / n + 1e-4 * weights + fairness * (swaps.T @ (swaps @ weights)) / scale,
+            error = 1 / (1 + np.exp(-np.clip(data @ weights.astype(np.float32) + bias, -50, 50))) - labels
+            slope = np.r_[data.T @ error.astype(np.float32) / n + 1e-4 * weights + fairness * (swaps.T @ (swaps @ weights)) / scale,
                           error.mean()]
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
