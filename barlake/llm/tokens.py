@@ -26,7 +26,7 @@ from barlake.llm.files import create, open_file, saved
 ID_TYPE = np.dtype("<u4")
 
 _CACHED_WORDS = 700_000
-_BATCH_CHARS = 4 << 20
+_BATCH_CHARS = 2 << 20
 
 
 class WordTokenizer:
@@ -83,13 +83,18 @@ def opened(kind: Callable, path: str):
 
 
 def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Ranges of ``texts`` of bounded size, so long texts don't pile up in memory."""
+    """Ranges of ``texts`` of bounded size, so long texts don't pile up in memory.
+
+    What Arrow freed during a range goes back to the system: Spark keeps its
+    workers, and they would hold it through all later jobs.
+    """
     sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
     start = 0
     while start < len(texts):
         before = sizes[start - 1] if start else 0
         end = max(start + 1, int(np.searchsorted(sizes, before + _BATCH_CHARS)))
         yield start, min(end, len(texts))
+        pa.default_memory_pool().release_unused()
         start = end
 
 
