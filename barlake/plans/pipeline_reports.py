@@ -47,8 +47,8 @@ def cluster_prices(spark: SparkSession, root: str) -> DataFrame:
     """The clean table rewritten compacted and ordered by symbol and date."""
     lake = fresh_lakehouse(spark)
     jobs.run_refine(lake, raw_bars(spark, root))
-    lake.cluster(jobs.CLEAN_TABLE, ("symbol", "date"), partition_by=("symbol",))
-    return lake.read(jobs.CLEAN_TABLE).select(*CLEAN_COLUMNS)
+    lake.cluster(jobs.CLEAN_TABLE, ("symbol", "date"), partition_by=("symbol",), schema=schemas.CLEAN)
+    return jobs.read_clean(lake)
 
 
 def refresh_gold(spark: SparkSession, root: str) -> DataFrame:
@@ -107,6 +107,16 @@ def upsert_serving_status(spark: SparkSession, root: str) -> DataFrame:
     return _published(spark, root).read(jobs.STATUS_TABLE).select(*schemas.STATUS.fieldNames())
 
 
+def audit_serving(spark: SparkSession, root: str) -> DataFrame:
+    """The quality report that the audit job appends after publishing every stored run.
+
+    One row per symbol; if any symbol fails, the job raises and writes nothing.
+    """
+    lake = _published(spark, root)
+    jobs.run_audit(lake, REPORT.run_time, REPORT.audit_run_id)
+    return lake.read(jobs.REPORT_TABLE).select(*schemas.QUALITY_REPORT.fieldNames())
+
+
 def log_model_runs(spark: SparkSession, root: str) -> DataFrame:
     """Stored run summaries appended to a fresh run log as metric and tag rows."""
     lake = fresh_lakehouse(spark)

@@ -85,19 +85,6 @@ def forecast_freshness(spark: SparkSession, root: str) -> DataFrame:
     return serving.freshness(serving_tables(spark, root)["latest"], REPORT.run_time)
 
 
-def audit_serving(spark: SparkSession, root: str) -> DataFrame:
-    """One audit row per symbol of the latest table."""
-    t = serving_tables(spark, root)
-    return serving.quality_report(
-        t["latest"], t["history"], t["metrics"], t["status"], REPORT.run_time, REPORT.audit_run_id
-    )
-
-
-def log_model_runs(spark: SparkSession, root: str) -> DataFrame:
-    """Stored run summaries as a long table of metrics and tags."""
-    return serving.run_records(_summaries(spark, root))
-
-
 def query_latest(spark: SparkSession, root: str) -> DataFrame:
     """Consumer query over the latest-forecast table."""
     return serving_tables(spark, root)["latest"].select(

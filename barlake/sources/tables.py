@@ -146,7 +146,9 @@ class Lakehouse:
         Range partitioning gives each output file a disjoint key range and
         the sort orders rows inside it, so Parquet min/max statistics prune
         row groups for key and range predicates.  The row multiset is
-        unchanged.
+        unchanged.  Partitions are swapped only once all of them are written,
+        so a job that stops early leaves a partitioned table as it was; of an
+        unpartitioned one, the staged copy remains.
         """
         df = self.read(name, schema)
         n = files or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
@@ -164,7 +166,7 @@ class Lakehouse:
         copied = self.spark.read.schema(df.schema).parquet(staged).sortWithinPartitions(*keys_first)
         final = copied.write.mode("overwrite")
         if partition_by:
-            final = final.partitionBy(*partition_by)
+            final = final.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
         final.parquet(self.path(name))
         self._remove(staged)
 

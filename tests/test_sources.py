@@ -23,6 +23,15 @@ def test_cluster_keeps_rows_and_orders_files(spark, small, tmp_root):
                 assert dates == sorted(dates)
 
 
+def test_cluster_keeps_numeric_tickers_as_text(spark, tmp_root):
+    lake = Lakehouse(spark, tmp_root)
+    schema = "date int, symbol string"
+    lake.append(spark.createDataFrame([(2, "007"), (1, "007"), (3, "12")], schema), "silver.t", ("symbol",))
+    lake.cluster("silver.t", ("symbol", "date"), partition_by=("symbol",), schema=spark.createDataFrame([], schema).schema)
+    held = lake.read("silver.t", spark.createDataFrame([], schema).schema)
+    assert sorted(map(tuple, held.collect())) == [(1, "007"), (2, "007"), (3, "12")]
+
+
 def test_checked_broadcast_respects_bound(spark):
     small_df = spark.range(10)
     big_df = spark.range(1000)
