@@ -34,27 +34,6 @@ def stamp_lineage(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def ingest_feed(spark: SparkSession, root: str) -> DataFrame:
-    """The raw rows the next incremental ingest of active watched symbols appends."""
-    return ingest.ingest_batch(
-        read_table(spark, root, "feed_bars"),
-        raw_bars(spark, root),
-        read_table(spark, root, "watchlist"),
-        REPORT.run_time,
-    )
-
-
-def backfill_new_symbols(spark: SparkSession, root: str) -> DataFrame:
-    """First load of active watched symbols that have no raw rows yet."""
-    return ingest.ingest_batch(
-        read_table(spark, root, "feed_bars"),
-        raw_bars(spark, root),
-        read_table(spark, root, "watchlist"),
-        REPORT.run_time,
-        only_new=True,
-    )
-
-
 def recent_ingested_bars(spark: SparkSession, root: str) -> DataFrame:
     """The 20 most recently ingested raw bars."""
     return raw_bars(spark, root).orderBy(

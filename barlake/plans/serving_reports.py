@@ -59,21 +59,6 @@ def serving_status(spark: SparkSession, root: str) -> DataFrame:
     return serving.serving_status_rows(_published(spark, root), _summaries(spark, root))
 
 
-def upsert_forecast_history(spark: SparkSession, root: str) -> DataFrame:
-    """Serving history after replaying all runs."""
-    return serving.forecast_history(_published(spark, root))
-
-
-def upsert_serving_status(spark: SparkSession, root: str) -> DataFrame:
-    """Serving status table after replaying all runs."""
-    return serving_tables(spark, root)["status"]
-
-
-def publish_forecasts(spark: SparkSession, root: str) -> DataFrame:
-    """The latest-forecast table after publishing every run in order."""
-    return serving_tables(spark, root)["latest"]
-
-
 def serving_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows per symbol in each serving table."""
     t = serving_tables(spark, root)
