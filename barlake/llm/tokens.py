@@ -46,21 +46,38 @@ class WordTokenizer:
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, ID_TYPE).tobytes() for e in self.model.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word; those of letters alone are encoded as one text and told apart again.
+
+        The model cuts between words, and rarely inside one, where normalising
+        puts a mark in.  The cuts then outnumber the words, which go one by one.
+        """
+        if not all(map(str.isalpha, words)):
+            return self._encode(words)
+        line = self.model.encode(" ".join(words), add_special_tokens=False)
+        ends = np.flatnonzero(np.diff(np.array(line.word_ids, np.int64), append=-1)) + 1
+        if len(ends) != len(words):
+            return self._encode(words)
+        ids, ends = np.array(line.ids, ID_TYPE).tobytes(), (ends * ID_TYPE.itemsize).tolist()
+        return [ids[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
+
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Ids of each text; null counts as empty."""
         texts = pc.fill_null(texts, "")
         special = pc.match_substring(texts, "<|").to_numpy(zero_copy_only=False)
         plain = pc.ascii_lower(texts)
-        # A run of marks between a letter and a space is a token run of its own.
-        plain = pc.replace_substring_regex(plain, r"(\pL)([.,:;!?$%&*#]+)([ \n]|$)", r"\1 \2\3")
+        # A run of marks between a letter and a space is a token run of its own.  Only letters that
+        # stay letters in lower case count: İ ends in a mark then, which joins the run.
+        plain = pc.replace_substring_regex(plain, r"([a-zÀ-ÖØ-öø-įА-я])([.,:;!?$%&*#]+)([ \n]|$)", r"\1 \2\3")
         parts = pc.split_pattern(pc.replace_substring(plain, "\n", " "), " ")
         words = pc.list_flatten(parts).dictionary_encode()
-        distinct = words.dictionary.to_pylist()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         new = [w for w in distinct if w not in self.known]
         if len(self.known) + len(new) > _CACHED_WORDS:
             self.known, new = {}, distinct
-        for i in range(0, len(new), 2_000):
-            self.known.update(zip(new[i:i + 2_000], self._encode(new[i:i + 2_000]), strict=True))
+        new.sort(key=str.isalpha)
+        for i in range(0, len(new), 500):
+            self.known.update(zip(new[i:i + 500], self._encode_words(new[i:i + 500]), strict=True))
         ids = np.array([self.known[w] for w in distinct] or [b""], object)[words.indices.to_numpy()]
         ends = parts.offsets.to_numpy()
         out = [b"".join(ids[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]

@@ -172,6 +172,14 @@ def test_languages_and_texts_without_letters(spark):
         languages.fit_languages(labelled.limit(0))
 
 
+def test_words_encode_as_in_whole_texts():
+    """Letters that turn into a letter and a mark, alone and before punctuation."""
+    model = tokens.WordTokenizer(WORDS)
+    texts = [*TEXTS, "İ; one. İİ.", "יִ. יִ ab", "K's ª²! the, 中.", " ".join(f"İ{chr(97 + i % 26)}x" for i in range(900))]
+    expected = [model.model.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(ids, tokens.ID_TYPE).tolist() for ids in model.encode(pa.array(texts))] == expected
+
+
 def test_token_files_come_back(spark, docs, library_ids):
     dictionary = tokens.train_dictionary(docs, WORDS, 2)
     files = tokens.write_token_files(docs, scratch_path(spark, "tokens"), WORDS, 2, dictionary, 2)
