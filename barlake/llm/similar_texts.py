@@ -6,9 +6,10 @@ shingles often follow the same path, others soon part.  Sets at the end of a
 path form a bucket.  The recursion is repeated in independent runs until a
 pair at the threshold has met with the target probability.
 
-Buckets only gather candidates.  These are checked with a bottom-k sketch,
-joined into families, and every family is compared in full on whole sets, so
-similarities are exact and families add links that no bucket had.
+Buckets only gather candidates.  All pairs of a bucket are checked with
+bottom-k sketches and joined into families, and every family is compared in
+full on whole sets, so similarities are exact and families add links that no
+bucket had.
 """
 
 from __future__ import annotations
@@ -109,24 +110,48 @@ def runs_needed(depth: int, recall: float) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - together))
 
 
-def similar_pairs(left: list[bytes], right: list[bytes], threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of all pairs of shingle sets with a Jaccard similarity of at least ``threshold``."""
-    sets = [np.frombuffer(x, "<u4") for x in (*left, *right)]
-    sizes = np.array([len(x) for x in sets])
-    columns, column = np.unique(np.concatenate(sets), return_inverse=True)
-    owner = np.repeat(np.arange(len(sets)), sizes)
+def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many values each set of ``left`` has in common with each of ``right``."""
+    sets = [*left, *right]
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    common = times > 1
+    owner, column = owner[common[column]], (np.cumsum(common) - 1)[column[common[column]]]
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
+    columns = int(common.sum())
     shared = np.zeros((len(left), len(right)), np.float32)
-    for start in range(0, len(columns), _COLUMNS):
+    for start in range(0, columns, _COLUMNS):
         a, b = np.searchsorted(column, (start, start + _COLUMNS))
-        held = np.zeros((len(sets), min(_COLUMNS, len(columns) - start)), np.float32)
+        held = np.zeros((len(sets), min(_COLUMNS, columns - start)), np.float32)
         held[owner[a:b], column[a:b] - start] = 1
         shared += held[:len(left)] @ held[len(left):].T
-    total = sizes[:len(left), None] + sizes[len(left):]
+    return shared
+
+
+def similar_pairs(left: list[bytes], right: list[bytes], threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of all pairs of shingle sets with a Jaccard similarity of at least ``threshold``."""
+    left, right = ([np.frombuffer(x, "<u4") for x in side] for side in (left, right))
+    shared = shared_counts(left, right)
+    total = np.array([len(x) for x in left])[:, None] + np.array([len(x) for x in right])
     return np.nonzero(shared >= threshold * (total - shared) - 1e-6 * total)
 
 
+def likely_pairs(left: list[np.ndarray], right: list[np.ndarray], threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of all pairs of sketches whose sets seem to be at least ``threshold`` similar.
+
+    Up to the lower of two sketches' last values both sets are known in full,
+    and are compared there.
+    """
+
+    def known(side: list[np.ndarray], other: list[np.ndarray]) -> np.ndarray:
+        last = np.array([x[-1] if len(x) == _SKETCH else _RING for x in other], np.int64)
+        return np.array([np.searchsorted(x.astype(np.int64), last, side="right") for x in side])
+
+    shared = shared_counts(left, right)
+    return np.nonzero(shared >= threshold * (known(left, right) + known(right, left).T - shared))
+
+
 def similar_texts(docs: DataFrame, threshold: float = 0.8, recall: float = 0.99) -> DataFrame:
     """doc_id, class_id, n_links and kept of every row of ``docs``.
 
@@ -166,16 +191,18 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, recall: float = 0.99)
     copies = saved(found.filter("digest is not null").groupBy("digest")
                    .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")), "distinct-sets")
 
-    # Every set of a bucket meets the first and the last of them in one fixed random order.
+    # Every set of a bucket first meets the first and the last of them in one fixed random order.
+    # That joins most copies, and leaves few buckets whose other pairs have yet to meet.
     nodes = found.join(copies.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
     # Most buckets hold one set, so combining before the shuffle would only add to it: the
     # aggregate and the join read the same partitions.  One bucket has few of a group's rows.
     walked = (nodes.select(F.col("doc_id").alias("node"), F.explode("buckets").alias("bucket"))
               .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "bucket"))
     place = F.struct(F.xxhash64("node"), "node")
-    ends_of = (walked.groupBy("bucket").agg(F.min(place).alias("low"), F.max(place).alias("high"))
-               .filter("low.node != high.node").select("bucket", F.array("low.node", "high.node").alias("ends")))
-    pairs = (walked.join(ends_of, "bucket").select("node", F.explode("ends").alias("other"))
+    ends_of = (walked.groupBy("bucket").agg(F.min(place).alias("low"), F.max(place).alias("high"), F.count("*").alias("n"))
+               .filter("low.node != high.node").select("bucket", F.array("low.node", "high.node").alias("ends"), "n"))
+    met = saved(walked.join(ends_of, "bucket").select("bucket", "node", "ends", "n"), "shared-buckets")
+    pairs = (met.select("node", F.explode("ends").alias("other"))
              .filter("node != other").select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
              .distinct())
     pairs = saved(pairs, "candidates")
@@ -186,7 +213,20 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, recall: float = 0.99)
     common = F.size(F.array_intersect("low", F.array_intersect("sketch_a", "sketch_b")))
     links = both.filter(common >= (threshold - _SKETCH_ERROR) * F.size("low")).select("a", "b")
 
-    families = connected_components(links)
+    # In buckets of more than three sets that are not yet one family, all pairs meet.
+    joined = connected_components(links)
+    crowded = met.filter("n > 3").select("bucket", "node")
+    family = F.coalesce("root", "node")
+    apart = saved(crowded.join(small(joined), "node", "left").groupBy("bucket")
+                  .agg(F.min(family).alias("low"), F.max(family).alias("high")).filter("low != high").select("bucket"),
+                  "mixed-buckets")
+    crowded = saved(crowded.join(small(apart), "bucket"), "crowded-buckets")
+    sketched = (small(crowded).join(sketches.toDF("node", "data"), "node")
+                .select("bucket", "node", F.lit(1).alias("copies"), "data"))
+    more = links_within(sketched, ["bucket"], F.ceil(F.count("*") / 1024),
+                        lambda a, b: likely_pairs(a, b, threshold - _SKETCH_ERROR))
+
+    families = connected_components(joined.union(more.select("node", "root")))
     members = saved(families.union(families.select("root", "root").distinct()), "families")
     items = (found.select(F.col("doc_id").alias("node"), "data").join(small(members), "node")
              .join(copies.select("node", "copies"), "node"))

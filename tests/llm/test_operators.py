@@ -123,12 +123,8 @@ def test_pieces_equal_the_library(docs):
         assert (found[i * 3]["ids"], found[i * 3]["decoded"]) == (ids, library.decode(ids))
 
 
-def test_similar_texts_equal_brute_force(spark):
-    chance = np.random.default_rng(4)
-    texts = [None, "", "...", "one two", "One, two!", LONG, LONG.replace("word5 ", "other ")]
-    for _ in range(30):
-        base = [f"w{x}" for x in chance.integers(0, 500, 80)]
-        texts += [" ".join(base[:k] + ["new"] * (k % 2) + base[k:]) for k in chance.integers(0, 80, 5)]
+def check_links(spark, texts):
+    """Compare ``similar_texts`` with all pairs of ``texts``; returns the number of links."""
     sets = []
     for text in texts:
         words = re.findall(r"[^\W_]+", (text or "").lower())
@@ -140,7 +136,28 @@ def test_similar_texts_equal_brute_force(spark):
     found = {r["doc_id"]: r for r in similar_texts.similar_texts(docs).collect()}
     assert [found[i]["n_links"] for i in range(len(texts))] == [counts[i] for i in range(len(texts))]
     assert all(found[i]["class_id"] == found[j]["class_id"] for i, j in links)
-    assert similar_texts.similar_texts(docs.limit(0)).count() == 0
+    return len(links)
+
+
+def test_similar_texts_equal_brute_force(spark):
+    chance = np.random.default_rng(4)
+    texts = [None, "", "...", "one two", "One, two!", LONG, LONG.replace("word5 ", "other ")]
+    for _ in range(30):
+        base = [f"w{x}" for x in chance.integers(0, 500, 80)]
+        texts += [" ".join(base[:k] + ["new"] * (k % 2) + base[k:]) for k in chance.integers(0, 80, 5)]
+    check_links(spark, texts)
+    assert similar_texts.similar_texts(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_copies_made_of_widely_shared_passages_are_found(spark):
+    """Every passage is in half of the texts, so copies meet in buckets full of other texts."""
+    chance = np.random.default_rng(8)
+    passages = [[f"p{i}w{k}" for k in range(20)] for i in range(40)]
+    texts = []
+    for _ in range(100):
+        words = [w for i in np.sort(chance.choice(40, 20, replace=False)) for w in passages[i]]
+        texts += [" ".join(words), " ".join([*words[:200], "new", *words[200:]])]
+    assert check_links(spark, texts) >= 200
 
 
 def test_toxicity_ignores_which_group_is_named():
