@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.llm.files import create, open_file, saved
-from barlake.llm.tokens import ID_TYPE, encoded
+from barlake.llm.tokens import ID_TYPE, PlainWordTokenizer, encoded
 from barlake.session import scratch_path
 
 
 def write_flat_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> DataFrame:
     """Write the ids of ``docs`` to flat files, each document followed by ``end_id``.
 
+    ``end_id`` is a special token's id; a text that spells the token out doesn't get it.
     Returns doc_id, path and position (which document of its file it is).
     """
     end = np.array([end_id], ID_TYPE).tobytes()
@@ -31,7 +32,7 @@ def write_flat_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path = out = None
         written = 0
-        for batch, ids in encoded(batches, tokenizer):
+        for batch, ids in encoded(batches, tokenizer, PlainWordTokenizer):
             if not len(ids):
                 continue
             if out is None:

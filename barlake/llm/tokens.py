@@ -86,6 +86,17 @@ class WordTokenizer:
         return out
 
 
+class PlainWordTokenizer(WordTokenizer):
+    """The same, but special tokens written out in a text are text like any other.
+
+    Their ids then never come from a text and can separate documents.
+    """
+
+    def __init__(self, path: str):
+        super().__init__(path)
+        self.model.encode_special_tokens = True
+
+
 def opened(kind: Callable, path: str):
     """The tokenizer at ``path``, loaded once per worker process.
 
@@ -115,9 +126,10 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
         start = end
 
 
-def encoded(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+def encoded(batches: Iterator[pa.RecordBatch], tokenizer: str, kind: type[WordTokenizer] = WordTokenizer
+            ) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Batches of (doc_id, text) with the ids of each text."""
-    model = opened(WordTokenizer, tokenizer)
+    model = opened(kind, tokenizer)
     for batch in batches:
         for start, end in slices(batch.column("text")):
             part = batch.slice(start, end - start)

@@ -100,14 +100,17 @@ def test_index_takes_batches_and_deletions(spark):
     assert rows(exact_dedup.delete(index, batch((0, "a"), (0, "z")), 2), "keep_id") == [(4,), (5,)]
 
 
-def test_tokens_are_counted_across_blocks(spark, docs, library_ids):
+def test_tokens_are_counted_across_blocks(spark, docs):
+    from tokenizers import Tokenizer
+
+    model = Tokenizer.from_file(WORDS)
+    model.encode_special_tokens = True
     written = token_counts.write_flat_tokens(docs, scratch_path(spark, "flat"), WORDS, 49407)
-    expected = sorted((i, len(ids)) for i, ids in library_ids.items() if 49407 not in ids)
+    expected = [(i * 3, len(model.encode(t or "", add_special_tokens=False).ids)) for i, t in enumerate(TEXTS)]
     for block in (7, 1 << 20):
         counted = token_counts.count_tokens(written.select("path"), 49407, block_tokens=block)
-        assert counted.count() == len(TEXTS) + sum(ids.count(49407) for ids in library_ids.values())
-    plain = docs.filter("text is null or text not like '%endoftext%'")
-    assert rows(token_counts.document_token_counts(plain, WORDS, 49407), "doc_id", "n_tokens") == expected
+        assert counted.count() == len(TEXTS)
+    assert rows(token_counts.document_token_counts(docs, WORDS, 49407), "doc_id", "n_tokens") == expected
 
 
 def test_pieces_equal_the_library(docs):
