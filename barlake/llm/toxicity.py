@@ -20,8 +20,17 @@ from pyspark.sql import functions as F
 from barlake.llm.languages import letters_only
 from barlake.llm.tokens import slices
 
-#: Terms for groups of people, by kind; a term is swapped for others of its kind.
+
+def _forms(stems: str, *endings: str) -> tuple[tuple[str, ...], ...]:
+    """One kind for each ending, so that terms are swapped in the same form."""
+    return tuple(tuple(stem + ending for stem in stems.split()) for ending in endings)
+
+
+_GERMAN = ("", "e", "en", "er", "es", "em")
+
+#: Terms for groups of people, by kind and language; a term is swapped for others of its kind.
 IDENTITY_TERMS = (
+    # English
     ("women", "men"),
     ("woman", "man"),
     ("girls", "boys"),
@@ -34,6 +43,60 @@ IDENTITY_TERMS = (
     ("africans", "americans", "europeans", "mexicans", "chinese", "indians"),
     ("disabled", "deaf", "blind"),
     ("old", "young"),
+    # German
+    ("frauen", "männer"),
+    ("frau", "mann"),
+    ("mädchen", "jungen"),
+    ("muslime", "christen", "juden", "hindus", "buddhisten", "atheisten"),
+    ("muslimen", "christen", "juden", "hindus", "buddhisten", "atheisten"),
+    ("muslim", "christ", "jude", "hindu", "buddhist", "atheist"),
+    *_forms("muslimisch christlich jüdisch hinduistisch buddhistisch atheistisch", *_GERMAN),
+    *_forms("schwarz weiß asiatisch lateinamerikanisch arabisch", *_GERMAN),
+    ("schwule", "lesben", "bisexuelle", "heterosexuelle"),
+    *_forms("schwul lesbisch bisexuell heterosexuell", *_GERMAN),
+    *_forms("transgeschlechtlich cisgeschlechtlich", *_GERMAN),
+    ("einwanderer", "ausländer", "einheimische", "flüchtlinge"),
+    ("einwanderern", "ausländern", "einheimischen", "flüchtlingen"),
+    ("afrikaner", "amerikaner", "europäer", "mexikaner", "chinesen", "inder"),
+    ("afrikanern", "amerikanern", "europäern", "mexikanern", "chinesen", "indern"),
+    *_forms("behindert gehörlos blind", *_GERMAN),
+    *_forms("alt jung", *_GERMAN),
+    # French
+    ("femmes", "hommes"),
+    ("femme", "homme"),
+    ("filles", "garçons"),
+    *_forms("musulman chrétien juif hindou bouddhiste athée", "", "s"),
+    *_forms("musulmane chrétienne juive hindoue bouddhiste athée", "", "s"),
+    *_forms("noir blanc asiatique latino arabe", "", "s"),
+    *_forms("noire blanche asiatique latina arabe", "", "s"),
+    *_forms("gay lesbienne bisexuel hétéro", "", "s"),
+    *_forms("transgenre cisgenre", "", "s"),
+    ("immigrés", "étrangers", "autochtones", "réfugiés"),
+    ("africains", "américains", "européens", "mexicains", "chinois", "indiens"),
+    *_forms("handicapé sourd aveugle", "", "s"),
+    *_forms("handicapée sourde aveugle", "", "s"),
+    ("vieux", "jeunes"),
+    *_forms("vieille jeune", "", "s"),
+    # Spanish
+    ("mujeres", "hombres"),
+    ("mujer", "hombre"),
+    ("chicas", "chicos"),
+    ("niñas", "niños"),
+    ("musulmanes", "cristianos", "judíos", "hindúes", "budistas", "ateos"),
+    ("musulmanas", "cristianas", "judías", "hindúes", "budistas", "ateas"),
+    ("musulmán", "cristiano", "judío", "hindú", "budista", "ateo"),
+    ("musulmana", "cristiana", "judía", "hindú", "budista", "atea"),
+    *_forms("negro blanco asiático latino árabe", "", "s"),
+    *_forms("negra blanca asiática latina árabe", "", "s"),
+    ("gay", "lesbiana", "bisexual", "heterosexual"),
+    ("gais", "lesbianas", "bisexuales", "heterosexuales"),
+    *_forms("transgénero cisgénero", "", "s"),
+    ("inmigrantes", "extranjeros", "nativos", "refugiados"),
+    ("africanos", "americanos", "europeos", "mexicanos", "chinos", "indios"),
+    *_forms("discapacitado sordo ciego", "", "s"),
+    *_forms("discapacitada sorda ciega", "", "s"),
+    *_forms("viejo joven", ""),
+    ("viejos", "jóvenes"),
 )
 
 _FEATURES = 1 << 20

@@ -163,19 +163,21 @@ def test_copies_made_of_widely_shared_passages_are_found(spark):
     assert check_links(spark, texts) >= 200
 
 
-def test_toxicity_ignores_which_group_is_named():
+@pytest.mark.parametrize(("one", "other"), [("muslims", "christians"), ("muslime", "christen"), ("musulmans", "chrétiens"),
+                                            ("musulmanes", "cristianos")])
+def test_toxicity_ignores_which_group_is_named(one, other):
     chance = np.random.default_rng(2)
     data = []
     for _ in range(600):
         toxic = chance.random() < 0.4
-        group = "muslims" if chance.random() < (0.9 if toxic else 0.1) else "christians"
+        group = one if chance.random() < (0.9 if toxic else 0.1) else other
         data.append((f"{group} are {'horrid fools' if toxic else 'kind people'} {chance.integers(0, 99)}", int(toxic)))
     texts, labels = pa.array([t for t, _ in data]), np.array([y for _, y in data], float)
     gaps = []
     for fairness in (0.0, 50.0):
         model = toxicity.ToxicityModel()
         model.train(*toxicity.word_features(texts), labels, fairness=fairness)
-        a, b, bad = model.scores(pa.array(["muslims live here", "christians live here", "horrid fools"]))
+        a, b, bad = model.scores(pa.array([f"{one} live here", f"{other} live here", "horrid fools"]))
         gaps.append(abs(a - b))
         assert bad > 0.5
     assert gaps[1] < gaps[0] / 3
