@@ -187,30 +187,30 @@ class PieceTokenizer:
         return [b"".join(ids[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
 
 
-def encode_and_decode(docs: DataFrame, model: str, check_every: int = 50) -> DataFrame:
+def checked_ids(tokenizer: PieceTokenizer, texts: list[str]) -> list[list[int]]:
+    """Ids of each text, which the library encodes too; a difference is an error."""
+    lists = [np.frombuffer(x, ID_TYPE).tolist() for x in tokenizer.encode(texts)]
+    if lists != tokenizer.library.encode(texts, num_threads=1):
+        raise ValueError("ids differ from those of the sentencepiece library")
+    return lists
+
+
+def encode_and_decode(docs: DataFrame, model: str) -> DataFrame:
     """doc_id, ids and decoded text of ``docs`` under the model file ``model``.
 
-    A null text counts as empty and has no ids.  In every Arrow batch the
-    library encodes one text in ``check_every`` too, and a difference stops
-    the job.  Decoding is the library's own.
+    A null text counts as empty and has no ids.  The library encodes every
+    text too, and a difference stops the job.  Decoding is the library's own.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = opened(PieceTokenizer, model)
-        library = tokenizer.library
         for batch in batches:
             for start, end in slices(batch.column("text")):
                 texts = pc.fill_null(batch.column("text").slice(start, end - start), "").to_pylist()
-                found = tokenizer.encode(texts)
-                flat = np.frombuffer(b"".join(found), ID_TYPE).astype(np.int32)
-                ends = np.cumsum([0] + [len(x) // ID_TYPE.itemsize for x in found])
-                lists = [flat[a:b].tolist() for a, b in zip(ends[:-1], ends[1:], strict=True)]
-                if lists[::check_every] != library.encode(texts[::check_every], num_threads=1):
-                    raise ValueError("ids differ from those of the sentencepiece library")
+                lists = checked_ids(tokenizer, texts)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(start, end - start),
-                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat)),
-                     pa.array(library.decode(lists), pa.string())],
+                    [batch.column("doc_id").slice(start, end - start), pa.array(lists, pa.list_(pa.int32())),
+                     pa.array(tokenizer.library.decode(lists), pa.string())],
                     names=["doc_id", "ids", "decoded"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))

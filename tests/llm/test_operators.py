@@ -126,6 +126,15 @@ def test_pieces_equal_the_library(docs):
         assert (found[i * 3]["ids"], found[i * 3]["decoded"]) == (ids, library.decode(ids))
 
 
+def test_every_text_is_checked_against_the_library():
+    tokenizer = pieces.PieceTokenizer(PIECES)
+    texts = ["one", "two", "three"]
+    assert pieces.checked_ids(tokenizer, texts) == tokenizer.library.encode(texts)
+    tokenizer.known = dict.fromkeys(tokenizer.known, b"") | {k: v for k, v in tokenizer.known.items() if "two" not in k}
+    with pytest.raises(ValueError, match="differ"):
+        pieces.checked_ids(tokenizer, texts)
+
+
 def check_links(spark, texts):
     """Compare ``similar_texts`` with all pairs of ``texts``; returns the number of links."""
     sets = []
