@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barlake.llm import (
+    clusters,
     exact_dedup,
     languages,
+    mixing,
     packing,
     pieces,
     similar_texts,
@@ -120,3 +122,16 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     model = toxicity.fit_toxicity(docs, labels)
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Words that each document gives to a mix in which sources weigh 1, 2, 3, 1, 2, 3 and so on by name."""
+    docs = read_table(spark, root, "documents")
+    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
+    weights = docs.select("source").distinct().select("source", ((place - 1) % 3 + 1).alias("weight"))
+    return mixing.mix_sources(docs, weights)
+
+
+def clustered_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster of every complete embedding after five rounds with 40 centroids."""
+    return clusters.cluster_vectors(read_table(spark, root, "embeddings"))
