@@ -18,6 +18,7 @@ import json
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from barlake.operators import gates
 from barlake.plans import jobs
 from barlake.sources.tables import Lakehouse, read_table
 
@@ -65,18 +66,20 @@ def main(argv: list[str] | None = None) -> dict:
         lake.append(dropped, jobs.DROPPED_TABLE)
         result["dropped"] = dropped.count()
     elif args.stage == "publish":
-        # The gold tables hold each symbol's latest forecast run; publishing
-        # stamps this run's time on them.
-        stamp = F.lit(when).cast("timestamp")
-        gated = jobs.run_publish(
+        stamp, run = F.lit(when).cast("timestamp"), F.lit(args.run_id)
+        # The gold tables hold each symbol's latest forecast, whichever run made it.
+        gated = jobs.publish_run(
             lake,
-            lake.read(jobs.FORECAST_TABLE).withColumn("run_ts", stamp),
-            lake.read(jobs.FORECAST_METRICS_TABLE).withColumn("run_ts", stamp),
+            lake.read(jobs.FORECAST_TABLE).withColumns({"run_ts": stamp, "pipeline_run_id": run}),
+            lake.read(jobs.FORECAST_METRICS_TABLE).withColumns({"run_ts": stamp, "pipeline_run_id": run}),
+            args.run_id, when,
         )
         lake.append(gated, jobs.WITHHELD_TABLE)
         result["gated"] = gated.count()
     elif args.stage == "audit":
         report = jobs.run_audit(lake, when, args.run_id, args.max_age_hours)
+        gates.require_rows(report, jobs.LATEST_TABLE)
+        gates.enforce(report.filter("quality_status <> 'PASS'"), "serving audit failed")
         result["symbols"] = report.count()
     print(json.dumps(result, default=str))
     return result

@@ -103,7 +103,12 @@ class ReportParams:
     forecast_run_id: str = "forecast-run"
     publish_run_id: str = "publish-run"
     audit_run_id: str = "audit-run"
+    publisher_run_id: str = "publisher-1"
+    publish_time: _dt.datetime = _dt.datetime(2027, 2, 1, tzinfo=_dt.timezone.utc)
     symbol: str = "QZA"
+    feed_start: _dt.date = _dt.date(2026, 12, 21)
+    refine_since: _dt.date = _dt.date(2026, 11, 1)
+    trained_to: _dt.date = _dt.date(2026, 9, 30)
     raw_since: _dt.date = _dt.date(2026, 1, 1)
     prices_start: _dt.date = _dt.date(2025, 1, 1)
     prices_end: _dt.date = _dt.date(2026, 1, 1)

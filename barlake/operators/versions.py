@@ -51,14 +51,29 @@ def _payload(columns: tuple[str, ...]) -> Column:
     return F.struct(*[F.col(c) for c in columns])
 
 
+def _unpacked(newest: DataFrame) -> DataFrame:
+    held = {"ingestion_ts": "ts", "ingestion_run_id": "run"} | {c: f"v_{c}" for c in TIE_BREAK}
+    return newest.select(*KEY, *[F.col(f"v.{held[c]}").alias(c) for c in CLEAN_COLUMNS if c not in KEY])
+
+
 def latest_versions(valid: DataFrame) -> DataFrame:
     """One row per ``(symbol, date)``: its newest valid version."""
-    held = {"ingestion_ts": "ts", "ingestion_run_id": "run"} | {c: f"v_{c}" for c in TIE_BREAK}
-    return (
-        valid.groupBy(*KEY)
-        .agg(F.max(newest_first_order()).alias("v"))
-        .select(*KEY, *[F.col(f"v.{held[c]}").alias(c) for c in CLEAN_COLUMNS if c not in KEY])
-    )
+    return _unpacked(valid.groupBy(*KEY).agg(F.max(newest_first_order()).alias("v")))
+
+
+def counted_versions(classified: DataFrame) -> DataFrame:
+    """Per ``(symbol, date)`` of a batch: its newest valid version ``v``, if any, its rows and valid rows.
+
+    One pass over the batch serves both its merge and its counts.
+    """
+    valid = F.col("is_valid")
+    return classified.groupBy(*KEY).agg(
+        F.max(F.when(valid, newest_first_order())).alias("v"), F.count(F.lit(1)).alias("total"), F.count_if(valid).alias("valid"))
+
+
+def newest_of(counted: DataFrame) -> DataFrame:
+    """The newest valid versions in ``counted_versions`` output."""
+    return _unpacked(counted.filter("v is not null"))
 
 
 def upsert_versions(target: DataFrame, source: DataFrame) -> DataFrame:

@@ -7,10 +7,11 @@ import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barlake.operators.quality import classified_bars, valid_rows
 from barlake.operators.versions import latest_versions
-from barlake.session import application_id, local_path, scratch_path
+from barlake.session import application_id, scratch_path
 from barlake.sources.tables import read_table
 
 _CLEAN_TABLES: dict[tuple, str] = {}
@@ -31,12 +32,20 @@ def refined(spark: SparkSession, root: str) -> DataFrame:
     return latest_versions(valid_rows(classified(spark, root)))
 
 
-def _version(root: str) -> tuple:
-    path = local_path(f"{root.rstrip('/')}/raw_bars.parquet")
-    if path is None or not os.path.exists(path):
-        return ()
-    files = [path] if os.path.isfile(path) else [os.path.join(path, f) for f in sorted(os.listdir(path))]
-    return tuple((os.path.getsize(f), os.path.getmtime(f)) for f in files)
+def symbol_prices(spark: SparkSession, root: str, symbol: str) -> DataFrame:
+    """One symbol's clean bars, refined from its own raw rows: the filter reaches the raw scan."""
+    raw = raw_bars(spark, root).filter(F.col("source_symbol") == symbol)
+    return latest_versions(valid_rows(classified_bars(raw)))
+
+
+def _version(spark: SparkSession, root: str) -> tuple:
+    """Changes whenever a raw bar file is added, changed or removed, in any store that Spark reads.
+
+    Only names, sizes and times are listed; no content is read.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .load(f"{root.rstrip('/')}/raw_bars.parquet").select(F.xxhash64("path", "length", "modificationTime").alias("h")))
+    return tuple(files.agg(F.count("h"), F.sum(F.col("h").cast("decimal(38,0)"))).first())
 
 
 def clean_prices(spark: SparkSession, root: str) -> DataFrame:
@@ -49,7 +58,7 @@ def clean_prices(spark: SparkSession, root: str) -> DataFrame:
     raw files gives a new table.
     """
     key = (application_id(spark), os.path.abspath(root) if "://" not in root else root,
-           _version(root))
+           _version(spark, root))
     with _CLEAN_LOCK:
         name = _CLEAN_TABLES.get(key)
         if name is not None and spark.catalog.tableExists(name):

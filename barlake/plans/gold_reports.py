@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barlake.config import REPORT
-from barlake.operators import calendar, features, indicators
+from barlake.operators import calendar, drawdown, features, indicators
 from barlake.functions.columns import pct_change
 from barlake.operators.features import daily_return_pct
-from barlake.plans.common import classified, clean_prices
+from barlake.plans.common import classified, clean_prices, symbol_prices
 from barlake.operators.quality import reject_rows
+from barlake.operators.training import training_series
 from barlake.sources.tables import read_table
 
 
@@ -158,5 +159,9 @@ def approx_return_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def query_features(spark: SparkSession, root: str) -> DataFrame:
     """One symbol's newest 50 daily feature rows, newest first."""
-    clean = clean_prices(spark, root).filter(F.col("symbol") == F.lit(REPORT.symbol))
-    return features.daily_features(clean).orderBy(F.col("date").desc()).limit(50)
+    return features.daily_features(symbol_prices(spark, root, REPORT.symbol)).orderBy(F.col("date").desc()).limit(50)
+
+
+def drawdown_report(spark: SparkSession, root: str) -> DataFrame:
+    """Total return and worst fall of every symbol, with its peak, trough and recovery."""
+    return drawdown.drawdowns(training_series(clean_prices(spark, root)))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barlake.config import RAW_COLUMNS, REPORT
 from barlake.operators import ingest
 from barlake.plans.common import raw_bars
+from barlake.sources import tables
 from barlake.sources.tables import read_table
 
 
@@ -70,3 +71,8 @@ def approx_distinct_symbols(spark: SparkSession, root: str) -> DataFrame:
             F.count(F.lit(1)).alias("rows"),
         )
     )
+
+
+def read_price_feed(spark: SparkSession, root: str) -> DataFrame:
+    """One symbol's landed vendor bars from a start day on."""
+    return tables.read_price_feed(spark, f"{root.rstrip('/')}/feed_bars.parquet", symbols=[REPORT.symbol], start=REPORT.feed_start)

@@ -14,15 +14,19 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from barlake import schemas
-from barlake.config import CLEAN_COLUMNS, RAW_COLUMNS
+from barlake.config import CLEAN_COLUMNS, FEATURE_COLUMNS, MIN_TRAINING_ROWS, RAW_COLUMNS
+from barlake.functions.columns import timestamp_literal
 from barlake.operators import features, gates, ingest, quality, serving, versions
-from barlake.session import checkpoint_root
+from barlake.session import checkpoint_root, saved
 from barlake.sources.tables import Lakehouse
 
 RAW_TABLE = "bronze.prices_raw"
 CLEAN_TABLE = "silver.prices"
 REJECTS_TABLE = "silver.rejects"
 DAILY_TABLE = "gold.daily_features"
+DAILY_ORDER = ("year", "symbol", "date")
+#: The daily features once more, laid out for filters on symbol or on date alone.
+CLUSTERED_TABLE = "gold.daily_features_clustered"
 MONTHLY_TABLE = "gold.monthly"
 FORECAST_TABLE = "gold.forecast"
 FORECAST_METRICS_TABLE = "gold.forecast_metrics"
@@ -72,10 +76,11 @@ def run_refine(lake: Lakehouse, raw: DataFrame | None = None, since: dt.date | N
     The clean table is partitioned by symbol and only the partitions of
     symbols present in the batch are rewritten.  Rejects are appended once
     per ingest run: runs already recorded in the reject table are skipped,
-    so a restarted job never doubles them.  ``since`` limits the batch to
-    raw partitions ingested on or after that day, and the one of rows
-    without a day.  Returns total, valid and
-    rejected row counts of the batch.
+    so neither a restarted job nor rows without a day, which every batch
+    reads, double them.  ``since`` limits the batch to raw partitions ingested
+    on or after that day, and the one of rows without a day.  The raw bars are
+    scanned twice: for the newest versions and counts, and for rejects.
+    Returns total, valid and rejected row counts of the batch.
     """
     if raw is None:
         raw = lake.read(RAW_TABLE, schemas.RAW)
@@ -83,18 +88,18 @@ def run_refine(lake: Lakehouse, raw: DataFrame | None = None, since: dt.date | N
         # The raw table is partitioned by ingestion day, so this prunes files.
         raw = raw.filter((F.col("ingestion_date") >= F.lit(since)) | F.col("ingestion_date").isNull())
     classified = quality.classified_bars(raw)
-    upsert_clean(lake, classified)
+    batch = saved(versions.counted_versions(classified), "batch")
+    upsert_clean(lake, versions.newest_of(batch))
     record_rejects(lake, classified)
-    # Counted by itself: metrics observed during the upsert are lost when no row is valid.
-    counts = classified.agg(F.count(F.lit(1)).alias("total"), F.count_if("is_valid").alias("valid")).first()
-    return {"total": counts["total"], "valid": counts["valid"], "rejected": counts["total"] - counts["valid"]}
+    counts = batch.agg(F.sum("total").alias("total"), F.sum("valid").alias("valid")).first()
+    total, valid = counts["total"] or 0, counts["valid"] or 0
+    return {"total": total, "valid": valid, "rejected": total - valid}
 
 
-def upsert_clean(lake: Lakehouse, classified: DataFrame) -> None:
-    """Newest-wins upsert of the batch's valid rows into the clean table."""
-    source = versions.latest_versions(quality.valid_rows(classified))
-    target = read_clean(lake).join(source.select("symbol").distinct(), "symbol", "left_semi")
-    merged = versions.upsert_versions(target, source).select(*CLEAN_COLUMNS)
+def upsert_clean(lake: Lakehouse, newest: DataFrame) -> None:
+    """Newest-wins upsert of a batch's newest versions into the clean table."""
+    target = read_clean(lake).join(newest.select("symbol").distinct(), "symbol", "left_semi")
+    merged = versions.upsert_versions(target, newest).select(*CLEAN_COLUMNS)
     lake.replace(merged, CLEAN_TABLE, partition_by=("symbol",), one_file_per_partition=True)
 
 
@@ -109,17 +114,16 @@ def record_rejects(lake: Lakehouse, classified: DataFrame) -> None:
 def run_gold(lake: Lakehouse) -> None:
     """Replace the daily feature and monthly bar tables from the clean table.
 
-    The daily table is partitioned by symbol, as the streaming upkeep of
-    the same table writes it.
+    The daily table is partitioned by year, so that later upkeep rewrites only
+    the years that new or revised bars reach; files hold ranges of symbols.
     """
     clean = read_clean(lake)
     gates.require_rows(clean, CLEAN_TABLE)
-    lake.replace(features.daily_features(clean), DAILY_TABLE, partition_by=("symbol",),
-                 one_file_per_partition=True)
+    lake.replace(features.daily_features(clean), DAILY_TABLE, partition_by=("year",), order_by=DAILY_ORDER)
     lake.replace(features.monthly_bars(clean), MONTHLY_TABLE)
 
 
-def _replace_symbols(lake: Lakehouse, name: str, rows: DataFrame, schema, symbols: DataFrame | None = None) -> None:
+def replace_symbols(lake: Lakehouse, name: str, rows: DataFrame, schema, symbols: DataFrame | None = None) -> None:
     """Replace the rows of ``symbols`` (default: those in ``rows``) by ``rows``; keep the others."""
     symbols = rows.select("symbol").distinct() if symbols is None else symbols
     current = lake.read_or_empty(name, schema)
@@ -127,6 +131,23 @@ def _replace_symbols(lake: Lakehouse, name: str, rows: DataFrame, schema, symbol
     lake.replace(kept.unionByName(rows.select(*current.columns)), name)
 
 
+def _merge_history(lake: Lakehouse, rows: DataFrame, merge) -> None:
+    """``merge(stored, rows)`` in the months that ``rows`` forecast; other months stay untouched."""
+    rows = saved(rows.withColumn("forecast_month", F.date_format("forecast_date", "yyyy-MM")), "history")
+    stored = lake.read_or_empty(HISTORY_TABLE, schemas.HISTORY_STORED)
+    stored = stored.join(rows.select("forecast_month").distinct(), "forecast_month", "left_semi")
+    names = schemas.HISTORY_STORED.fieldNames()
+    lake.replace(merge(stored.select(*names), rows.select(*names)), HISTORY_TABLE, partition_by=("forecast_month",))
+
+
+def _store_newest(lake: Lakehouse, latest: DataFrame, metrics: DataFrame, status: DataFrame, symbols: DataFrame) -> None:
+    """Replace the latest forecast, metrics and status of ``symbols``, and point the view at the result."""
+    replace_symbols(lake, LATEST_TABLE, latest, schemas.LATEST, symbols)
+    replace_symbols(lake, METRICS_TABLE, metrics, schemas.SERVING_METRICS, symbols)
+    replace_symbols(lake, STATUS_TABLE, status, schemas.STATUS, symbols)
+    lake.publish_view(LATEST_VIEW, LATEST_TABLE)
+
+
 def run_publish(lake: Lakehouse, forecasts: DataFrame, summaries: DataFrame) -> DataFrame:
     """Publish forecast runs to the serving tables, replaying them in run order.
 
@@ -135,30 +156,52 @@ def run_publish(lake: Lakehouse, forecasts: DataFrame, summaries: DataFrame) ->
     status are replaced for the symbols published; the latest view is
     re-pointed.  Publishing the same runs again changes no table.
     """
-    published = serving.published_rows(forecasts).cache()
-    gated = serving.gated_symbol_runs(forecasts).cache()
-    gated.count()
-    batch_history = serving.forecast_history(published)
-    history = lake.read_or_empty(HISTORY_TABLE, schemas.HISTORY)
-    lake.replace(serving.newest_history(history.unionByName(batch_history.select(*history.columns))), HISTORY_TABLE)
+    published = saved(serving.published_rows(forecasts), "published")
+    _merge_history(lake, serving.forecast_history(published),
+                   lambda stored, rows: serving.newest_history(stored.unionByName(rows)))
 
     # An older run than the one a symbol's status names must not take its place again.
     held = lake.read_or_empty(STATUS_TABLE, schemas.STATUS).select(
         "symbol", F.struct(F.col("updated_ts").alias("run_ts"), "pipeline_run_id").alias("held"))
-    newest = serving.last_published_runs(published).join(held, "symbol", "left").filter(
-        F.col("held").isNull() | (F.struct("run_ts", "pipeline_run_id") >= F.col("held"))).select("symbol")
-    checkpoint_root(lake.spark)
-    newest = newest.checkpoint(eager=True)
+    newest = saved(serving.last_published_runs(published).join(held, "symbol", "left").filter(
+        F.col("held").isNull() | (F.struct("run_ts", "pipeline_run_id") >= F.col("held"))).select("symbol"), "symbols")
     published = published.join(newest, "symbol", "left_semi")
-    _replace_symbols(lake, LATEST_TABLE, serving.latest_forecasts(published), schemas.LATEST, newest)
+    _store_newest(
+        lake, serving.latest_forecasts(published),
+        serving.serving_metrics(published, summaries).withColumnRenamed("run_ts", "loaded_ts"),
+        serving.serving_status_table(serving.serving_status_rows(published, summaries)), newest)
+    return saved(serving.gated_symbol_runs(forecasts), "withheld")
+
+
+def publish_run(lake: Lakehouse, forecasts: DataFrame, summaries: DataFrame, publisher_run_id: str,
+                published_at: dt.datetime) -> DataFrame:
+    """Publish one forecast run under the publisher's own run id and time.
+
+    Its rows replace stored ones of the same symbol, date and step.  Symbols
+    with an invalid row are withheld, keep all their serving rows and are
+    returned; those of other runs are untouched.  A published symbol without a
+    summary loses its old metrics.  Repeating the call changes nothing.
+    """
+    stamp, run = timestamp_literal(published_at), F.lit(publisher_run_id)
+    published = saved(serving.published_rows(forecasts), "published")
+
+    def put_over(stored: DataFrame, rows: DataFrame) -> DataFrame:
+        return stored.join(rows, list(serving.HISTORY_KEY), "left_anti").unionByName(rows)
+
+    _merge_history(lake, serving.stamp_publication(serving.forecast_history(published), stamp, run), put_over)
+
+    def stamped(rows: DataFrame, time: str) -> DataFrame:
+        return rows.withColumns({time: stamp, "pipeline_run_id": run})
+
     metrics = serving.serving_metrics(published, summaries).withColumnRenamed("run_ts", "loaded_ts")
-    _replace_symbols(lake, METRICS_TABLE, metrics, schemas.SERVING_METRICS, newest)
-    status_rows = serving.serving_status_rows(published, summaries)
-    _replace_symbols(lake, STATUS_TABLE, serving.serving_status_table(status_rows), schemas.STATUS, newest)
-    lake.publish_view(LATEST_VIEW, LATEST_TABLE)
-    return gated
+    status = serving.serving_status_table(serving.serving_status_rows(published, summaries))
+    _store_newest(lake, stamped(serving.latest_forecasts(published), "exposed_ts"), stamped(metrics, "loaded_ts"),
+                  stamped(status, "updated_ts"), published.select("symbol").distinct())
+    return saved(serving.gated_symbol_runs(forecasts), "withheld")
 
 
+#: What became of each watched symbol in each run.
+REQUESTS_TABLE = "gold.forecast_requests"
 #: Symbols that a forecast run left out, and symbol-runs withheld from publishing, with the reason.
 DROPPED_TABLE = "gold.forecast_dropped"
 WITHHELD_TABLE = "serving.withheld_runs"
@@ -167,18 +210,19 @@ SERVING_TABLES = (LATEST_TABLE, HISTORY_TABLE, METRICS_TABLE, STATUS_TABLE)
 
 def run_audit(lake: Lakehouse, report_time: dt.datetime, audit_run_id: str,
               max_age_hours: float | None = None) -> DataFrame:
-    """Audit the serving tables; append one PASS row per symbol or fail without writing."""
+    """One PASS or FAIL row per symbol of the latest table.
+
+    The rows are appended to the report table only if every symbol passes.
+    Fails when a serving table is missing.
+    """
     missing = [t for t in SERVING_TABLES if not lake.exists(t)]
     if missing:
         raise gates.GateError(f"serving tables missing: {missing}")
     latest, history, metrics, status = (lake.read(t) for t in SERVING_TABLES)
-    for name, df in zip(SERVING_TABLES, (latest, history, metrics, status)):
-        gates.require_rows(df, name)
-    report = serving.quality_report(latest, history, metrics, status, report_time, audit_run_id,
-                                    max_age_hours).cache()
-    gates.enforce(report.filter(F.col("quality_status") != "PASS"), "serving audit failed")
-    lake.ensure_table(REPORT_TABLE, schemas.QUALITY_REPORT)
-    lake.append(report.select(*schemas.QUALITY_REPORT.fieldNames()), REPORT_TABLE)
+    report = saved(serving.quality_report(latest, history, metrics, status, report_time, audit_run_id, max_age_hours), "audit")
+    if report.filter(F.col("quality_status") != "PASS").isEmpty():
+        lake.ensure_table(REPORT_TABLE, schemas.QUALITY_REPORT)
+        lake.append(report.select(*schemas.QUALITY_REPORT.fieldNames()), REPORT_TABLE)
     return report
 
 
@@ -191,6 +235,7 @@ def run_forecast(
     horizon: int = 30,
     min_std: float = 1e-4,
     horizons: DataFrame | None = None,
+    only: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Train, select and forecast per symbol from the clean table, then write.
 
@@ -202,10 +247,9 @@ def run_forecast(
     log gets the run parameters, one ``cv_mae_<model>`` per candidate and
     the summary metrics and selected-model tag of each symbol.  ``horizons``
     (``symbol``, ``forecast_horizon``, e.g. the watchlist) sets per-symbol
-    session counts; a missing or NULL one uses ``horizon``.
+    session counts; a missing or NULL one uses ``horizon``.  ``only``
+    (``symbol``) limits a job that may leave out symbols.
     """
-    from barlake.config import FEATURE_COLUMNS, MIN_TRAINING_ROWS
-    from barlake.functions.columns import timestamp_literal
     from barlake.operators import calendar, forecasting, recursion, training
 
     clean = read_clean(lake)
@@ -214,6 +258,8 @@ def run_forecast(
         found = {r["symbol"] for r in clean.select("symbol").distinct().collect()}
         if set(symbols) - found:
             raise gates.GateError(f"no clean bars for requested symbols: {sorted(set(symbols) - found)}")
+    if only is not None:
+        clean = clean.join(only.select("symbol").distinct(), "symbol", "left_semi")
     gates.require_rows(clean, CLEAN_TABLE)
     series = training.training_series(clean)
     violations = training.series_violations(series)
@@ -256,8 +302,8 @@ def run_forecast(
         .select("symbol", "selected_model", "best_cv_mae", "pred_std",
                 F.col("train_rows").cast("bigint").alias("train_rows"), F.lit(run_id).alias("pipeline_run_id"))
     ).checkpoint(eager=True)
-    _replace_symbols(lake, FORECAST_TABLE, fc, fc.schema)
-    _replace_symbols(lake, FORECAST_METRICS_TABLE, metrics, metrics.schema)
+    replace_symbols(lake, FORECAST_TABLE, fc, fc.schema)
+    replace_symbols(lake, FORECAST_METRICS_TABLE, metrics, metrics.schema)
 
     ts = timestamp_literal(run_time)
     forecast_rows = fc.groupBy("symbol").agg(F.count(F.lit(1)).cast("double").alias("forecast_rows"))
@@ -293,4 +339,40 @@ def run_forecast(
     dropped = violations.select("symbol", F.col("rule").alias("reason")).unionByName(
         short.select("symbol", F.lit("short_history").alias("reason"))
     ).unionByName(flat.select("symbol", F.lit("flat_forecast").alias("reason")))
-    return {"forecast": lake.read(FORECAST_TABLE), "metrics": lake.read(FORECAST_METRICS_TABLE), "dropped": dropped}
+    return {"forecast": lake.read(FORECAST_TABLE), "metrics": lake.read(FORECAST_METRICS_TABLE), "dropped": dropped,
+            "trained": selected.join(spread, "symbol")}
+
+
+def forecast_requests(lake: Lakehouse, watchlist: DataFrame, holidays: DataFrame, run_id: str, run_time: dt.datetime,
+                      min_std: float = 1e-4) -> DataFrame:
+    """Forecast every active symbol of ``watchlist`` over its own horizon; returns what became of each.
+
+    ``outcome`` is the first that applies of no_bars, bad_series, short_history
+    and trained.  A failing symbol leaves the others as they are.  A flat
+    forecast counts as trained, but no row of it is written.
+    """
+    from barlake.operators import training
+
+    horizon = F.when(F.col("forecast_horizon") >= 1, F.col("forecast_horizon")).otherwise(30).cast("int")
+    requested = saved(watchlist.filter("is_active").select("symbol", horizon.alias("forecast_horizon")), "requested")
+    series = training.training_series(read_clean(lake).join(requested, "symbol", "left_semi"))
+    bars = series.groupBy("symbol").agg(F.count(F.lit(1)).alias("bars"))
+    rows = training.training_rows(training.forecast_features(series)).groupBy("symbol").agg(F.count(F.lit(1)).alias("train_rows"))
+    broken = training.series_violations(series).select("symbol", F.lit(True).alias("broken")).distinct()
+    outcome = (F.when(F.col("bars").isNull(), "no_bars").when(F.col("broken"), "bad_series")
+               .when(F.col("train_rows") < MIN_TRAINING_ROWS, "short_history").otherwise("trained"))
+    found = saved(requested.join(bars, "symbol", "left").join(rows, "symbol", "left").join(broken, "symbol", "left")
+                  .withColumn("train_rows", F.coalesce("train_rows", F.lit(0)))
+                  .select("symbol", "forecast_horizon", outcome.alias("outcome"), "train_rows"), "outcomes")
+    fit = found.filter("outcome = 'trained'")
+    if fit.isEmpty():
+        trained = lake.spark.createDataFrame([], "symbol string, selected_model string, best_cv_mae double, pred_std double")
+    else:
+        trained = run_forecast(lake, holidays, run_id, run_time, min_std=min_std, horizons=fit, only=fit)["trained"]
+    written = F.when((F.col("outcome") == "trained") & ~F.coalesce(F.col("pred_std") < min_std, F.lit(False)), F.col("forecast_horizon")).otherwise(0)
+    log = found.join(trained, "symbol", "left").select(
+        "symbol", "forecast_horizon", "outcome", "train_rows", written.cast("bigint").alias("forecast_rows"),
+        "selected_model", "best_cv_mae", "pred_std")
+    log = saved(log, "requests")
+    lake.append(log.withColumn("pipeline_run_id", F.lit(run_id)), REQUESTS_TABLE)
+    return log

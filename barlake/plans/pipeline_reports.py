@@ -7,12 +7,13 @@ in a new folder under the session's shared checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barlake import schemas
 from barlake.config import CLEAN_COLUMNS, RAW_COLUMNS, REPORT
-from barlake.operators import quality, serving
+from barlake.operators import features, quality, serving, versions
 from barlake.plans import jobs
-from barlake.plans.common import raw_bars
+from barlake.plans.common import clean_prices, raw_bars
 from barlake.session import scratch_path
 from barlake.sources.tables import Lakehouse, read_table
 
@@ -37,7 +38,7 @@ def refine_rerun(spark: SparkSession, root: str) -> DataFrame:
     """
     lake = fresh_lakehouse(spark)
     raw = raw_bars(spark, root)
-    jobs.upsert_clean(lake, quality.classified_bars(raw))
+    jobs.upsert_clean(lake, versions.latest_versions(quality.valid_rows(quality.classified_bars(raw))))
     jobs.run_refine(lake, raw)
     jobs.run_refine(lake, raw)
     return lake.read(jobs.REJECTS_TABLE).select(*schemas.REJECTS.fieldNames())
@@ -107,14 +108,41 @@ def upsert_serving_status(spark: SparkSession, root: str) -> DataFrame:
     return _published(spark, root).read(jobs.STATUS_TABLE).select(*schemas.STATUS.fieldNames())
 
 
-def audit_serving(spark: SparkSession, root: str) -> DataFrame:
-    """The quality report that the audit job appends after publishing every stored run.
+def publish_newest_run(spark: SparkSession, root: str) -> DataFrame:
+    """The serving history after the newest run is published over all earlier ones, under the publisher's id."""
+    forecasts, summaries = (read_table(spark, root, t) for t in ("model_forecasts", "forecast_summaries"))
+    lake = fresh_lakehouse(spark)
+    newest = forecasts.agg(F.max(serving.run_order()).alias("r")).first()["r"]
+    if newest is None:
+        jobs.run_publish(lake, forecasts, summaries)
+        return lake.read(jobs.HISTORY_TABLE, schemas.HISTORY_STORED).select(*schemas.HISTORY.fieldNames())
+    is_newest = (F.col("run_ts") == F.lit(newest["run_ts"])) & (F.col("pipeline_run_id") == newest["pipeline_run_id"])
+    jobs.run_publish(lake, forecasts.filter(~is_newest), summaries.filter(~is_newest))
+    jobs.publish_run(lake, forecasts.filter(is_newest), summaries.filter(is_newest), REPORT.publisher_run_id, REPORT.publish_time)
+    return lake.read(jobs.HISTORY_TABLE, schemas.HISTORY_STORED).select(*schemas.HISTORY.fieldNames())
+
+
+def incremental_refine(spark: SparkSession, root: str) -> DataFrame:
+    """The clean table after bars ingested since a day are merged into what earlier ones gave."""
+    lake, raw = fresh_lakehouse(spark), raw_bars(spark, root)
+    jobs.run_refine(lake, raw.filter(F.col("ingestion_date") < F.lit(REPORT.refine_since)))
+    jobs.run_refine(lake, raw, since=REPORT.refine_since)
+    return jobs.read_clean(lake)
 
-    One row per symbol; if any symbol fails, the job raises and writes nothing.
-    """
-    lake = _published(spark, root)
-    jobs.run_audit(lake, REPORT.run_time, REPORT.audit_run_id)
-    return lake.read(jobs.REPORT_TABLE).select(*schemas.QUALITY_REPORT.fieldNames())
+
+def cluster_features(spark: SparkSession, root: str) -> DataFrame:
+    """Files of the daily feature table laid out by symbol and by date: rows and ranges of each."""
+    lake = fresh_lakehouse(spark)
+    lake.write_grid(features.daily_features(clean_prices(spark, root)), jobs.CLUSTERED_TABLE, "symbol", "date", (7, 8))
+    rows = lake.read(jobs.CLUSTERED_TABLE, schemas.DAILY).select("symbol", "date", F.col("_metadata.file_name").alias("file_name"))
+    return rows.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("rows"), *[f(c).alias(f"{n}_{c}") for c in ("symbol", "date") for n, f in (("min", F.min), ("max", F.max))])
+
+
+def audit_serving(spark: SparkSession, root: str) -> DataFrame:
+    """The audit's report after publishing every stored run: PASS or FAIL for each symbol."""
+    report = jobs.run_audit(_published(spark, root), REPORT.run_time, REPORT.audit_run_id)
+    return report.select(*schemas.QUALITY_REPORT.fieldNames())
 
 
 def log_model_runs(spark: SparkSession, root: str) -> DataFrame:
@@ -125,6 +153,14 @@ def log_model_runs(spark: SparkSession, root: str) -> DataFrame:
     return lake.read(jobs.RUN_LOG_TABLE).select(*schemas.RUN_LOG.fieldNames())
 
 
+def forecast_watchlist(spark: SparkSession, root: str) -> DataFrame:
+    """What became of the forecast of each active watched symbol over its own horizon."""
+    lake = fresh_lakehouse(spark)
+    jobs.run_refine(lake, raw_bars(spark, root))
+    return jobs.forecast_requests(lake, read_table(spark, root, "watchlist"), read_table(spark, root, "exchange_holidays"),
+                                  REPORT.forecast_run_id, REPORT.run_time)
+
+
 def forecast_prices(spark: SparkSession, root: str) -> DataFrame:
     """The forecast table written by the forecast job over a refined lakehouse."""
     lake = fresh_lakehouse(spark)

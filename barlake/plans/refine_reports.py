@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.config import REPORT
-from barlake.operators import quality, versions
+from barlake.operators import history, quality, versions
 from barlake.operators.quality import conform_bars
-from barlake.plans.common import classified, clean_prices, raw_bars
+from barlake.plans.common import classified, clean_prices, raw_bars, symbol_prices
 
 
 def conform_bars_report(spark: SparkSession, root: str) -> DataFrame:
@@ -57,12 +57,14 @@ def upsert_prices(spark: SparkSession, root: str) -> DataFrame:
 
 def query_prices(spark: SparkSession, root: str) -> DataFrame:
     """One symbol's clean date, close, volume, adjusted close over an inclusive range."""
-    clean = clean_prices(spark, root)
     return (
-        clean.filter(
-            (F.col("symbol") == F.lit(REPORT.symbol))
-            & F.col("date").between(F.lit(REPORT.prices_start), F.lit(REPORT.prices_end))
-        )
+        symbol_prices(spark, root, REPORT.symbol)
+        .filter(F.col("date").between(F.lit(REPORT.prices_start), F.lit(REPORT.prices_end)))
         .select("date", "close", "volume", "adj_close")
         .orderBy("date")
     )
+
+
+def bar_history_as_known(spark: SparkSession, root: str) -> DataFrame:
+    """Every state that each bar was known in, and from when to when."""
+    return history.bar_history(quality.valid_rows(classified(spark, root)))

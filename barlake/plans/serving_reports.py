@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barlake.config import REPORT
 from barlake.functions.columns import timestamp_literal
 from barlake.operators import serving
+from barlake.plans.pipeline_reports import publish_forecasts
 from barlake.sources.tables import read_table
 
 
@@ -71,8 +72,8 @@ def forecast_freshness(spark: SparkSession, root: str) -> DataFrame:
 
 
 def query_latest(spark: SparkSession, root: str) -> DataFrame:
-    """Consumer query over the latest-forecast table."""
-    return serving_tables(spark, root)["latest"].select(
+    """Consumer query over the published view of the latest forecasts."""
+    return publish_forecasts(spark, root).select(
         "symbol", "next_trading_day", "predicted_close", "predicted_low_80",
         "predicted_high_80", "model_name", "cv_mae", "exposed_ts",
     )

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barlake import schemas
-from barlake.config import CLEAN_COLUMNS
+from barlake.config import CLEAN_COLUMNS, RAW_COLUMNS
 from barlake.plans import jobs
 from barlake.session import scratch_path
-from barlake.sources.tables import Lakehouse
-from barlake.streaming import refine
+from barlake.sources.tables import Lakehouse, table_stream
+from barlake.streaming import landing, refine
 
 
 def _run(spark: SparkSession, root: str, gold: bool) -> Lakehouse:
@@ -39,3 +39,11 @@ def stream_ingest_watermark(spark: SparkSession, root: str) -> DataFrame:
     stream = refine.raw_stream(spark, f"{root.rstrip('/')}/raw_bars.parquet")
     refine.watermark_stream(lake, stream, scratch_path(spark, "stream-marks-checkpoint"))
     return lake.read(refine.WATERMARK_TABLE).select("source_symbol", "last_bar_date", "rows")
+
+
+def feed_bars_landing(spark: SparkSession, root: str) -> DataFrame:
+    """The raw bar table after all vendor download files have landed in it as a stream."""
+    lake = Lakehouse(spark, scratch_path(spark, "landing-lakehouse"))
+    files = table_stream(spark, f"{root.rstrip('/')}/feed_files.parquet", schemas.FEED_FILES)
+    landing.land_files(lake, files, scratch_path(spark, "landing-checkpoint"))
+    return lake.read(jobs.RAW_TABLE, schemas.RAW).select(*RAW_COLUMNS)

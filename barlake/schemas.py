@@ -24,6 +24,10 @@ RAW = _schema(
     ("ingestion_run_id", StringType()), ("ingestion_ts", TimestampType()), ("ingestion_date", DateType()),
 )
 
+FEED_FILES = _schema(
+    ("file_name", StringType()), ("landed_ts", TimestampType()), ("symbol", StringType()), ("content", StringType()),
+)
+
 CLEAN = _schema(
     ("symbol", StringType()), ("date", DateType()), ("open", DoubleType()), ("high", DoubleType()),
     ("low", DoubleType()), ("close", DoubleType()), ("adj_close", DoubleType()), ("volume", LongType()),
@@ -60,6 +64,9 @@ HISTORY = _schema(
     ("pipeline_run_id", StringType()),
 )
 
+#: The history as stored: partitioned by the month that is forecast, so a run rewrites only the months it reaches.
+HISTORY_STORED = StructType(HISTORY.fields + [StructField("forecast_month", StringType(), True)])
+
 LATEST = _schema(
     ("symbol", StringType()), ("next_trading_day", DateType()), ("predicted_close", DoubleType()),
     ("predicted_low_80", DoubleType()), ("predicted_high_80", DoubleType()), ("model_name", StringType()),

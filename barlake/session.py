@@ -66,6 +66,24 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{root}/barlake/{purpose}-{uuid.uuid4().hex}"
 
 
+def saved(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back.
+
+    Later jobs start from the written rows: they don't compute them again,
+    and a lost executor takes nothing with it.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def file_system(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path``, and ``path`` as it takes it: works for every store Spark reads."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()), found
+
+
 def local_path(path: str) -> str | None:
     """The local file-system path of ``path`` or None for remote schemes."""
     if path.startswith("file:"):

@@ -9,6 +9,9 @@ Writes follow three patterns:
   rewritten (dynamic partition overwrite), so forecasting or refining one
   set of symbols never wipes the others.  Because Spark refuses to
   overwrite files it is reading, the rows are staged first;
+* whole replace of a small table without partitions: the new rows become a
+  new version beside the old one, and readers take the newest version that is
+  complete, so a job that stops midway leaves the table as it was;
 * clustering: a rewrite of a table range-partitioned and sorted on its
   keys, which compacts files and co-locates rows for range pruning.
 """
@@ -23,7 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barlake.session import local_path, scratch_path
+from barlake.operators import layout
+from barlake.operators.gates import GateError
+from barlake.session import file_system, local_path, scratch_path
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -39,9 +44,9 @@ def read_price_feed(
     symbols: list[str] | None = None,
     start: dt.date | None = None,
 ) -> DataFrame:
-    """Landed vendor bars, optionally restricted to symbols and a start day.
+    """Landed vendor bars, optionally restricted to symbols and a start day; fails if none is left.
 
-    Bar stamps of a day are at its midnight or later, so both filters compare
+    Symbols match exactly, and values stay as they landed.  Bar stamps of a day are at its midnight or later, so both filters compare
     columns with literals, reach the Parquet scan and skip row groups.
     """
     reader = spark.read.format(fmt)
@@ -52,9 +57,20 @@ def read_price_feed(
         df = df.filter(F.col("symbol").isin(list(symbols)))
     if start is not None:
         df = df.filter(F.col("date") >= F.lit(dt.datetime(start.year, start.month, start.day, tzinfo=dt.timezone.utc)))
+    if df.isEmpty():
+        raise GateError(f"no landed bars for {symbols or 'any symbol'} from {start or 'the first day'} on")
     return df
 
 
+def table_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1_000) -> DataFrame:
+    """The Parquet files at ``path``, a folder or a single file, as a stream of rows."""
+    fs, found = file_system(spark, path)
+    if fs.exists(found) and fs.getFileStatus(found).isFile():
+        # Spark streams folders and patterns only; this pattern matches nothing but the file.
+        path = f"{path[:-1]}[{path[-1]}]"
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+
+
 class Lakehouse:
     """Parquet tables under ``root``, addressed as ``layer.table``."""
 
@@ -73,10 +89,17 @@ class Lakehouse:
             return os.path.isdir(lp) and any(
                 not f.startswith((".", "_")) or f == "_SUCCESS" for f in os.listdir(lp)
             )
-        jvm = self.spark._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
+        fs, found = file_system(self.spark, path)
+        return fs.exists(found)
+
+    def _versions(self, name: str) -> list[str]:
+        """Complete versions of a table that is replaced whole, oldest first."""
+        fs, found = file_system(self.spark, f"{self.path(name)}/version-*/_SUCCESS")
+        return sorted(str(s.getPath().getParent().toString()) for s in fs.globStatus(found) or [])
+
+    def files(self, name: str) -> str:
+        """Folder that holds the current files of ``name``."""
+        return (self._versions(name) or [self.path(name)])[-1]
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """Read ``name``; a declared ``schema`` also fixes partition column types
@@ -84,7 +107,7 @@ class Lakehouse:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.path(name))
+        return reader.parquet(self.files(name))
 
     def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
         if self.exists(name):
@@ -107,79 +130,72 @@ class Lakehouse:
         writer.parquet(self.path(name))
 
     def replace(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = (),
-                one_file_per_partition: bool = False) -> None:
+                one_file_per_partition: bool = False, order_by: tuple[str, ...] = ()) -> None:
         """Replace ``name``; with ``partition_by``, only the partitions in ``df``.
 
-        ``df`` may read from ``name`` itself: its rows are then staged under
-        the shared checkpoint folder and copied in from there.  A new table
-        is written directly.  ``one_file_per_partition`` hashes rows on the
-        partition columns first, so each partition value lands in one file;
+        ``df`` may read from ``name`` itself: the rows of a partitioned table
+        are then staged under the shared checkpoint folder and copied in from
+        there, and a table without partitions gets a new version.  Versions
+        that other runs wrote are left for the store's own clean-up rules.
+        ``one_file_per_partition`` hashes rows on the partition columns first;
         use it only where a partition's size is bounded (e.g. one symbol's
-        daily bars).
+        daily bars).  ``order_by`` gives each file a range of these columns.
         """
-        target = self.path(name)
-        if one_file_per_partition and partition_by:
+        if order_by:
+            df = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+        elif one_file_per_partition and partition_by:
             df = df.repartition(*partition_by)
+        if not partition_by:
+            number = 1 + max((int(v.rpartition("-")[2]) for v in self._versions(name)), default=0)
+            df.write.mode("overwrite").parquet(f"{self.path(name)}/version-{number:010d}")
+            return
         if not self.exists(name):
-            writer = df.write.mode("overwrite")
-            if partition_by:
-                writer = writer.partitionBy(*partition_by)
-            writer.parquet(target)
+            df.write.mode("overwrite").partitionBy(*partition_by).parquet(self.path(name))
             return
         staged = scratch_path(self.spark, "stage")
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(staged)
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(staged)
         # The schema is stated: inference would turn tickers like 007 into numbers, and fails without files.
         rows = self.spark.read.schema(df.schema).parquet(staged)
-        out = rows.write.mode("overwrite")
-        if partition_by:
-            out = out.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-        out.parquet(target)
+        if order_by:
+            rows = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partition_by).parquet(self.path(name)))
         self._remove(staged)
 
-    def cluster(self, name: str, keys: tuple[str, ...], files: int | None = None,
-                partition_by: tuple[str, ...] = (), schema: StructType | None = None) -> None:
+    def cluster(self, name: str, keys: tuple[str, ...], partition_by: tuple[str, ...] = (),
+                schema: StructType | None = None) -> None:
         """Rewrite ``name`` range-partitioned and sorted on ``keys``.
 
         Range partitioning gives each output file a disjoint key range and
         the sort orders rows inside it, so Parquet min/max statistics prune
         row groups for key and range predicates.  The row multiset is
         unchanged.  Partitions are swapped only once all of them are written,
-        so a job that stops early leaves a partitioned table as it was; of an
-        unpartitioned one, the staged copy remains.
+        so a job that stops early leaves the table as it was.
         """
-        df = self.read(name, schema)
-        n = files or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         order = tuple(partition_by) + tuple(k for k in keys if k not in partition_by)
-        clustered = df.repartitionByRange(n, *keys).sortWithinPartitions(*order)
-        staged = scratch_path(self.spark, "cluster")
-        writer = clustered.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(staged)
-        # The copy keeps the key order inside each file: the explicit sort
-        # starts with the partition columns, so the writer adds no sort of
-        # its own that could reorder rows within a partition value.
-        keys_first = tuple(partition_by) + tuple(k for k in keys if k not in partition_by)
-        copied = self.spark.read.schema(df.schema).parquet(staged).sortWithinPartitions(*keys_first)
-        final = copied.write.mode("overwrite")
-        if partition_by:
-            final = final.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-        final.parquet(self.path(name))
-        self._remove(staged)
+        self.replace(self.read(name, schema), name, partition_by, order_by=order)
+
+    def write_grid(self, df: DataFrame, name: str, first: str, second: str, sides: tuple[int, int]) -> None:
+        """Write ``df`` so that a filter on ``first`` alone, or on ``second`` alone, reads few files.
+
+        Files form a grid: ranges of ``first`` with about equally many rows,
+        each cut into such ranges of ``second``.  Neither column may be NULL.
+        """
+        across, down = sides
+        order = ("_cell", first, second)
+        cells = layout.grid_cells(df, first, second, across, down)
+        self.replace(cells.repartitionById(across * down, F.col("_cell")).sortWithinPartitions(*order).drop("_cell"), name)
 
     def publish_view(self, view: str, name: str) -> None:
         """Give consumers a stable SQL name over the current files of ``name``.
 
         The table is registered in the session catalog as an external table
-        over its folder (dropping it removes only the registration), and the
+        over its current folder (dropping it removes only the registration), and the
         view is re-pointed at it, so SQL clients keep one name across runs.
         """
         source = f"{view}_source"
         self.spark.sql(f"DROP TABLE IF EXISTS {source}")
-        self.spark.catalog.createTable(source, path=self.path(name), source="parquet")
+        self.spark.catalog.createTable(source, path=self.files(name), source="parquet")
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {source}")
 
     def _remove(self, staged: str) -> None:
@@ -188,6 +204,5 @@ class Lakehouse:
         if lp is not None:
             shutil.rmtree(lp, ignore_errors=True)
             return
-        jvm = self.spark._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(staged)
-        hpath.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(hpath, True)
+        fs, found = file_system(self.spark, staged)
+        fs.delete(found, True)

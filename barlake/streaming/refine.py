@@ -22,19 +22,19 @@ from barlake.config import CLEAN_COLUMNS
 from barlake.functions.columns import utc_day
 from barlake.operators import features, quality, versions
 from barlake.plans import jobs
-from barlake.sources.tables import Lakehouse
+from barlake.session import saved
+from barlake.sources.tables import Lakehouse, table_stream
 
 STREAM_REJECTS_TABLE = "silver.stream_rejects"
 WATERMARK_TABLE = "bronze.ingest_marks"
 
+#: Bars after a changed one whose features it may change: the longest average has 50.
+FEATURE_REACH = 50
+
 
 def raw_stream(spark: SparkSession, path: str, files_per_batch: int = 1_000) -> DataFrame:
-    """Raw bars as a stream of the Parquet files at ``path``, a folder or a single file."""
-    return (
-        spark.readStream.schema(schemas.RAW)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(path)
-    )
+    """Raw bars as a stream of the Parquet files at ``path``."""
+    return table_stream(spark, path, schemas.RAW, files_per_batch)
 
 
 def _merge_batch(lake: Lakehouse, batch: DataFrame, batch_id: int) -> DataFrame:
@@ -70,23 +70,23 @@ def refine_stream(lake: Lakehouse, stream: DataFrame, checkpoint: str, gold: boo
 
 
 def refresh_affected_features(lake: Lakehouse, changed: DataFrame) -> None:
-    """Recompute daily features only from each changed symbol's earliest changed bar on.
+    """Recompute the daily features that ``changed`` bars (symbol, date) can affect.
 
-    A bar's features look back at most 50 bars, so bars before the earliest
-    changed date keep their rows; the symbol's later rows are recomputed
-    from the clean table and replace the old ones.
+    These are the changed bars' own and those of the 50 bars after each.  They
+    are computed from the 50 bars before, not from the symbol's whole history,
+    and only the years they lie in are rewritten.
     """
-    starts = changed.groupBy("symbol").agg(F.min("date").alias("_from"))
-    clean = jobs.read_clean(lake).join(starts.select("symbol"), "symbol", "left_semi")
-    fresh = features.daily_features(clean).join(starts, "symbol").filter(F.col("date") >= F.col("_from"))
-    current = lake.read(jobs.DAILY_TABLE, schemas.DAILY) if lake.exists(jobs.DAILY_TABLE) else None
-    fresh = fresh.drop("_from")
-    if current is not None:
-        kept = current.join(starts, "symbol").filter(F.col("date") < F.col("_from")).drop("_from")
-        rows = kept.unionByName(fresh.select(*kept.columns))
-    else:
-        rows = fresh
-    lake.replace(rows, jobs.DAILY_TABLE, partition_by=("symbol",), one_file_per_partition=True)
+    bars = features.series_window()
+    clean = jobs.read_clean(lake).join(changed.select("symbol").distinct(), "symbol", "left_semi")
+    marked = clean.join(changed.select("symbol", "date", F.lit(True).alias("_changed")), ["symbol", "date"], "left")
+    affected = marked.withColumn("_affected", F.max("_changed").over(bars.rowsBetween(-FEATURE_REACH, 0)))
+    needed = affected.withColumn("_needed", F.max("_affected").over(bars.rowsBetween(0, FEATURE_REACH))).filter("_needed")
+    fresh = features.daily_features(needed.select(*CLEAN_COLUMNS, "_affected")).filter("_affected").drop("_affected")
+    names = schemas.DAILY.fieldNames()
+    rows = saved(fresh.select(*names), "features")
+    stored = lake.read_or_empty(jobs.DAILY_TABLE, schemas.DAILY).join(rows.select("year").distinct(), "year", "left_semi")
+    kept = stored.select(*names).join(rows, ["symbol", "date"], "left_anti")
+    lake.replace(kept.unionByName(rows), jobs.DAILY_TABLE, partition_by=("year",), order_by=jobs.DAILY_ORDER)
 
 
 def watermark_stream(lake: Lakehouse, stream: DataFrame, checkpoint: str):
