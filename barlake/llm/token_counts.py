@@ -21,13 +21,21 @@ from barlake.llm.tokens import ID_TYPE, PlainWordTokenizer, encoded
 from barlake.session import scratch_path
 
 
-def write_flat_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> DataFrame:
-    """Write the ids of ``docs`` to flat files, each document followed by ``end_id``.
+def id_type(tokenizer: str) -> np.dtype:
+    """The smallest little-endian unsigned integers that hold every id of the vocabulary."""
+    from tokenizers import Tokenizer
+
+    largest = max(Tokenizer.from_file(tokenizer).get_vocab().values())
+    return np.dtype("<u2" if largest < 1 << 16 else ID_TYPE)
+
+
+def write_flat_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, kind: np.dtype = ID_TYPE) -> DataFrame:
+    """Write the ids of ``docs`` to flat files of ``kind`` integers, each document followed by ``end_id``.
 
     ``end_id`` is a special token's id; a text that spells the token out doesn't get it.
     Returns doc_id, path and position (which document of its file it is).
     """
-    end = np.array([end_id], ID_TYPE).tobytes()
+    end = np.array([end_id], kind).tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path = out = None
@@ -38,7 +46,7 @@ def write_flat_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
             if out is None:
                 path, out = create(folder, ".ids")
             for tokens in ids:
-                out.write(tokens + end)
+                out.write(np.frombuffer(tokens, ID_TYPE).astype(kind).tobytes() + end)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"), "path": [path] * len(ids),
                 "position": pa.array(range(written, written + len(ids)), pa.int64())})
@@ -50,7 +58,7 @@ def write_flat_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
     return saved(rows.mapInArrow(write, "doc_id long, path string, position long"), "flat-tokens")
 
 
-def count_tokens(files: DataFrame, end_id: int, block_tokens: int = 4 << 20) -> DataFrame:
+def count_tokens(files: DataFrame, end_id: int, block_tokens: int = 4 << 20, kind: np.dtype = ID_TYPE) -> DataFrame:
     """path, position, start and n_tokens of each document of flat ``files`` (path).
 
     ``start`` counts the ids before the document in its file and ``n_tokens``
@@ -64,15 +72,15 @@ def count_tokens(files: DataFrame, end_id: int, block_tokens: int = 4 << 20) ->
         for batch in batches:
             for path in batch["path"]:
                 with open_file(path) as source:
-                    blocks = np.arange(-(-source.size() // (block_tokens * ID_TYPE.itemsize)))
+                    blocks = np.arange(-(-source.size() // (block_tokens * kind.itemsize)))
                 yield pd.DataFrame({"path": path, "block": blocks})
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, block in batch.itertuples(index=False):
                 with open_file(path) as source:
-                    source.seek(block * block_tokens * ID_TYPE.itemsize)
-                    ids = np.frombuffer(source.read(block_tokens * ID_TYPE.itemsize), ID_TYPE)
+                    source.seek(block * block_tokens * kind.itemsize)
+                    ids = np.frombuffer(source.read(block_tokens * kind.itemsize), kind)
                 yield pd.DataFrame({"path": [path], "block": [block],
                                     "ends": [np.flatnonzero(ids == end_id) + block * block_tokens]})
 
@@ -96,6 +104,7 @@ def document_token_counts(docs: DataFrame, tokenizer: str, end_id: int) -> DataF
 
     Null texts count as empty: no tokens.
     """
-    written = write_flat_tokens(docs, scratch_path(docs.sparkSession, "flat"), tokenizer, end_id)
-    counted = count_tokens(written.select("path"), end_id)
+    kind = id_type(tokenizer)
+    written = write_flat_tokens(docs, scratch_path(docs.sparkSession, "flat"), tokenizer, end_id, kind)
+    counted = count_tokens(written.select("path"), end_id, kind=kind)
     return written.join(counted, ["path", "position"]).select("doc_id", "n_tokens")
