@@ -79,13 +79,13 @@ def subtree_totals(nodes: DataFrame, values: list[str]) -> DataFrame:
         goes = ((F.col("open") == 1) & F.col("parent").isNotNull()
                 & (drawn("node") < drawn("child")) & (drawn("node") < drawn("parent")))
         gone = inner.filter(goes).select(
-            F.col("node").alias("parent"), F.col("parent").alias("above"), *[F.col(v).alias(f"held_{v}") for v in values],
+            F.col("child").alias("node"), F.col("node").alias("gone"), F.col("parent").alias("above"),
+            *[F.col(v).alias(f"held_{v}") for v in values],
             *[F.col(f"on_way_{v}").alias(f"passed_{v}") for v in values])
-        smaller = saved(inner.filter(~goes).join(gone, "parent", "left").select(
+        smaller = saved(inner.filter(~goes).join(gone, "node", "left").select(
             "node", F.coalesce("above", "parent").alias("parent"), "open", *values,
             *[(F.col(f"on_way_{v}") + F.coalesce(F.col(f"held_{v}") + F.col(f"passed_{v}"), F.lit(0))).alias(f"on_way_{v}") for v in values],
-            F.when(F.col("above").isNotNull(), F.col("parent")).alias("gone"),
-            *[(F.col(f"on_way_{v}") + F.col(f"held_{v}")).alias(f"more_{v}") for v in values]), "smaller-tree")
+            "gone", *[(F.col(f"on_way_{v}") + F.col(f"held_{v}")).alias(f"more_{v}") for v in values]), "smaller-tree")
         rounds.append((tree.filter(leaf).select("node", *values), smaller.filter("gone is not null")))
         tree = smaller.select(*tree.columns)
 
