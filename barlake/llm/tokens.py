@@ -128,12 +128,19 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
 
 def encoded(batches: Iterator[pa.RecordBatch], tokenizer: str, kind: type[WordTokenizer] = WordTokenizer
             ) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Batches of (doc_id, text) with the ids of each text."""
+    """Batches of (doc_id, text) with the ids of each text.
+
+    Words are forgotten when the task ends: Spark keeps its workers, and what
+    they remember would take memory from all later jobs.
+    """
     model = opened(kind, tokenizer)
-    for batch in batches:
-        for start, end in slices(batch.column("text")):
-            part = batch.slice(start, end - start)
-            yield part, model.encode(part.column("text"))
+    try:
+        for batch in batches:
+            for start, end in slices(batch.column("text")):
+                part = batch.slice(start, end - start)
+                yield part, model.encode(part.column("text"))
+    finally:
+        model.known = {}
 
 
 def in_id_order(docs: DataFrame) -> DataFrame:
@@ -166,18 +173,19 @@ FILE_MAGIC = b"TOKZSTD1"
 _FILES = "path string, first_id long, documents long, tokens long"
 
 
-def train_dictionary(docs: DataFrame, tokenizer: str, width: int, sample_rows: int = 2_000,
+def train_dictionary(docs: DataFrame, tokenizer: str, width: int, sample_rows: int = 2_000, longest_text: int = 20_000,
                      dictionary_bytes: int = 64 << 10) -> bytes:
     """A shared dictionary from a random sample of about ``sample_rows`` documents.
 
     The dictionary only affects how small the files become.  It is trained on
-    documents of up to 20,000 characters, since long ones compress well alone.
+    documents of up to ``longest_text`` characters, since long ones compress
+    well alone.
     A sample too small to train on gives an empty dictionary, which
     compresses without one.
     """
     import zstandard
 
-    rows = docs.filter(F.length("text") <= 20_000).select("text")
+    rows = docs.filter(F.length("text") <= longest_text).select("text")
     total = docs.select("doc_id").count()
     sample = rows.sample(min(1.0, 1.2 * sample_rows / max(total, 1)), seed=7).limit(sample_rows)
     texts = pa.array([r.text for r in sample.collect()], pa.string())
