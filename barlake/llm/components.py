@@ -59,8 +59,8 @@ def links_within(items: DataFrame, by: list[str], tiles: Column, near: Callable)
     """Compare all ``items`` (node, copies, data) of equal ``by``; one row per tile pair and linked node.
 
     ``tiles`` is an aggregate that says into how many tiles a group is dealt.
-    Every pair of tiles is a task's work of its own, so a group's size bounds
-    neither memory nor the number of tasks.  ``near(left, right)`` gives the
+    Every pair of tiles is a task's work of its own and dealt out as such, not
+    by group, so a group's size bounds neither memory nor the number of tasks.  ``near(left, right)`` gives the
     positions of linked pairs.  Instead of pairs, each node's ``links`` (its
     partners, as often as they occur) and its ``root`` in the tile pair are
     returned: at most one row per node however many links there are.
@@ -69,7 +69,7 @@ def links_within(items: DataFrame, by: list[str], tiles: Column, near: Callable)
     dealt = items.join(groups, by).withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int"))
     pairs = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
         *by, F.least("tile", "other").alias("first"), F.greatest("tile", "other").alias("second"),
-        "tile", "node", "copies", "data")
+        "tile", "node", "copies", "data").repartition(*by, "first", "second")
 
     def compare(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("node", ignore_index=True)

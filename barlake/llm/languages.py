@@ -8,12 +8,13 @@ texts are judged whole.  The network is trained in numpy on labelled text.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.llm.tokens import slices
@@ -28,9 +29,9 @@ _BATCH = 1024
 
 
 def letters_only(texts: pa.Array) -> pa.Array:
-    """Texts in lower case with every run of other characters as one space."""
+    """Texts in lower case with every run of other characters as one space; without a letter, nothing is left."""
     plain = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"[^\pL\pM]+", " ")
-    return pc.utf8_trim(plain, " ")
+    return pc.if_else(pc.match_substring_regex(plain, r"\pL"), pc.utf8_trim(plain, " "), "")
 
 
 def windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -107,46 +108,66 @@ class LanguageModel:
                 value -= rate * (1 - step / steps) * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
 
 
-def fit_languages(labelled: DataFrame, rows_per_language: int = 1_000) -> LanguageModel:
-    """A model fitted on a sample of ``labelled`` (text, lang).
+def sampled(key: str, share: Column | float, seed: int) -> Column:
+    """Whether a row is in a random ``share`` of all, by its ``key`` alone and not by where it is stored."""
+    return F.pmod(F.xxhash64(F.lit(seed), key), F.lit(1 << 30)) < F.lit(1 << 30) * share
 
-    Of each language about ``rows_per_language`` random texts are used, with
-    one excerpt of 1,000 characters at a random place each.  Rows without
-    text or language are left out; without any row, nothing can be learned
-    and a ValueError says so.
+
+def fit_languages(labelled: DataFrame, rows_per_language: int = 1_000, windows_per_text: int = 5) -> LanguageModel:
+    """A model fitted on a sample of ``labelled`` (doc_id, text, lang).
+
+    Of each language about ``rows_per_language`` random texts are used, with up
+    to ``windows_per_text`` random windows each, from anywhere in the text.
+    Rows without a letter or a language are left out.  Without any row left the
+    model knows no language.
     """
-    rows = labelled.filter("lang is not null and text is not null").select("lang", "text")
+    rows = labelled.filter("lang is not null and text is not null").select("doc_id", "lang", "text")
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
-    if not counts:
-        raise ValueError("no labelled text to learn languages from")
-    place = F.floor(F.rand(3) * F.greatest(F.length("text") - 1_000, F.lit(0))).cast("int") + 1
-    sample = (rows.sampleBy("lang", {k: min(1.0, rows_per_language / n) for k, n in counts.items()}, seed=5)
-              .select("lang", F.col("text").substr(place, F.lit(1_000)).alias("text")).toPandas())
-    languages = sorted(counts)
-    data, text = windows(letters_only(pa.array(sample["text"], pa.string())))
-    model = LanguageModel(languages)
-    if len(data):
-        model.train(data, np.array([languages.index(x) for x in sample["lang"]])[text])
+    share = F.element_at(F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, rows_per_language / n))]), F.col("lang")) \
+        if counts else F.lit(0.0)
+
+    def drawn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, end in slices(batch.column("text")):
+                part = batch.slice(start, end - start)
+                plain = letters_only(part.column("text"))
+                data, text = windows(plain)
+                chance = [np.random.default_rng(zlib.crc32(t.encode())) for t in plain.to_pylist()]
+                chosen = [c.permutation(np.flatnonzero(text == i))[:windows_per_text] for i, c in enumerate(chance)]
+                at = np.concatenate([*chosen, np.zeros(0, np.int64)]).astype(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id").take(pa.array(text[at])), part.column("lang").take(pa.array(text[at])),
+                     pa.array([x.tobytes() for x in data[at]], pa.binary())], names=["doc_id", "lang", "window"])
+
+    sample = rows.filter(sampled("doc_id", share, 5)).select(F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string"), "text")
+    found = sorted(tuple(r) for r in sample.mapInArrow(drawn, "doc_id long, lang string, window binary").collect()) if counts else []
+    model = LanguageModel(sorted({lang for _, lang, _ in found}))
+    if found:
+        data = np.frombuffer(b"".join(x for _, _, x in found), np.uint8).reshape(-1, WINDOW)
+        model.train(data, np.array([model.languages.index(lang) for _, lang, _ in found]))
     return model
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """doc_id, lang_pred and score (mean probability) of every row of ``docs``.
 
-    Null texts and those without a letter are ``und`` with a score of 0.
+    Null texts and those without a letter are ``und`` with a score of 0, and so
+    are all texts if the model knows no language.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end in slices(batch.column("text")):
                 texts = letters_only(batch.column("text").slice(start, end - start))
+                if not model.languages:
+                    texts = pa.array([""] * len(texts), pa.string())
                 data, text = windows(texts)
-                sums = np.zeros((len(texts), len(model.languages)))
+                sums = np.zeros((len(texts), max(1, len(model.languages))))
                 for i in range(0, len(data), _BATCH):
                     np.add.at(sums, text[i:i + _BATCH], model.predict(data[i:i + _BATCH]))
                 count = np.bincount(text, minlength=len(texts))
                 best = sums.argmax(axis=1)
-                names = np.where(count > 0, np.array(model.languages, object)[best], UNDETERMINED)
+                names = np.where(count > 0, np.array(model.languages or [UNDETERMINED], object)[best], UNDETERMINED)
                 score = sums[np.arange(len(texts)), best] / np.maximum(count, 1)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(start, end - start), pa.array(names, pa.string()),

@@ -134,8 +134,9 @@ def places(patterns: list[Pattern], capacity: int) -> dict[str, np.ndarray]:
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """``pieces`` with sequence_id and offset, given their ``length`` (1 to ``capacity``).
 
-    Other columns pass through, but for the names ``packing_task`` and
-    ``packing_rank``, which are taken.  An empty table gives an empty one.
+    Other columns pass through, but for the names ``packing_task``,
+    ``packing_rank``, ``before``, ``sequence_id`` and ``offset``, which are
+    taken.  An empty table gives an empty one.
     """
     names = pieces.columns
 

@@ -110,7 +110,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Language of every document by a model that a third of them, held out, never taught."""
     docs = read_table(spark, root, "documents")
     held_out = in_fold(3, 1)
-    model = languages.fit_languages(docs.filter(~held_out).select("text", "lang"))
+    model = languages.fit_languages(docs.filter(~held_out))
     return languages.identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 

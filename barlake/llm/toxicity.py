@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.llm.languages import letters_only
+from barlake.llm.languages import letters_only, sampled
 from barlake.llm.tokens import slices
 
 
@@ -122,7 +122,7 @@ class ToxicityModel:
 
     def __init__(self):
         self.weights = np.zeros(_FEATURES, np.float32)
-        self.bias = 0.0
+        self.bias = -np.inf  # until it has learned, nothing counts as toxic
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         text, feature = word_features(texts)
@@ -152,9 +152,10 @@ class ToxicityModel:
         data = np.zeros((n, len(chosen)), np.float32)
         data[text[known], column[feature[known]]] = 1
 
-        changes = []
+        # Each kind's changes are weighed by themselves, so everyday words can't use up a rare group's share.
+        swaps = []
         for kind in groups:
-            kind = column[kind]
+            changes, kind = [], column[kind]
             for i, term in enumerate(kind):
                 naming = np.flatnonzero(data[:, term])
                 for other in np.delete(kind, i):
@@ -162,14 +163,15 @@ class ToxicityModel:
                     change[term], change[other] = -1, 1
                     if len(naming):
                         changes.append(change * np.sqrt(len(naming) / (len(kind) - 1)))
-        swaps = np.array(changes, np.float32).reshape(-1, len(chosen))
+            if changes:
+                swaps.append(np.array(changes) / np.sqrt((np.array(changes)**2).sum()))
+        swaps = np.concatenate([*swaps, np.zeros((0, len(chosen)))]).astype(np.float32)
 
         weights, bias = np.zeros(len(chosen)), float(np.log((positives + 1) / (n - positives + 1)))
         mean, square = np.zeros(len(chosen) + 1), np.zeros(len(chosen) + 1)
-        scale = max(1.0, float((swaps**2).sum()))
         for step in range(1, steps + 1):
             error = 1 / (1 + np.exp(-np.clip(data @ weights.astype(np.float32) + bias, -50, 50))) - labels
-            slope = np.r_[data.T @ error.astype(np.float32) / n + 1e-4 * weights + fairness * (swaps.T @ (swaps @ weights)) / scale,
+            slope = np.r_[data.T @ error.astype(np.float32) / n + 1e-4 * weights + fairness * (swaps.T @ (swaps @ weights)),
                           error.mean()]
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
@@ -182,12 +184,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000,
     """A model fitted on the texts of about ``sample_rows`` random ``labels`` (doc_id, toxic) at most.
 
     The labels are sampled before they meet the texts, so these stay where
-    they are.  Null labels are left out; without any, every score is one half.
+    they are.  Null labels and those of unknown documents are left out; without
+    any other, every score is 0.
     """
     labels = labels.filter("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     total = labels.count()
-    chosen = labels.sample(min(1.0, sample_rows / max(total, 1)), seed=11)
-    rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id").drop("doc_id")
+    chosen = labels.filter(sampled("doc_id", min(1.0, sample_rows / max(total, 1)), 11))
+    rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id").withColumn(
+        "doc_id", F.col("doc_id").cast("long"))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -195,13 +199,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000,
                 text, feature = word_features(batch.column("text").slice(start, end - start))
                 ends = np.searchsorted(text, np.arange(end - start + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("toxic").slice(start, end - start),
+                    [batch.column("doc_id").slice(start, end - start), batch.column("toxic").slice(start, end - start),
                      pa.ListArray.from_arrays(pa.array(ends), pa.array(feature.astype(np.int32)))],
-                    names=["toxic", "features"])
+                    names=["doc_id", "toxic", "features"])
 
     model = ToxicityModel()
-    if total:
-        sample = rows.mapInArrow(features, "toxic int, features array<int>").toArrow().combine_chunks()
+    sample = rows.mapInArrow(features, "doc_id long, toxic int, features array<int>").toArrow().sort_by("doc_id").combine_chunks()
+    if len(sample):
         lists = sample.column("features").combine_chunks()
         text = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
         model.train(text, pc.list_flatten(lists).to_numpy().astype(np.int64), sample.column("toxic").to_numpy().astype(float),

@@ -107,6 +107,7 @@ def test_tokens_are_counted_across_blocks(spark, docs):
     model.encode_special_tokens = True
     written = token_counts.write_flat_tokens(docs, scratch_path(spark, "flat"), WORDS, 49407)
     expected = [(i * 3, len(model.encode(t or "", add_special_tokens=False).ids)) for i, t in enumerate(TEXTS)]
+    assert token_counts.id_type(WORDS).itemsize == 2
     for block in (7, 1 << 20):
         counted = token_counts.count_tokens(written.select("path"), 49407, block_tokens=block)
         assert counted.count() == len(TEXTS)
@@ -194,13 +195,14 @@ def test_toxicity_ignores_which_group_is_named(one, other):
 
 def test_languages_and_texts_without_letters(spark):
     said = {"en": "the cat and the dog went over there with another", "de": "der Hund und die Katze sind nicht über dem Zaun"}
-    labelled = spark.createDataFrame([(f"{t} {i}", k) for i in range(40) for k, t in said.items()], "text string, lang string")
+    labelled = spark.createDataFrame([(i, f"{t} {i}", k) for i in range(40) for k, t in said.items()],
+                                     "doc_id long, text string, lang string")
     model = languages.fit_languages(labelled)
     docs = spark.createDataFrame([(1, None), (2, "123 !"), (3, "the dog and the cat"), (4, "und die Katze nicht " * 900)],
                                  "doc_id long, text string")
     assert rows(languages.identify_languages(docs, model), "doc_id", "lang_pred") == [(1, "und"), (2, "und"), (3, "en"), (4, "de")]
-    with pytest.raises(ValueError, match="no labelled text"):
-        languages.fit_languages(labelled.limit(0))
+    unlearned = languages.fit_languages(labelled.limit(0))
+    assert {r["lang_pred"] for r in languages.identify_languages(docs, unlearned).collect()} == {"und"}
 
 
 def test_words_encode_as_in_whole_texts():
@@ -243,6 +245,40 @@ def test_vectors_equal_brute_force(spark):
     assert all(found[i[0]]["n_links"] == 0 and found[i[0]]["kept"] for i in odd)
 
 
+def test_one_group_is_dealt_out_by_tile_pairs(spark):
+    """All vectors have one label, and still many tasks share the comparisons."""
+    from pyspark import TaskContext
+    from pyspark.accumulators import AccumulatorParam
+    from pyspark.sql import functions as F
+
+    from barlake.llm.components import links_within
+
+    class Together(AccumulatorParam):
+        def zero(self, value):
+            return set()
+
+        def addInPlace(self, value1, value2):
+            return value1 | value2
+
+    tasks = spark.sparkContext.accumulator(set(), Together())
+
+    def near(left, right):
+        tasks.add({TaskContext.get().partitionId()})
+        return np.zeros(0, int), np.zeros(0, int)
+
+    items = spark.range(600).select(F.col("id").alias("node"), F.lit(1).alias("copies"), F.array(F.lit(1.0)).alias("data"), F.lit(1).alias("label"))
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in changed}
+    try:
+        for k, v in changed.items():
+            spark.conf.set(k, v)
+        links_within(items, ["label"], F.lit(8), near)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(tasks.value) > 4
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (101, 100)], "a long, b long")
     assert rows(connected_components(links), "node", "root") == [(i, 0) for i in range(1, 61)] + [(101, 100)]
