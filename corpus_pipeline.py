@@ -25,14 +25,17 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def clear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in one of the languages that ``docs`` are labelled with."""
-    found = languages.identify_languages(docs, languages.fit_languages(docs.select("text", "lang")))
+    """Documents in one of the languages that ``docs`` are labelled with; without labels, all of them."""
+    model = languages.fit_languages(docs)
+    if not model.languages:
+        return docs
+    found = languages.identify_languages(docs, model)
     unclear = (F.col("lang_pred") == languages.UNDETERMINED) | (F.col("score") < CLEAR_LANGUAGE)
     return without(docs, found.filter(unclear))
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that a model fitted on the ``labels`` table doesn't call toxic."""
+    """Documents that a model fitted on the ``labels`` table doesn't call toxic; without labels, all."""
     labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
     model = toxicity.fit_toxicity(docs, labels)
     return without(docs, toxicity.score_toxicity(docs, model).filter(F.col("score") >= TOXIC_FROM))
