@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from barlake.config import FEATURE_COLUMNS, FORECAST_HORIZON, MIN_FORECAST_STD, REPORT
 from barlake.operators import calendar, evaluation, forecasting, linear, recursion, training
 from barlake.plans.common import clean_prices
-from barlake.session import checkpoint_root
 from barlake.sources.tables import read_table
 
 
@@ -171,33 +170,6 @@ def cross_validate_models(spark: SparkSession, root: str) -> DataFrame:
     return forecasting.elastic_net_oof(_segmented(spark, root))
 
 
-def forecast_inputs(series: DataFrame, holidays: DataFrame, horizon: int = FORECAST_HORIZON):
-    """Training set, recursion state and sessions of the symbols that may be forecast.
-
-    Symbols need at least 250 training rows and a series that passes the
-    training checks.  The segmented training set is persisted because the
-    elastic net and the validation join both read it.
-    """
-    series = series.join(training.series_violations(series).select("symbol"), "symbol", "left_anti")
-    train = training.training_rows(training.forecast_features(series))
-    seg = training.with_segments(train).persist()
-    state = recursion.forecast_state(series.join(seg.select("symbol").distinct(), "symbol", "left_semi"), train)
-    state = state.persist()
-    sessions = calendar.future_sessions(state.select("symbol", "last_date"), holidays, horizon)
-    return seg, state, sessions
-
-
-def forecast_prices(spark: SparkSession, root: str) -> DataFrame:
-    """Cross-validated model choice and 30-session recursive forecast with an 80% band,
-    computed without writing any table (``jobs.run_forecast`` writes it)."""
-    seg, state, sessions = forecast_inputs(_series(spark, root), read_table(spark, root, "exchange_holidays"))
-    result = forecasting.forecast(seg, state, sessions, REPORT.forecast_run_id)
-    checkpoint_root(spark)
-    out = result["forecast"].checkpoint(eager=True)
-    flat = out.groupBy("symbol").agg(F.stddev_samp("pred_close").alias("s")).filter(F.col("s") < MIN_FORECAST_STD)
-    return out.join(flat, "symbol", "left_anti")
-
-
 def flat_forecast_check(spark: SparkSession, root: str) -> DataFrame:
     """Stored forecast runs whose predictions are nearly constant."""
     rows = read_table(spark, root, "model_forecasts").distinct()

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barlake.config import REPORT
-from barlake.operators import calendar, drawdown, features, indicators
+from barlake.operators import calendar, drawdown, features, indicators, training
 from barlake.functions.columns import pct_change
 from barlake.operators.features import daily_return_pct
 from barlake.plans.common import classified, clean_prices, symbol_prices
 from barlake.operators.quality import reject_rows
-from barlake.operators.training import training_series
 from barlake.sources.tables import read_table
 
 
@@ -38,11 +37,6 @@ def rolling_volatility(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def daily_feature_table(spark: SparkSession, root: str) -> DataFrame:
-    """The daily feature table rebuilt from the clean prices."""
-    return features.daily_features(clean_prices(spark, root))
-
-
 def monthly_bars(spark: SparkSession, root: str) -> DataFrame:
     """Monthly OHLCV and return per symbol."""
     return features.monthly_bars(clean_prices(spark, root))
@@ -164,4 +158,4 @@ def query_features(spark: SparkSession, root: str) -> DataFrame:
 
 def drawdown_report(spark: SparkSession, root: str) -> DataFrame:
     """Total return and worst fall of every symbol, with its peak, trough and recovery."""
-    return drawdown.drawdowns(training_series(clean_prices(spark, root)))
+    return drawdown.drawdowns(training.training_series(clean_prices(spark, root)))

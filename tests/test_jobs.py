@@ -1,8 +1,11 @@
 import datetime as dt
+import glob
 
+import pytest
 from pyspark.sql import functions as F
 
 from barlake import schemas
+from barlake.operators.gates import GateError
 from barlake.plans import jobs
 from barlake.plans.common import clean_prices
 from barlake.sources.tables import Lakehouse, read_table
@@ -58,10 +61,6 @@ def test_gold_job_replaces_tables(spark, small, tmp_root):
 
 
 def test_forecast_job_writes_only_forecast_symbols(spark, data_dir, tmp_root):
-    import pytest
-
-    from barlake.operators.gates import GateError
-
     root = f"{data_dir}/sf0.01"
     lake = Lakehouse(spark, tmp_root)
     raw = read_table(spark, root, "raw_bars")
@@ -127,27 +126,83 @@ def test_incremental_refine_since(spark, small, tmp_root):
     raw = read_table(spark, small, "raw_bars")
     lake.append(raw, jobs.RAW_TABLE, partition_by=("ingestion_date",))
     cut = dt.date(2026, 7, 1)
-    first = raw.filter((F.col("ingestion_date") < cut) | F.col("ingestion_date").isNull())
+    first = raw.filter(F.col("ingestion_date") < cut)
+    second = raw.filter((F.col("ingestion_date") >= cut) | F.col("ingestion_date").isNull())
     jobs.run_refine(lake, first)
-    counts = jobs.run_refine(lake, since=cut)
-    second = raw.filter(F.col("ingestion_date") >= cut)
-    assert counts["total"] == second.count()
 
     def newest(df):
         return versions.latest_versions(quality.valid_rows(quality.classified_bars(df)))
 
     expected = versions.upsert_versions(newest(first), newest(second))
-    got = jobs.read_clean(lake)
-    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    rejected = quality.reject_rows(quality.classified_bars(raw)).count()
+    for _ in range(2):  # the second run reads the same batch again and must change nothing
+        assert jobs.run_refine(lake, since=cut)["total"] == second.count()
+        got = jobs.read_clean(lake)
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+        assert lake.read(jobs.REJECTS_TABLE).count() == rejected
+
+
+def test_ingest_keeps_a_week_before_the_mark_and_whole_new_symbols(spark, tmp_root):
+    lake = Lakehouse(spark, tmp_root)
+    held = raw_df(spark, [raw_row(symbol="A", day=dt.date(2024, 3, 20))])
+    feed = spark.createDataFrame(
+        [(dt.datetime(2024, 3, d, 4), 1.0, 1.0, 1.0, 1.0, 1.0, 5, s) for s in ("A", "B", "C", None) for d in (12, 13, 21)],
+        "date timestamp, adj_close double, close double, high double, low double, open double, volume long, symbol string")
+    watch = spark.createDataFrame([("A", True), ("B", True), ("C", False)], "symbol string, is_active boolean")
+    assert jobs.run_ingest(lake, feed, watch, T1, held=held) == 5
+    found = lake.read(jobs.RAW_TABLE).collect()
+    assert sorted((r.source_symbol, r.date.day) for r in found) == [("A", 13), ("A", 21), ("B", 12), ("B", 13), ("B", 21)]
+    assert len({r.ingestion_run_id for r in found}) == 2
+
+
+def test_a_replace_that_fails_leaves_the_table(spark, tmp_root):
+    lake = Lakehouse(spark, tmp_root)
+    lake.replace(spark.range(3), "gold.t")
+    broken = spark.range(5).select(F.when(F.col("id") > 3, F.raise_error(F.lit("stopped"))).otherwise(F.col("id")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        lake.replace(broken, "gold.t")
+    assert lake.read("gold.t").count() == 3
+    lake.replace(lake.read("gold.t").filter("id > 0"), "gold.t")
+    assert sorted(r.id for r in lake.read("gold.t").collect()) == [1, 2]
+
 
+def run_rows(spark, run_id, ts, rows, summaries=()):
+    """Forecast rows (symbol, day, horizon, prediction) and summaries of one made-up run."""
+    forecasts = [(s, d, h, p, None if p is None else p - 1, None if p is None else p + 1, "elastic_net", 1.0, run_id, ts) for s, d, h, p in rows]
+    return (spark.createDataFrame(forecasts, schemas.FORECAST),
+            spark.createDataFrame([(s, "elastic_net", 1.0, 1.0, 300, run_id, ts) for s in summaries], schemas.SUMMARY))
 
-def test_job_backed_ingest_equals_batch(spark, small):
-    from barlake.plans import ingest_reports, pipeline_reports
 
-    for name in ("ingest_feed", "backfill_new_symbols"):
-        got = getattr(pipeline_reports, name)(spark, small)
-        want = getattr(ingest_reports, name)(spark, small)
-        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+def test_publishing_one_run_over_earlier_ones(spark, tmp_root):
+    lake = Lakehouse(spark, tmp_root)
+    may, june = dt.date(2024, 5, 30), dt.date(2024, 6, 3)
+    jobs.run_publish(lake, *run_rows(spark, "r1", T1, [(s, d, h, 10.0) for s in "ABC" for h, d in ((1, may), (2, june))], "ABC"))
+    untouched = glob.glob(f"{tmp_root}/serving/history/forecast_month=2024-05/*.parquet")
+    new = run_rows(spark, "r2", T2, [("A", june, 2, 20.0), ("B", june, 2, None), ("B", june, 3, 5.0)], "B")
+    when = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+    for _ in range(2):  # publishing again changes nothing
+        withheld = jobs.publish_run(lake, *new, "publisher", when)
+        assert [r.symbol for r in withheld.collect()] == ["B"]
+        history = {(r.symbol, r.forecast_date, r.horizon_day): (r.pred_close, r.pipeline_run_id, r.forecast_ts.day)
+                   for r in lake.read(jobs.HISTORY_TABLE, schemas.HISTORY_STORED).collect()}
+        assert history == {(s, d, h): (10.0, "r1", 3) for s in "ABC" for h, d in ((1, may), (2, june))} | {("A", june, 2): (20.0, "publisher", 1)}
+        assert {r.symbol: r.pipeline_run_id for r in spark.table(jobs.LATEST_VIEW).collect()} == {"A": "publisher", "B": "r1", "C": "r1"}
+        assert sorted(r.symbol for r in lake.read(jobs.METRICS_TABLE).collect()) == ["B", "C"]
+        status = {r.symbol: (r.pipeline_run_id, r.history_rows, r.metrics_rows) for r in lake.read(jobs.STATUS_TABLE).collect()}
+        assert status == {"A": ("publisher", 1, 0), "B": ("r1", 2, 1), "C": ("r1", 2, 1)}
+    assert glob.glob(f"{tmp_root}/serving/history/forecast_month=2024-05/*.parquet") == untouched
+
+
+def test_audit_reports_failing_symbols_and_stores_only_clean_reports(spark, tmp_root):
+    lake = Lakehouse(spark, tmp_root)
+    with pytest.raises(GateError, match="missing"):
+        jobs.run_audit(lake, T2, "audit")
+    day = dt.date(2024, 5, 30)
+    jobs.run_publish(lake, *run_rows(spark, "r1", T1, [("A", day, 1, 10.0), ("B", day, 1, 10.0)], "A"))
+    assert {r.symbol: r.quality_status for r in jobs.run_audit(lake, T2, "audit").collect()} == {"A": "PASS", "B": "FAIL"}
+    assert not lake.exists(jobs.REPORT_TABLE)
+    jobs.run_publish(lake, *run_rows(spark, "r2", T2, [("B", day, 1, 10.0)], "B"))
+    assert jobs.run_audit(lake, T2, "audit").filter("quality_status = 'PASS'").count() == 2 == lake.read(jobs.REPORT_TABLE).count()
 
 
 def test_numeric_looking_symbols_survive_partitioning(spark, tmp_root):

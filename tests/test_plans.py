@@ -14,7 +14,7 @@ def plan(df) -> str:
 def test_newest_version_combines_before_the_shuffle(spark, small):
     text = plan(versions.latest_versions(quality.valid_rows(quality.classified_bars(
         read_table(spark, small, "raw_bars")))))
-    assert "partial_max_by" in text
+    assert "partial_max(" in text
     assert text.count("Exchange hashpartitioning") == 1
 
 
@@ -33,6 +33,13 @@ def test_symbol_filter_reaches_the_scan(spark, small):
     assert "PushedFilters: [IsNotNull(source_symbol), EqualTo(source_symbol,QZA)]" in text
 
 
+def test_one_symbols_reports_read_only_its_raw_rows(spark, small):
+    from barlake.plans import gold_reports, refine_reports
+
+    for report in (refine_reports.query_prices, gold_reports.query_features):
+        assert "EqualTo(source_symbol,QZA)" in plan(report(spark, small))
+
+
 def test_clean_table_reads_need_no_shuffle_for_windows(spark, small):
     from barlake.plans.common import clean_prices
 
