@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barlake.config import REPORT
-from barlake.operators import calendar, drawdown, features, indicators, training
+from barlake.operators import calendar, drawdown, features, indicators, portfolio, training
 from barlake.functions.columns import pct_change
 from barlake.operators.features import daily_return_pct
 from barlake.plans.common import classified, clean_prices, symbol_prices
@@ -159,3 +159,9 @@ def query_features(spark: SparkSession, root: str) -> DataFrame:
 def drawdown_report(spark: SparkSession, root: str) -> DataFrame:
     """Total return and worst fall of every symbol, with its peak, trough and recovery."""
     return drawdown.drawdowns(training.training_series(clean_prices(spark, root)))
+
+
+def watchlist_beta(spark: SparkSession, root: str) -> DataFrame:
+    """Return of each active watched symbol and of all together, and how strongly it moves with them."""
+    watched = read_table(spark, root, "watchlist").filter("is_active")
+    return portfolio.portfolio_beta(training.training_series(clean_prices(spark, root)), watched)

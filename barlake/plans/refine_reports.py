@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.config import REPORT
-from barlake.operators import history, quality, versions
+from barlake.operators import history, quality, reconcile, versions
+from barlake.operators.ingest import normalize_columns
 from barlake.operators.quality import conform_bars
 from barlake.plans.common import classified, clean_prices, raw_bars, symbol_prices
+from barlake.sources.tables import read_table
 
 
 def conform_bars_report(spark: SparkSession, root: str) -> DataFrame:
@@ -68,3 +70,9 @@ def query_prices(spark: SparkSession, root: str) -> DataFrame:
 def bar_history_as_known(spark: SparkSession, root: str) -> DataFrame:
     """Every state that each bar was known in, and from when to when."""
     return history.bar_history(quality.valid_rows(classified(spark, root)))
+
+
+def reconcile_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which the vendor's downloads contradict or lack a stored bar, or have one that isn't stored."""
+    feed = quality.valid_rows(quality.classified_bars(normalize_columns(read_table(spark, root, "feed_bars"))))
+    return reconcile.disagreements(feed, clean_prices(spark, root))

@@ -45,13 +45,9 @@ def test_publish_twice_then_next_session(spark, tmp_root):
     report = jobs.run_audit(lake, RUN2, "audit").first()
     assert (report["history_rows"], report["quality_status"]) == (60, "PASS")
     assert spark.table(jobs.LATEST_VIEW).first()["pipeline_run_id"] == "r2"
-    import pytest
-
-    from barlake.operators.gates import GateError
-
     before = lake.read(jobs.REPORT_TABLE).count()
-    with pytest.raises(GateError):
-        jobs.run_audit(lake, RUN2 + dt.timedelta(hours=48), "audit", max_age_hours=24)
+    late = jobs.run_audit(lake, RUN2 + dt.timedelta(hours=48), "audit", max_age_hours=24)
+    assert [r["quality_status"] for r in late.collect()] == ["FAIL"]
     assert lake.read(jobs.REPORT_TABLE).count() == before
 
 
