@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from barlake.operators import gates
-from barlake.plans import jobs
+from barlake.plans import jobs, nightly
 from barlake.sources.tables import Lakehouse, read_table
 
 
@@ -34,7 +34,7 @@ def _now() -> str:
 
 def main(argv: list[str] | None = None) -> dict:
     parser = argparse.ArgumentParser(prog="barlake")
-    parser.add_argument("stage", choices=["ingest", "refine", "gold", "forecast", "publish", "audit"])
+    parser.add_argument("stage", choices=["ingest", "refine", "gold", "nightly", "forecast", "publish", "audit"])
     parser.add_argument("--lake", required=True, help="lakehouse root folder")
     parser.add_argument("--landing", help="folder of landed tables (feed_bars, watchlist, exchange_holidays, ...)")
     parser.add_argument("--run-time", default=None, help="ISO instant of the run; default now")
@@ -57,6 +57,12 @@ def main(argv: list[str] | None = None) -> dict:
         result.update(jobs.run_refine(lake, since=since))
     elif args.stage == "gold":
         jobs.run_gold(lake)
+    elif args.stage == "nightly":
+        changed, silent = nightly.run_nightly(
+            lake, read_table(spark, args.landing, "feed_bars"), read_table(spark, args.landing, "watchlist"), when
+        )
+        result.update(changed=changed.count(), nothing_landed=silent.count())
+        lake.append(silent.withColumn("run_ts", F.lit(when).cast("timestamp")), nightly.SILENT_TABLE)
     elif args.stage == "forecast":
         symbols = args.symbols.split(",") if args.symbols else None
         watch = read_table(spark, args.landing, "watchlist")

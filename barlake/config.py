@@ -100,6 +100,7 @@ class ReportParams:
     """
 
     run_time: _dt.datetime = _dt.datetime(2027, 1, 1, tzinfo=_dt.timezone.utc)
+    nightly_time: _dt.datetime = _dt.datetime(2027, 1, 2, tzinfo=_dt.timezone.utc)
     forecast_run_id: str = "forecast-run"
     publish_run_id: str = "publish-run"
     audit_run_id: str = "audit-run"

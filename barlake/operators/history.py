@@ -7,9 +7,13 @@ backtests can be repeated without later revisions.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlake.functions.columns import nan_to_null
 from barlake.operators.versions import KEY, newest_first_order
 
 #: What makes two versions of a bar differ.
@@ -46,3 +50,83 @@ def bar_history(valid: DataFrame) -> DataFrame:
         *BAR_VALUES,
         "ingestion_run_id",
     )
+
+
+#: Bars that the longest average of ``features_as_known`` covers.
+_LONGEST = 50
+
+
+def _trailing(values: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
+    """For each position of ``at``, the value there and the ``n - 1`` before it; NaN where there are none."""
+    return sliding_window_view(np.r_[np.full(n - 1, np.nan), values], n)[at]
+
+
+def _mean(windows: np.ndarray) -> np.ndarray:
+    return np.nansum(windows, axis=1) / np.sum(~np.isnan(windows), axis=1)
+
+
+def _deviation(windows: np.ndarray) -> np.ndarray:
+    """Sample deviation of each row without its NaNs; NaN for fewer than two values."""
+    count = np.sum(~np.isnan(windows), axis=1)
+    mean = np.nansum(windows, axis=1) / np.maximum(count, 1)
+    squares = np.nansum((windows - mean[:, None]) ** 2, axis=1)
+    return np.where(count > 1, np.sqrt(squares / np.maximum(count - 1, 1)), np.nan)
+
+
+def _known_features(states: pd.DataFrame) -> pd.DataFrame:
+    """Replay one symbol's ``states`` in the order they became known; features of each bar as it first appears."""
+    states = states.sort_values(["known_from", "date"], ignore_index=True)
+    days, place = np.unique(states["date"].to_numpy(), return_inverse=True)
+    close, volume, known = np.zeros(len(days)), np.zeros(len(days)), np.zeros(len(days), bool)
+    closes, volumes = states["close"].to_numpy(float), states["volume"].to_numpy(float)
+    is_first = states["version"].to_numpy() == 1
+    times = states["known_from"].to_numpy()
+    starts = np.flatnonzero(np.r_[True, times[1:] != times[:-1]])
+    out = []
+    for a, b in zip(starts, np.r_[starts[1:], len(states)], strict=True):
+        now = place[a:b]
+        close[now], volume[now], known[now] = closes[a:b], volumes[a:b], True
+        new = now[is_first[a:b]]
+        if not len(new):
+            continue
+        bars = np.flatnonzero(known[:new[-1] + 1])
+        at = np.searchsorted(bars, new)
+        first = max(0, at[0] - _LONGEST)
+        bars, at = bars[first:], at - first
+        price = close[bars]
+        before = np.r_[np.nan, price[:-1]]
+        change = (price / np.where(before == 0, np.nan, before) - 1) * 100
+        out.append(pd.DataFrame({
+            "date": days[new], "known_at": times[a], "close": price[at], "daily_return_pct": change[at],
+            "sma_20": _mean(_trailing(price, at, 20)), "sma_50": _mean(_trailing(price, at, _LONGEST)),
+            "avg_volume_20": _mean(_trailing(volume[bars], at, 20)), "volatility_20d_pct": _deviation(_trailing(change, at, 20))}))
+    found = pd.concat(out, ignore_index=True)
+    found.insert(0, "symbol", states["symbol"].iloc[0])
+    return found
+
+
+def features_as_known(history: DataFrame) -> DataFrame:
+    """Daily features of every bar from what was known when the bar itself first was.
+
+    ``history`` is ``bar_history`` output.  Later revisions, and earlier bars
+    that only became known later, leave a row as it is, so backtests and
+    training see no more than a trader did.  Bars known at no stated time are
+    left out.  Windows count known bars and follow ``features.daily_features``.
+
+    A window over rows can't say which version of each earlier bar held at the
+    time, so a symbol's states are replayed in order.  A symbol has at most one
+    bar a day, and only states that change close or volume are handed over.
+    """
+    used = F.struct("close", "volume")
+    before = F.lag(used).over(Window.partitionBy(*KEY).orderBy("version"))
+    changes = (
+        history.filter("known_from is not null")
+        .select("symbol", "date", "version", F.unix_micros("known_from").alias("known_from"), "close", "volume", before.eqNullSafe(used).alias("_same"))
+        .filter("not _same").drop("_same")
+    )
+    schema = ("symbol string, date date, known_at long, close double, daily_return_pct double, sma_20 double, "
+              "sma_50 double, avg_volume_20 double, volatility_20d_pct double")
+    found = changes.groupBy("symbol").applyInPandas(_known_features, schema)
+    # Pandas marks missing numbers with NaN.
+    missing = {c: nan_to_null(c) for c in ("daily_return_pct", "volatility_20d_pct")}
+    return found.withColumns(missing | {"known_at": F.timestamp_micros("known_at")})

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from barlake import schemas
 from barlake.config import CLEAN_COLUMNS, RAW_COLUMNS, REPORT
 from barlake.operators import features, quality, serving, versions
-from barlake.plans import jobs
+from barlake.plans import jobs, nightly
 from barlake.plans.common import clean_prices, raw_bars
 from barlake.session import scratch_path
 from barlake.sources.tables import Lakehouse, read_table
@@ -86,6 +86,17 @@ def backfill_new_symbols(spark: SparkSession, root: str) -> DataFrame:
     return _ingested(spark, root, only_new=True)
 
 
+def nightly_update(spark: SparkSession, root: str) -> DataFrame:
+    """Clean bars that a nightly run over the landed feed adds or changes, with their return and average."""
+    lake, raw = fresh_lakehouse(spark), raw_bars(spark, root)
+    jobs.run_refine(lake, raw)
+    if not jobs.read_clean(lake).isEmpty():
+        jobs.run_gold(lake)
+    changed, _ = nightly.run_nightly(lake, read_table(spark, root, "feed_bars"), read_table(spark, root, "watchlist"),
+                                     REPORT.nightly_time, held=raw)
+    return changed
+
+
 def _published(spark: SparkSession, root: str) -> Lakehouse:
     lake = fresh_lakehouse(spark)
     jobs.run_publish(lake, read_table(spark, root, "model_forecasts"), read_table(spark, root, "forecast_summaries"))

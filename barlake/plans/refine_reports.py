@@ -72,6 +72,11 @@ def bar_history_as_known(spark: SparkSession, root: str) -> DataFrame:
     return history.bar_history(quality.valid_rows(classified(spark, root)))
 
 
+def features_as_known(spark: SparkSession, root: str) -> DataFrame:
+    """Daily features of each bar as they stood when the bar was first known, untouched by later revisions."""
+    return history.features_as_known(bar_history_as_known(spark, root))
+
+
 def reconcile_feed(spark: SparkSession, root: str) -> DataFrame:
     """Days on which the vendor's downloads contradict or lack a stored bar, or have one that isn't stored."""
     feed = quality.valid_rows(quality.classified_bars(normalize_columns(read_table(spark, root, "feed_bars"))))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from barlake.config import REPORT
 from barlake.functions.columns import timestamp_literal
-from barlake.operators import serving
+from barlake.operators import bands, serving
+from barlake.plans.common import clean_prices
 from barlake.plans.pipeline_reports import publish_forecasts
 from barlake.sources.tables import read_table
 
@@ -112,6 +113,9 @@ def query_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
     """Errors and band coverage of every stored forecast against realised clean closes."""
-    from barlake.plans.common import clean_prices
-
     return serving.forecast_accuracy(_forecasts(spark, root), clean_prices(spark, root))
+
+
+def calibrate_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Each symbol's last published forecast with bands learned from the errors of earlier forecasts."""
+    return bands.calibrated_bands(_published(spark, root), clean_prices(spark, root))

@@ -455,6 +455,39 @@ SELECT symbol, model_name, horizon_day, count(*) AS rows, avg(abs(close - pred_c
                 THEN CAST(close BETWEEN pred_low_80 AND pred_high_80 AS DOUBLE) END) AS band_coverage
 FROM m GROUP BY symbol, model_name, horizon_day"""
 
+FEATURES_AS_KNOWN_SQL = f"""WITH {CONFORMED_CTE},
+dated AS (SELECT * FROM valid WHERE ingestion_ts IS NOT NULL),
+bars AS (SELECT symbol, date AS bar, min(ingestion_ts) AS known_at FROM dated GROUP BY ALL),
+seen AS (
+  SELECT b.*, d.date, d.close, d.volume FROM bars b
+  JOIN dated d ON b.symbol = d.symbol AND d.date <= b.bar AND d.ingestion_ts <= b.known_at
+  QUALIFY row_number() OVER (PARTITION BY b.symbol, b.bar, d.date
+    ORDER BY d.ingestion_ts DESC, d.ingestion_run_id DESC, d.close DESC, d.open DESC, d.high DESC, d.low DESC) = 1
+),
+changes AS (SELECT *, (close / NULLIF(lag(close) OVER w, 0) - 1) * 100 AS daily_return_pct
+            FROM seen WINDOW w AS (PARTITION BY symbol, bar ORDER BY date)),
+averages AS (
+  SELECT symbol, bar, date, known_at, close, daily_return_pct, avg(close) OVER w20 AS sma_20, avg(close) OVER w50 AS sma_50,
+         avg(volume) OVER w20 AS avg_volume_20, stddev_samp(daily_return_pct) OVER w20 AS volatility_20d_pct
+  FROM changes
+  WINDOW w20 AS (PARTITION BY symbol, bar ORDER BY date ROWS 19 PRECEDING),
+         w50 AS (PARTITION BY symbol, bar ORDER BY date ROWS 49 PRECEDING)
+)
+SELECT * EXCLUDE (bar) FROM averages WHERE date = bar"""
+
+CALIBRATE_BANDS_SQL = f"""WITH {CONFORMED_CTE}, {SERVING_CTE},
+newest AS (SELECT p.*, CAST(timezone('UTC', run_ts) AS DATE) AS run_day
+           FROM published p SEMI JOIN last_run l USING (symbol, pipeline_run_id, run_ts)),
+errors AS (SELECT p.horizon_day, p.forecast_date, c.close / p.pred_close AS error
+           FROM published p JOIN clean c ON c.symbol = p.symbol AND c.date = p.forecast_date WHERE c.close > 0),
+known AS (SELECT d.horizon_day, d.run_day, count(*) AS errors, quantile_cont(error, 0.1) AS q10, quantile_cont(error, 0.9) AS q90
+          FROM (SELECT DISTINCT horizon_day, run_day FROM newest) d
+          JOIN errors e ON e.horizon_day = d.horizon_day AND e.forecast_date < d.run_day GROUP BY ALL)
+SELECT symbol, forecast_date, horizon_day, pred_close, coalesce(errors, 0) AS errors,
+       CASE WHEN errors >= 30 THEN pred_close * q10 ELSE pred_low_80 END AS low_80,
+       CASE WHEN errors >= 30 THEN pred_close * q90 ELSE pred_high_80 END AS high_80
+FROM newest LEFT JOIN known USING (horizon_day, run_day)"""
+
 CHECKS = {
     "forecast_accuracy": FORECAST_ACCURACY_SQL,
     "conform_bars": CONFORMED_BARS_SQL,
@@ -523,4 +556,6 @@ CHECKS = {
     "price_watermark": PRICE_WATERMARK_SQL,
     "incremental_slice": INCREMENTAL_SLICE_SQL,
     "normalize_feed_columns": NORMALIZE_FEED_COLUMNS_SQL,
+    "features_as_known": FEATURES_AS_KNOWN_SQL,
+    "calibrate_bands": CALIBRATE_BANDS_SQL,
 }
