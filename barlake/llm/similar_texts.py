@@ -7,7 +7,7 @@ path form a bucket.  The recursion is repeated in independent runs until a
 pair at the threshold has met with the target probability.
 
 Buckets only gather candidates.  All pairs of a bucket are checked with
-bottom-k sketches and joined into families, and every family is compared in
+sketches of 64 bytes and joined into families, and every family is compared in
 full on whole sets, so similarities are exact and families add links that no
 bucket had.
 """
@@ -16,13 +16,13 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.llm.components import connected_components, links_within
@@ -32,8 +32,9 @@ from barlake.llm.tokens import slices
 SHINGLE_WORDS = 5
 
 _RING = 1 << 32
-_SKETCH = 64
-#: Sketches of 64 shingles misjudge a similarity by this much once in ten thousand times.
+#: A sketch has two bits for each of these ranges of hashes: whether the set has any there, and a bit of the lowest.
+_BINS = 256
+#: Sketches misjudge a similarity by this much, and one range, once in ten thousand times.
 _SKETCH_ERROR = 0.2
 _COLUMNS = 8192
 
@@ -137,19 +138,46 @@ def similar_pairs(left: list[bytes], right: list[bytes], threshold: float) -> tu
     return np.nonzero(shared >= threshold * (total - shared) - 1e-6 * total)
 
 
-def likely_pairs(left: list[np.ndarray], right: list[np.ndarray], threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of all pairs of sketches whose sets seem to be at least ``threshold`` similar.
+def sketches_of(shingles: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One row of eight 64-bit words per set: four for the ranges it has shingles in, four for bits of the lowest ones."""
+    owner = np.repeat(np.arange(len(ends)), np.diff(np.r_[0, ends]))
+    place = (shingles >> np.uint32(24)).astype(np.int64)
+    lowest = np.flatnonzero(np.diff(owner * _BINS + place, prepend=-1))
+    bits = np.zeros((len(ends), 2 * _BINS), np.uint8)
+    bits[owner[lowest], place[lowest]] = 1
+    bits[owner[lowest], _BINS + place[lowest]] = _mix(shingles[lowest].astype(np.uint64)) & np.uint64(1)
+    return np.packbits(bits, axis=1).view(np.int64)
+
+
+def seem_similar(a: str, b: str, threshold: float) -> Column:
+    """Whether the sets of two sketch columns seem to be at least ``threshold`` similar.
 
-    Up to the lower of two sketches' last values both sets are known in full,
-    and are compared there.
+    Different shingles have the same bit half of the time, so each range whose
+    bits differ stands for another one whose bits don't.
     """
 
-    def known(side: list[np.ndarray], other: list[np.ndarray]) -> np.ndarray:
-        last = np.array([x[-1] if len(x) == _SKETCH else _RING for x in other], np.int64)
-        return np.array([np.searchsorted(x.astype(np.int64), last, side="right") for x in side])
+    def bits(word: Callable[[int], Column]) -> Column:
+        return sum((F.bit_count(word(i)) for i in range(1, 4)), F.bit_count(word(0)))
 
-    shared = shared_counts(left, right)
-    return np.nonzero(shared >= threshold * (known(left, right) + known(right, left).T - shared))
+    x, y = F.col(a), F.col(b)
+    both = bits(lambda i: x[i].bitwiseAND(y[i]))
+    either = bits(lambda i: x[i].bitwiseOR(y[i]))
+    differ = bits(lambda i: x[i].bitwiseAND(y[i]).bitwiseAND(x[i + 4].bitwiseXOR(y[i + 4])))
+    return both - 2 * differ + 1 >= threshold * either
+
+
+def likely_pairs(left: list[np.ndarray], right: list[np.ndarray], threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of all pairs of sketches that ``seem_similar``."""
+
+    def bits(side: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        found = np.unpackbits(np.stack(side).view(np.uint8), axis=1).astype(np.float32)
+        return found[:, :_BINS], found[:, _BINS:]
+
+    (held, odd), (other, other_odd) = bits(left), bits(right)
+    both = held @ other.T
+    equal = odd @ other_odd.T + (held - odd) @ (other - other_odd).T
+    either = held.sum(1)[:, None] + other.sum(1) - both
+    return np.nonzero(2 * equal - both + 1 >= threshold * either)
 
 
 def similar_texts(docs: DataFrame, threshold: float = 0.8, recall: float = 0.99) -> DataFrame:
@@ -177,16 +205,14 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, recall: float = 0.99)
                 buckets = np.searchsorted(holder[order], np.arange(len(ends) + 1))
                 starts = np.r_[0, ends[:-1]]
                 data = [shingles[a:b].tobytes() for a, b in zip(starts, ends, strict=True)]
-                ordered = (shingles.astype(np.int64) - (_RING >> 1)).astype(np.int32)
-                sketch = [ordered[a:min(b, a + _SKETCH)] for a, b in zip(starts, ends, strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(start, end - start),
                      pa.array([hashlib.md5(x).digest() if x else None for x in data], pa.binary()),
-                     pa.array(data, pa.binary()), pa.array(sketch, pa.list_(pa.int32())),
+                     pa.array(data, pa.binary()), pa.array(list(sketches_of(shingles, ends)), pa.list_(pa.int64())),
                      pa.ListArray.from_arrays(pa.array(buckets, pa.int32()), pa.array(path[order].view(np.int64)))],
                     names=["doc_id", "digest", "data", "sketch", "buckets"])
 
-    schema = "doc_id long, digest binary, data binary, sketch array<int>, buckets array<long>"
+    schema = "doc_id long, digest binary, data binary, sketch array<long>, buckets array<long>"
     found = saved(rows.mapInArrow(sets, schema), "shingle-sets")
     copies = saved(found.filter("digest is not null").groupBy("digest")
                    .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")), "distinct-sets")
@@ -208,10 +234,8 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, recall: float = 0.99)
     pairs = saved(pairs, "candidates")
     sketches = found.select("doc_id", "sketch")
     first = saved(small(pairs).join(sketches.toDF("a", "sketch_a"), "a"), "candidates")
-    both = (first.join(small(pairs.select("b").distinct()).join(sketches.toDF("b", "sketch_b"), "b"), "b")
-            .withColumn("low", F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, _SKETCH)))
-    common = F.size(F.array_intersect("low", F.array_intersect("sketch_a", "sketch_b")))
-    links = both.filter(common >= (threshold - _SKETCH_ERROR) * F.size("low")).select("a", "b")
+    both = first.join(small(pairs.select("b").distinct()).join(sketches.toDF("b", "sketch_b"), "b"), "b")
+    links = both.filter(seem_similar("sketch_a", "sketch_b", threshold - _SKETCH_ERROR)).select("a", "b")
 
     # In buckets of more than three sets that are not yet one family, all pairs meet.
     joined = connected_components(links)

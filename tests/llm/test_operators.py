@@ -4,6 +4,7 @@ All texts, labels and vectors here are made up for the tests.
 """
 
 import hashlib
+import math
 import os
 import re
 import zlib
@@ -162,6 +163,23 @@ def test_similar_texts_equal_brute_force(spark):
     assert similar_texts.similar_texts(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_sketches_miss_no_pair_at_the_threshold(spark):
+    chance = np.random.default_rng(0)
+    sets, close = [], []
+    for size in (5, 6, 10, 40, 200, 3000) * 50:
+        drawn = chance.integers(0, 1 << 32, size, dtype=np.uint32)
+        shared = math.ceil(0.8 * size)
+        half = (size + shared) // 2
+        sets += [np.unique(drawn[:half]), np.unique(np.r_[drawn[:shared], drawn[half:]])]
+        close.append(len(sets) - 2)
+    words = similar_texts.sketches_of(np.concatenate(sets).astype("<u4"), np.cumsum([len(x) for x in sets]))
+    found = set(zip(*(x.tolist() for x in similar_texts.likely_pairs(list(words[::2]), list(words[1::2]), 0.6)), strict=True))
+    assert found == {(i // 2, i // 2) for i in close}
+    rows = spark.createDataFrame([(i, j, words[2 * i].tolist(), words[2 * j + 1].tolist()) for i in range(60) for j in (i, i + 6)],
+                                 "i long, j long, a array<long>, b array<long>")
+    assert {tuple(r) for r in rows.filter(similar_texts.seem_similar("a", "b", 0.6)).select("i", "j").collect()} == {(i, i) for i in range(60)}
+
+
 def test_copies_made_of_widely_shared_passages_are_found(spark):
     """Every passage is in half of the texts, so copies meet in buckets full of other texts."""
     chance = np.random.default_rng(8)
