@@ -3,13 +3,14 @@
 Every text is a set of shingles.  A path is a series of shingles that a set
 contains, each sampled by a hash of the path so far: sets that share most
 shingles often follow the same path, others soon part.  Sets at the end of a
-path form a bucket.  The recursion is repeated in independent runs until a
-pair at the threshold has met with the target probability.
-
-Buckets only gather candidates.  All pairs of a bucket are checked with
-sketches of 64 bytes and joined into families, and every family is compared in
-full on whole sets, so similarities are exact and families add links that no
-bucket had.
+path form a bucket.  All pairs of a small bucket are compared; the sets of
+larger ones follow longer paths, until their buckets are small too.  Paths are
+repeated in independent runs until a pair at the threshold has met with the
+target probability.
+
+Buckets only gather candidates, which are compared by sketches of 64 bytes and
+joined into families.  Every family is then compared in full on whole sets, so
+similarities and numbers of links are exact.
 """
 
 from __future__ import annotations
@@ -37,6 +38,11 @@ _BINS = 256
 #: Sketches misjudge a similarity by this much, and one range, once in ten thousand times.
 _SKETCH_ERROR = 0.2
 _COLUMNS = 8192
+#: All pairs of a bucket of up to so many sets are compared; sets of larger ones go on along longer paths.  Many more, and
+#: chance matches of sketches would chain texts that merely quote the same passage into one family.
+_BUCKET_SETS = 256
+#: In how many random orders a bucket's first and last set are chosen.
+_ORDERS = 4
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -103,6 +109,14 @@ def path_buckets(shingles: np.ndarray, ends: np.ndarray, runs: int, depth: int,
     return holder, path
 
 
+def bucket_lists(shingles: np.ndarray, ends: np.ndarray, runs: int, depth: int, threshold: float) -> pa.Array:
+    """The buckets of each set, as one list per set."""
+    holder, path = path_buckets(shingles, ends, runs, depth, threshold)
+    order = np.argsort(holder, kind="stable")
+    offsets = np.searchsorted(holder[order], np.arange(len(ends) + 1))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(path[order].view(np.int64)))
+
+
 def runs_needed(depth: int, recall: float) -> int:
     """Runs after which a pair at the threshold has shared a path with probability ``recall``."""
     together = 1.0
@@ -180,6 +194,57 @@ def likely_pairs(left: list[np.ndarray], right: list[np.ndarray], threshold: flo
     return np.nonzero(2 * equal - both + 1 >= threshold * either)
 
 
+def longer_paths(sets: DataFrame, runs: int, depth: int, threshold: float) -> DataFrame:
+    """``node`` and ``buckets`` of ``sets`` (node, data) after paths of ``depth`` steps."""
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data = batch.column("data").to_pylist()
+            ends = np.cumsum([len(x) // 4 for x in data], dtype=np.int64)
+            buckets = bucket_lists(np.frombuffer(b"".join(data), "<u4"), ends, runs, depth, threshold)
+            yield pa.RecordBatch.from_arrays([batch.column("node"), buckets], names=["node", "buckets"])
+
+    return sets.select("node", "data").mapInArrow(walk, "node long, buckets array<long>")
+
+
+def shared_buckets(walked: DataFrame) -> DataFrame:
+    """``bucket``, ``node``, ``ends`` and ``n`` of all buckets that hold several sets.
+
+    ``ends`` are the first and the last set of the bucket in one of a few random orders.
+    """
+    # Most buckets hold one set, so combining before the shuffle would only add to it: the
+    # aggregate and the join read the same partitions.  One bucket has few of a group's rows.
+    rows = (walked.select("node", F.explode("buckets").alias("bucket"))
+            .repartition(int(walked.sparkSession.conf.get("spark.sql.shuffle.partitions")), "bucket"))
+    place = F.struct(F.xxhash64("node", F.pmod("bucket", F.lit(_ORDERS))), "node")
+    ends = (rows.groupBy("bucket").agg(F.min(place).alias("low"), F.max(place).alias("high"), F.count("*").alias("n"))
+            .filter("low.node != high.node").select("bucket", F.array("low.node", "high.node").alias("ends"), "n"))
+    return saved(rows.join(ends, "bucket").select("bucket", "node", "ends", "n"), "shared-buckets")
+
+
+def end_links(met: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
+    """Links of each set with the ends of its buckets, where their sketches seem similar.
+
+    That joins most copies, and leaves few buckets whose other pairs have yet to meet.
+    """
+    pairs = saved(met.select("node", F.explode("ends").alias("other")).filter("node != other")
+                  .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct(),
+                  "candidates")
+    first = saved(small(pairs).join(sketches.toDF("a", "sketch_a"), "a"), "candidates")
+    both = first.join(small(saved(pairs.select("b").distinct(), "candidates")).join(sketches.toDF("b", "sketch_b"), "b"), "b")
+    return both.filter(seem_similar("sketch_a", "sketch_b", threshold)).select(F.col("b").alias("node"), F.col("a").alias("root"))
+
+
+def mixed_buckets(met: DataFrame, families: DataFrame) -> DataFrame:
+    """``bucket``, ``node`` and ``n`` of buckets of more than three sets that aren't all of one family."""
+    crowded = met.filter("n > 3").select("bucket", "node", "n")
+    family = F.coalesce("root", "node")
+    apart = saved(crowded.join(small(families), "node", "left").groupBy("bucket")
+                  .agg(F.min(family).alias("low"), F.max(family).alias("high")).filter("low != high").select("bucket"),
+                  "mixed-buckets")
+    return saved(crowded.join(small(apart), "bucket"), "mixed-buckets")
+
+
 def similar_texts(docs: DataFrame, threshold: float = 0.8, recall: float = 0.99) -> DataFrame:
     """doc_id, class_id, n_links and kept of every row of ``docs``.
 
@@ -190,67 +255,50 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, recall: float = 0.99)
     ``recall`` is the chance that a lone pair right at the threshold is found;
     more similar pairs and larger groups fare better.  Equal sets are joined once.
     """
-    spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     # So deep that texts with a tenth of their shingles in common rarely share a bucket.
-    depth = max(3, math.ceil(math.log(max(2, docs.select("doc_id").count())) / 2.5))
-    runs = runs_needed(depth, recall)
+    deepest = max(3, math.ceil(math.log(max(2, docs.select("doc_id").count())) / 2.5))
+    depth, missed = 1, (1 - recall) / 2
+    runs = runs_needed(depth, 1 - missed)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end in slices(batch.column("text")):
                 shingles, ends = shingle_sets(batch.column("text").slice(start, end - start))
-                holder, path = path_buckets(shingles, ends, runs, depth, threshold)
-                order = np.argsort(holder, kind="stable")
-                buckets = np.searchsorted(holder[order], np.arange(len(ends) + 1))
-                starts = np.r_[0, ends[:-1]]
-                data = [shingles[a:b].tobytes() for a, b in zip(starts, ends, strict=True)]
+                data = [shingles[a:b].tobytes() for a, b in zip(np.r_[0, ends[:-1]], ends, strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(start, end - start),
                      pa.array([hashlib.md5(x).digest() if x else None for x in data], pa.binary()),
                      pa.array(data, pa.binary()), pa.array(list(sketches_of(shingles, ends)), pa.list_(pa.int64())),
-                     pa.ListArray.from_arrays(pa.array(buckets, pa.int32()), pa.array(path[order].view(np.int64)))],
+                     bucket_lists(shingles, ends, runs, 1, threshold)],
                     names=["doc_id", "digest", "data", "sketch", "buckets"])
 
     schema = "doc_id long, digest binary, data binary, sketch array<long>, buckets array<long>"
     found = saved(rows.mapInArrow(sets, schema), "shingle-sets")
     copies = saved(found.filter("digest is not null").groupBy("digest")
                    .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")), "distinct-sets")
+    sketches = found.select(F.col("doc_id").alias("node"), "sketch")
+    likely = threshold - _SKETCH_ERROR
+
+    walked = found.select(F.col("doc_id").alias("node"), "buckets").join(copies.select("node"), "node", "left_semi")
+    families = None
+    while True:
+        met = shared_buckets(walked)
+        links = end_links(met, sketches, likely)
+        families = connected_components(links if families is None else links.union(families))
+        mixed = mixed_buckets(met, families)
+        goes_on = F.lit(depth < deepest) & (F.col("n") > _BUCKET_SETS)
+        large = saved(mixed.filter(goes_on).select("node").distinct(), "large-buckets")
+        sketched = (small(saved(mixed.filter(~goes_on), "small-buckets")).join(sketches, "node")
+                    .select("bucket", "node", F.lit(1).alias("copies"), F.col("sketch").alias("data")))
+        more = links_within(sketched, ["bucket"], F.ceil(F.count("*") / 1024), lambda a, b: likely_pairs(a, b, likely))
+        families = connected_components(families.union(more.select("node", "root")))
+        if large.isEmpty():
+            break
+        depth, missed = min(deepest, 3 * depth), missed / 2
+        walked = longer_paths(found.select(F.col("doc_id").alias("node"), "data").join(small(large), "node"),
+                              runs_needed(depth, 1 - missed), depth, threshold)
 
-    # Every set of a bucket first meets the first and the last of them in one fixed random order.
-    # That joins most copies, and leaves few buckets whose other pairs have yet to meet.
-    nodes = found.join(copies.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
-    # Most buckets hold one set, so combining before the shuffle would only add to it: the
-    # aggregate and the join read the same partitions.  One bucket has few of a group's rows.
-    walked = (nodes.select(F.col("doc_id").alias("node"), F.explode("buckets").alias("bucket"))
-              .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "bucket"))
-    place = F.struct(F.xxhash64("node"), "node")
-    ends_of = (walked.groupBy("bucket").agg(F.min(place).alias("low"), F.max(place).alias("high"), F.count("*").alias("n"))
-               .filter("low.node != high.node").select("bucket", F.array("low.node", "high.node").alias("ends"), "n"))
-    met = saved(walked.join(ends_of, "bucket").select("bucket", "node", "ends", "n"), "shared-buckets")
-    pairs = (met.select("node", F.explode("ends").alias("other"))
-             .filter("node != other").select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
-             .distinct())
-    pairs = saved(pairs, "candidates")
-    sketches = found.select("doc_id", "sketch")
-    first = saved(small(pairs).join(sketches.toDF("a", "sketch_a"), "a"), "candidates")
-    both = first.join(small(pairs.select("b").distinct()).join(sketches.toDF("b", "sketch_b"), "b"), "b")
-    links = both.filter(seem_similar("sketch_a", "sketch_b", threshold - _SKETCH_ERROR)).select("a", "b")
-
-    # In buckets of more than three sets that are not yet one family, all pairs meet.
-    joined = connected_components(links)
-    crowded = met.filter("n > 3").select("bucket", "node")
-    family = F.coalesce("root", "node")
-    apart = saved(crowded.join(small(joined), "node", "left").groupBy("bucket")
-                  .agg(F.min(family).alias("low"), F.max(family).alias("high")).filter("low != high").select("bucket"),
-                  "mixed-buckets")
-    crowded = saved(crowded.join(small(apart), "bucket"), "crowded-buckets")
-    sketched = (small(crowded).join(sketches.toDF("node", "data"), "node")
-                .select("bucket", "node", F.lit(1).alias("copies"), "data"))
-    more = links_within(sketched, ["bucket"], F.ceil(F.count("*") / 1024),
-                        lambda a, b: likely_pairs(a, b, threshold - _SKETCH_ERROR))
-
-    families = connected_components(joined.union(more.select("node", "root")))
     members = saved(families.union(families.select("root", "root").distinct()), "families")
     items = (found.select(F.col("doc_id").alias("node"), "data").join(small(members), "node")
              .join(copies.select("node", "copies"), "node"))

@@ -163,6 +163,21 @@ def test_similar_texts_equal_brute_force(spark):
     assert similar_texts.similar_texts(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_texts_around_a_shared_passage_meet_along_longer_paths(spark, monkeypatch):
+    chance = np.random.default_rng(6)
+    passage = [f"clause{i}" for i in range(150)]
+    texts = []
+    for _ in range(60):
+        own = [f"w{x}" for x in chance.integers(0, 10_000, 90)]
+        texts += [" ".join(passage + own), " ".join(passage + own[:80])]
+    walks = []
+    longer = similar_texts.longer_paths
+    monkeypatch.setattr(similar_texts, "_BUCKET_SETS", 8)
+    monkeypatch.setattr(similar_texts, "longer_paths", lambda *args: walks.append(args[2]) or longer(*args))
+    assert check_links(spark, texts) == 120
+    assert walks and walks == sorted(set(walks))
+
+
 def test_sketches_miss_no_pair_at_the_threshold(spark):
     chance = np.random.default_rng(0)
     sets, close = [], []
