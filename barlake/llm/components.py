@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlake.llm.files import saved
+from barlake.llm.files import saved, small
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -65,8 +65,9 @@ def links_within(items: DataFrame, by: list[str], tiles: Column, near: Callable)
     partners, as often as they occur) and its ``root`` in the tile pair are
     returned: at most one row per node however many links there are.
     """
-    groups = items.groupBy(*by).agg(tiles.cast("int").alias("tiles"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    dealt = items.join(groups, by).withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int"))
+    groups = saved(items.groupBy(*by).agg(tiles.cast("int").alias("tiles"), F.count("*").alias("n"))
+                   .filter("n > 1").drop("n"), "groups")
+    dealt = items.join(small(groups), by).withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int"))
     pairs = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
         *by, F.least("tile", "other").alias("first"), F.greatest("tile", "other").alias("second"),
         "tile", "node", "copies", "data").repartition(*by, "first", "second")

@@ -280,7 +280,8 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, recall: float = 0.99)
     sketches = found.select(F.col("doc_id").alias("node"), "sketch")
     likely = threshold - _SKETCH_ERROR
 
-    walked = found.select(F.col("doc_id").alias("node"), "buckets").join(copies.select("node"), "node", "left_semi")
+    walked = (found.select(F.col("doc_id").alias("node"), "buckets")
+              .join(small(copies.select("node")), "node", "left_semi"))
     families = None
     while True:
         met = shared_buckets(walked)
@@ -299,9 +300,9 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, recall: float = 0.99)
         walked = longer_paths(found.select(F.col("doc_id").alias("node"), "data").join(small(large), "node"),
                               runs_needed(depth, 1 - missed), depth, threshold)
 
-    members = saved(families.union(families.select("root", "root").distinct()), "families")
-    items = (found.select(F.col("doc_id").alias("node"), "data").join(small(members), "node")
-             .join(copies.select("node", "copies"), "node"))
+    members = saved(families.union(families.select("root", "root").distinct())
+                    .join(copies.select("node", "copies"), "node"), "families")
+    items = found.select(F.col("doc_id").alias("node"), "data").join(small(members), "node")
     size = F.greatest(F.ceil(F.count("*") / 1024), F.ceil(F.sum(F.length("data")) / (16 << 20)))
     linked = links_within(items, ["root"], size, lambda a, b: similar_pairs(a, b, threshold))
 
