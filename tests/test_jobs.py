@@ -28,6 +28,20 @@ def test_refine_rerun_is_idempotent(spark, small, tmp_root):
     assert lake.read(jobs.REJECTS_TABLE).count() == rejects
 
 
+def test_an_ordered_replace_computes_its_rows_once(spark, tmp_root):
+    lake, computed = Lakehouse(spark, tmp_root), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(100).selectExpr("id", "id % 2 AS part").mapInArrow(counted, "id long, part long")
+    for k in (1, 2):
+        lake.replace(rows, "layer.table", partition_by=("part",), order_by=("part", "id"))
+        assert computed.value == 100 * k and lake.read("layer.table").count() == 100
+
+
 def test_refine_batches_in_any_order(spark, small, tmp_root):
     raw = read_table(spark, small, "raw_bars")
     late = raw.filter(F.col("ingestion_date") >= dt.date(2026, 7, 1))
