@@ -97,8 +97,16 @@ def run_refine(lake: Lakehouse, raw: DataFrame | None = None, since: dt.date | N
 
 
 def upsert_clean(lake: Lakehouse, newest: DataFrame) -> None:
-    """Newest-wins upsert of a batch's newest versions into the clean table."""
-    target = read_clean(lake).join(newest.select("symbol").distinct(), "symbol", "left_semi")
+    """Newest-wins upsert of a batch's newest versions into the clean table.
+
+    Only symbols that gain a bar or another version of one are written again.
+    """
+    stored = read_clean(lake)
+    if lake.exists(CLEAN_TABLE):
+        newest = saved(versions.taken_versions(stored, newest), "taken")
+        if newest.isEmpty():
+            return
+    target = stored.join(newest.select("symbol").distinct(), "symbol", "left_semi")
     merged = versions.upsert_versions(target, newest).select(*CLEAN_COLUMNS)
     lake.replace(merged, CLEAN_TABLE, partition_by=("symbol",), one_file_per_partition=True)
 

@@ -28,6 +28,25 @@ def test_refine_rerun_is_idempotent(spark, small, tmp_root):
     assert lake.read(jobs.REJECTS_TABLE).count() == rejects
 
 
+def symbol_files(lake):
+    return {f.rsplit("/", 2)[1]: f for f in glob.glob(f"{lake.path(jobs.CLEAN_TABLE)}/symbol=*/*.parquet")}
+
+
+def test_only_symbols_with_changed_bars_are_written_again(spark, tmp_root):
+    lake = Lakehouse(spark, tmp_root)
+    rows = [raw_row(symbol=s) for s in ("A", "B", "C")]
+    jobs.run_refine(lake, raw_df(spark, rows))
+    first = symbol_files(lake)
+    jobs.run_refine(lake, raw_df(spark, rows))
+    assert symbol_files(lake) == first
+    later = [raw_row(symbol="A", ts=T2, run="r2"), raw_row(symbol="B", day=dt.date(2024, 1, 3), run="r2"), raw_row(symbol="D", run="r2")]
+    jobs.run_refine(lake, raw_df(spark, rows + later))
+    second = symbol_files(lake)
+    assert {s for s in second if second[s] != first.get(s)} == {"symbol=A", "symbol=B", "symbol=D"}
+    assert sorted((r.symbol, r.date.day, r.ingestion_run_id) for r in jobs.read_clean(lake).collect()) == [
+        ("A", 2, "r2"), ("B", 2, "r1"), ("B", 3, "r2"), ("C", 2, "r1"), ("D", 2, "r2")]
+
+
 def test_an_ordered_replace_computes_its_rows_once(spark, tmp_root):
     lake, computed = Lakehouse(spark, tmp_root), spark.sparkContext.accumulator(0)
 
