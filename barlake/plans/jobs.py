@@ -17,7 +17,7 @@ from barlake import schemas
 from barlake.config import CLEAN_COLUMNS, FEATURE_COLUMNS, MIN_TRAINING_ROWS, RAW_COLUMNS
 from barlake.functions.columns import timestamp_literal
 from barlake.operators import features, gates, ingest, quality, serving, versions
-from barlake.session import checkpoint_root, saved
+from barlake.session import checkpoint_root, saved, sorting_tasks
 from barlake.sources.tables import Lakehouse
 
 RAW_TABLE = "bronze.prices_raw"
@@ -88,7 +88,8 @@ def run_refine(lake: Lakehouse, raw: DataFrame | None = None, since: dt.date | N
         # The raw table is partitioned by ingestion day, so this prunes files.
         raw = raw.filter((F.col("ingestion_date") >= F.lit(since)) | F.col("ingestion_date").isNull())
     classified = quality.classified_bars(raw)
-    batch = saved(versions.counted_versions(classified), "batch")
+    dealt = classified.repartition(sorting_tasks(lake.spark, raw.count()), *versions.KEY)
+    batch = saved(versions.counted_versions(dealt), "batch")
     upsert_clean(lake, versions.newest_of(batch))
     record_rejects(lake, classified)
     counts = batch.agg(F.sum("total").alias("total"), F.sum("valid").alias("valid")).first()

@@ -22,3 +22,18 @@ def test_more_bars_give_more_buckets(spark, tmp_root, monkeypatch):
     clean = common.clean_prices(spark, tmp_root)
     assert clean.count() == BARS
     assert features.daily_features(clean).rdd.getNumPartitions() == BARS // 10
+
+
+def test_more_bars_give_more_refining_tasks(spark, tmp_root, monkeypatch):
+    monkeypatch.setattr(session, "BARS_PER_TASK", 10)
+    tasks = {}
+
+    def watched(df, purpose):
+        tasks[purpose] = df.rdd.getNumPartitions()
+        return session.saved(df, purpose)
+
+    monkeypatch.setattr(jobs, "saved", watched)
+    lake = Lakehouse(spark, tmp_root)
+    assert jobs.run_refine(lake, made_up_bars(spark)) == {"total": BARS, "valid": BARS, "rejected": 0}
+    assert tasks["batch"] == BARS // 10
+    assert jobs.read_clean(lake).count() == BARS
