@@ -97,16 +97,19 @@ def run_refine(lake: Lakehouse, raw: DataFrame | None = None, since: dt.date | N
     return {"total": total, "valid": valid, "rejected": total - valid}
 
 
-def upsert_clean(lake: Lakehouse, newest: DataFrame) -> None:
-    """Newest-wins upsert of a batch's newest versions into the clean table.
+def upsert_clean(lake: Lakehouse, newest: DataFrame, stored: DataFrame | None = None) -> None:
+    """Newest-wins upsert of a batch's newest versions, saved rows, into the clean table.
 
     Only symbols that gain a bar or another version of one are written again.
+    ``stored`` is the clean table as it stands, if the caller has read it already.
     """
-    stored = read_clean(lake)
-    if lake.exists(CLEAN_TABLE):
-        newest = saved(versions.taken_versions(stored, newest), "taken")
-        if newest.isEmpty():
-            return
+    if not lake.exists(CLEAN_TABLE):
+        lake.replace(newest.select(*CLEAN_COLUMNS), CLEAN_TABLE, partition_by=("symbol",), one_file_per_partition=True, settled=True)
+        return
+    stored = read_clean(lake) if stored is None else stored
+    newest = saved(versions.taken_versions(stored, newest), "taken")
+    if newest.isEmpty():
+        return
     target = stored.join(newest.select("symbol").distinct(), "symbol", "left_semi")
     merged = versions.upsert_versions(target, newest).select(*CLEAN_COLUMNS)
     lake.replace(merged, CLEAN_TABLE, partition_by=("symbol",), one_file_per_partition=True)

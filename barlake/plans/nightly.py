@@ -61,10 +61,12 @@ def run_nightly(lake: Lakehouse, feed: DataFrame, watchlist: DataFrame, run_time
     jobs.record_rejects(lake, classified)
     symbols = saved(batch.select("symbol").distinct(), "symbols")
 
-    changes = saved(changed_bars(jobs.read_clean(lake), batch), "changes")
-    jobs.upsert_clean(lake, batch)
-    refresh_affected_features(lake, batch)
-    monthly = features.monthly_bars(jobs.read_clean(lake).join(symbols, "symbol", "left_semi"))
+    stored = jobs.read_clean(lake)
+    changes = saved(changed_bars(stored, batch), "changes")
+    jobs.upsert_clean(lake, batch, stored)
+    clean = jobs.read_clean(lake)
+    refresh_affected_features(lake, batch, clean)
+    monthly = features.monthly_bars(clean.join(symbols, "symbol", "left_semi"))
     jobs.replace_symbols(lake, jobs.MONTHLY_TABLE, monthly, monthly.schema, symbols)
 
     daily = lake.read_or_empty(jobs.DAILY_TABLE, schemas.DAILY)

@@ -14,7 +14,7 @@ from barlake.config import CLEAN_COLUMNS, RAW_COLUMNS, REPORT
 from barlake.operators import features, quality, serving, versions
 from barlake.plans import jobs, nightly
 from barlake.plans.common import clean_prices, raw_bars
-from barlake.session import scratch_path
+from barlake.session import saved, scratch_path
 from barlake.sources.tables import Lakehouse, read_table
 
 
@@ -38,7 +38,7 @@ def refine_rerun(spark: SparkSession, root: str) -> DataFrame:
     """
     lake = fresh_lakehouse(spark)
     raw = raw_bars(spark, root)
-    jobs.upsert_clean(lake, versions.latest_versions(quality.valid_rows(quality.classified_bars(raw))))
+    jobs.upsert_clean(lake, saved(versions.latest_versions(quality.valid_rows(quality.classified_bars(raw))), "newest"))
     jobs.run_refine(lake, raw)
     jobs.run_refine(lake, raw)
     return lake.read(jobs.REJECTS_TABLE).select(*schemas.REJECTS.fieldNames())
@@ -89,8 +89,7 @@ def backfill_new_symbols(spark: SparkSession, root: str) -> DataFrame:
 def nightly_update(spark: SparkSession, root: str) -> DataFrame:
     """Clean bars that a nightly run over the landed feed adds or changes, with their return and average."""
     lake, raw = fresh_lakehouse(spark), raw_bars(spark, root)
-    jobs.run_refine(lake, raw)
-    if not jobs.read_clean(lake).isEmpty():
+    if jobs.run_refine(lake, raw)["valid"]:
         jobs.run_gold(lake)
     changed, _ = nightly.run_nightly(lake, read_table(spark, root, "feed_bars"), read_table(spark, root, "watchlist"),
                                      REPORT.nightly_time, held=raw)

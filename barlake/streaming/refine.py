@@ -69,15 +69,16 @@ def refine_stream(lake: Lakehouse, stream: DataFrame, checkpoint: str, gold: boo
     return query
 
 
-def refresh_affected_features(lake: Lakehouse, changed: DataFrame) -> None:
+def refresh_affected_features(lake: Lakehouse, changed: DataFrame, clean: DataFrame | None = None) -> None:
     """Recompute the daily features that ``changed`` bars (symbol, date) can affect.
 
     These are the changed bars' own and those of the 50 bars after each.  They
     are computed from the 50 bars before, not from the symbol's whole history,
-    and only the years they lie in are rewritten.
+    and only the years they lie in are rewritten.  ``clean`` is the clean
+    table, if the caller has read it already.
     """
     bars = features.series_window()
-    clean = jobs.read_clean(lake).join(changed.select("symbol").distinct(), "symbol", "left_semi")
+    clean = (jobs.read_clean(lake) if clean is None else clean).join(changed.select("symbol").distinct(), "symbol", "left_semi")
     marked = clean.join(changed.select("symbol", "date", F.lit(True).alias("_changed")), ["symbol", "date"], "left")
     affected = marked.withColumn("_affected", F.max("_changed").over(bars.rowsBetween(-FEATURE_REACH, 0)))
     needed = affected.withColumn("_needed", F.max("_affected").over(bars.rowsBetween(0, FEATURE_REACH))).filter("_needed")

@@ -37,3 +37,19 @@ def test_more_bars_give_more_refining_tasks(spark, tmp_root, monkeypatch):
     assert jobs.run_refine(lake, made_up_bars(spark)) == {"total": BARS, "valid": BARS, "rejected": 0}
     assert tasks["batch"] == BARS // 10
     assert jobs.read_clean(lake).count() == BARS
+
+
+def test_many_folders_are_listed_in_few_tasks(spark, tmp_root):
+    lake = Lakehouse(spark, tmp_root)
+    slots = session.parallelism(spark)
+    folders = 4 * slots + 40
+    lake.append(spark.range(folders).selectExpr("id", "id as part"), "layer.wide", ("part",))
+    before = spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    sc = spark.sparkContext
+    sc.setJobGroup("listing", "listing")
+    found = lake.read("layer.wide", spark.createDataFrame([], "id long, part long").schema)
+    sc.setLocalProperty("spark.jobGroup.id", None)
+    stages = [s for j in sc.statusTracker().getJobIdsForGroup("listing") for s in sc.statusTracker().getJobInfo(j).stageIds]
+    assert stages and max(sc.statusTracker().getStageInfo(s).numTasks for s in stages) <= 4 * slots
+    assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism") == before
+    assert found.count() == folders
