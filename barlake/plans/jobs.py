@@ -70,6 +70,11 @@ def read_clean(lake: Lakehouse) -> DataFrame:
     return lake.read_or_empty(CLEAN_TABLE, schemas.CLEAN).select(*CLEAN_COLUMNS)
 
 
+def by_symbol(clean: DataFrame) -> DataFrame:
+    """``clean`` dealt out by symbol for windows over each series: more bars give more tasks, not larger ones."""
+    return clean.repartition(sorting_tasks(clean.sparkSession, clean.count()), "symbol")
+
+
 def run_refine(lake: Lakehouse, raw: DataFrame | None = None, since: dt.date | None = None) -> dict[str, int]:
     """Conform, validate, de-duplicate and upsert raw bars into the clean table.
 
@@ -131,7 +136,7 @@ def run_gold(lake: Lakehouse) -> None:
     """
     clean = read_clean(lake)
     gates.require_rows(clean, CLEAN_TABLE)
-    lake.replace(features.daily_features(clean), DAILY_TABLE, partition_by=("year",), order_by=DAILY_ORDER)
+    lake.replace(features.daily_features(by_symbol(clean)), DAILY_TABLE, partition_by=("year",), order_by=DAILY_ORDER)
     lake.replace(features.monthly_bars(clean), MONTHLY_TABLE)
 
 

@@ -39,6 +39,11 @@ def test_more_bars_give_more_refining_tasks(spark, tmp_root, monkeypatch):
     assert jobs.read_clean(lake).count() == BARS
 
 
+def test_more_bars_give_more_feature_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "BARS_PER_TASK", 10)
+    assert jobs.by_symbol(made_up_bars(spark).withColumnRenamed("source_symbol", "symbol")).rdd.getNumPartitions() == BARS // 10
+
+
 def test_many_folders_are_listed_in_few_tasks(spark, tmp_root):
     lake = Lakehouse(spark, tmp_root)
     slots = session.parallelism(spark)
