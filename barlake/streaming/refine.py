@@ -41,9 +41,11 @@ def _merge_batch(lake: Lakehouse, batch: DataFrame, batch_id: int) -> DataFrame:
     """Merge one micro-batch into the clean table; return the batch's new versions."""
     classified = quality.classified_bars(batch).cache()
     source = versions.latest_versions(quality.valid_rows(classified)).cache()
-    target = jobs.read_clean(lake).join(source.select("symbol").distinct(), "symbol", "left_semi")
-    merged = versions.merge_newest(target, source).select(*CLEAN_COLUMNS)
-    lake.replace(merged, jobs.CLEAN_TABLE, partition_by=("symbol",), one_file_per_partition=True)
+    merged, first = source.select(*CLEAN_COLUMNS), not lake.exists(jobs.CLEAN_TABLE)
+    if not first:
+        target = jobs.read_clean(lake).join(source.select("symbol").distinct(), "symbol", "left_semi")
+        merged = versions.merge_newest(target, source).select(*CLEAN_COLUMNS)
+    lake.replace(merged, jobs.CLEAN_TABLE, partition_by=("symbol",), one_file_per_partition=True, settled=first)
     rejects = quality.reject_rows(classified).withColumn("batch_id", F.lit(batch_id))
     lake.replace(rejects, STREAM_REJECTS_TABLE, partition_by=("batch_id",))
     classified.unpersist()
@@ -85,6 +87,9 @@ def refresh_affected_features(lake: Lakehouse, changed: DataFrame, clean: DataFr
     fresh = features.daily_features(needed.select(*CLEAN_COLUMNS, "_affected")).filter("_affected").drop("_affected")
     names = schemas.DAILY.fieldNames()
     rows = saved(fresh.select(*names), "features")
+    if not lake.exists(jobs.DAILY_TABLE):
+        lake.replace(rows, jobs.DAILY_TABLE, partition_by=("year",), order_by=jobs.DAILY_ORDER, settled=True)
+        return
     stored = lake.read_or_empty(jobs.DAILY_TABLE, schemas.DAILY).join(rows.select("year").distinct(), "year", "left_semi")
     kept = stored.select(*names).join(rows, ["symbol", "date"], "left_anti")
     lake.replace(kept.unionByName(rows), jobs.DAILY_TABLE, partition_by=("year",), order_by=jobs.DAILY_ORDER)
