@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,9 +55,18 @@ def bar_history(valid: DataFrame) -> DataFrame:
 _LONGEST = 50
 
 
-def _trailing(values: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
-    """For each position of ``at``, the value there and the ``n - 1`` before it; NaN where there are none."""
-    return sliding_window_view(np.r_[np.full(n - 1, np.nan), values], n)[at]
+def _seen(first: np.ndarray) -> np.ndarray:
+    """Positions of the bars that each bar's features cover: those known at ``first``, when the bar itself was.
+
+    Bars are in order of date.  A row ends with the bar; -1 stands where there are no more before it.
+    """
+    seen = np.maximum(np.arange(len(first))[:, None] + np.arange(-_LONGEST, 1), -1)
+    late = ((first[seen] > first[:, None]) & (seen >= 0)).any(axis=1)
+    for i in np.flatnonzero(late):
+        known = np.flatnonzero(first[:i + 1] <= first[i])[-_LONGEST - 1:]
+        seen[i] = -1
+        seen[i, -len(known):] = known
+    return seen
 
 
 def _mean(windows: np.ndarray) -> np.ndarray:
@@ -74,35 +82,23 @@ def _deviation(windows: np.ndarray) -> np.ndarray:
 
 
 def _known_features(states: pd.DataFrame) -> pd.DataFrame:
-    """Replay one symbol's ``states`` in the order they became known; features of each bar as it first appears."""
-    states = states.sort_values(["known_from", "date"], ignore_index=True)
-    days, place = np.unique(states["date"].to_numpy(), return_inverse=True)
-    close, volume, known = np.zeros(len(days)), np.zeros(len(days)), np.zeros(len(days), bool)
-    closes, volumes = states["close"].to_numpy(float), states["volume"].to_numpy(float)
+    """Features of each bar of one symbol as it first appears, from its ``states``.
+
+    The states that held at the time are looked up for all bars at once.
+    """
+    states = states.sort_values(["date", "version"], ignore_index=True)
     is_first = states["version"].to_numpy() == 1
-    times = states["known_from"].to_numpy()
-    starts = np.flatnonzero(np.r_[True, times[1:] != times[:-1]])
-    out = []
-    for a, b in zip(starts, np.r_[starts[1:], len(states)], strict=True):
-        now = place[a:b]
-        close[now], volume[now], known[now] = closes[a:b], volumes[a:b], True
-        new = now[is_first[a:b]]
-        if not len(new):
-            continue
-        bars = np.flatnonzero(known[:new[-1] + 1])
-        at = np.searchsorted(bars, new)
-        first = max(0, at[0] - _LONGEST)
-        bars, at = bars[first:], at - first
-        price = close[bars]
-        before = np.r_[np.nan, price[:-1]]
-        change = (price / np.where(before == 0, np.nan, before) - 1) * 100
-        out.append(pd.DataFrame({
-            "date": days[new], "known_at": times[a], "close": price[at], "daily_return_pct": change[at],
-            "sma_20": _mean(_trailing(price, at, 20)), "sma_50": _mean(_trailing(price, at, _LONGEST)),
-            "avg_volume_20": _mean(_trailing(volume[bars], at, 20)), "volatility_20d_pct": _deviation(_trailing(change, at, 20))}))
-    found = pd.concat(out, ignore_index=True)
-    found.insert(0, "symbol", states["symbol"].iloc[0])
-    return found
+    times, moment = np.unique(states["known_from"].to_numpy(), return_inverse=True)
+    seen = _seen(moment[is_first])
+    held = np.searchsorted((np.cumsum(is_first) - 1) * len(times) + moment, seen * len(times) + moment[is_first][:, None], "right") - 1
+    price, volume = (np.where(seen >= 0, states[c].to_numpy(float)[held], np.nan) for c in ("close", "volume"))
+    before = price[:, :-1]
+    change = (price[:, 1:] / np.where(before == 0, np.nan, before) - 1) * 100
+    return pd.DataFrame({
+        "symbol": states["symbol"].iloc[0], "date": states["date"].to_numpy()[is_first], "known_at": times[moment[is_first]],
+        "close": price[:, -1], "daily_return_pct": change[:, -1],
+        "sma_20": _mean(price[:, -20:]), "sma_50": _mean(price[:, -_LONGEST:]),
+        "avg_volume_20": _mean(volume[:, -20:]), "volatility_20d_pct": _deviation(change[:, -20:])})
 
 
 def features_as_known(history: DataFrame) -> DataFrame:
@@ -114,7 +110,7 @@ def features_as_known(history: DataFrame) -> DataFrame:
     left out.  Windows count known bars and follow ``features.daily_features``.
 
     A window over rows can't say which version of each earlier bar held at the
-    time, so a symbol's states are replayed in order.  A symbol has at most one
+    time, so these are looked up symbol by symbol.  A symbol has at most one
     bar a day, and only states that change close or volume are handed over.
     """
     used = F.struct("close", "volume")

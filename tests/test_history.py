@@ -1,9 +1,13 @@
 """Bar histories and drawdowns from hand-made versions and prices."""
 
+import cProfile
 import datetime as dt
+import pstats
 import random
 
-from barlake.operators import quality
+import pandas as pd
+
+from barlake.operators import history, quality
 from barlake.operators.drawdown import drawdowns
 from barlake.operators.history import BAR_VALUES, bar_history
 from barlake.plans.common import classified, clean_prices
@@ -33,6 +37,19 @@ def test_open_entries_are_the_clean_table(spark, small, odd):
         assert found.exceptAll(clean).count() == 0 and clean.exceptAll(found).count() == 0
 
 
+def test_known_features_take_no_steps_for_each_ingestion():
+    def calls(bars):
+        first = dt.date(2000, 1, 1)
+        rows = [("A", first + dt.timedelta(i), 1, i, 1.0 + i, 1.0) for i in range(bars)]
+        profile = cProfile.Profile()
+        found = profile.runcall(history._known_features, pd.DataFrame(rows, columns=["symbol", "date", "version", "known_from", "close", "volume"]))
+        assert list(found["known_at"]) == list(range(bars)) and found["sma_20"].iloc[-1] == bars - 9.5
+        return pstats.Stats(profile).total_calls
+
+    calls(60)  # imports on first use
+    assert calls(600) < 2 * calls(60)
+
+
 def plain_drawdown(prices):
     falls = [(p / max(prices[:i + 1]) - 1) * 100 for i, p in enumerate(prices)]
     trough = falls.index(min(falls))
