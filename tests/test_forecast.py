@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barlake.config import FEATURE_COLUMNS
-from barlake.operators import evaluation, linear, recursion, training
+from barlake.operators import evaluation, forecasting, linear, recursion, training
 from barlake.plans.forecast_reports import BASELINE_INTERCEPT, BASELINE_WEIGHTS
 from tests import helpers
 
@@ -84,6 +84,17 @@ def test_floor_and_flat_gate(spark):
     assert flat_forecasts(path, 1e-4).count() == 1
 
 
+def test_scores_and_forecast_share_one_fit(spark, capsys):
+    series = ramp(spark)
+    seg = training.with_segments(training.training_rows(training.forecast_features(series)))
+    state = recursion.forecast_state(series, seg)
+    out = forecasting.forecast(seg, state, _sessions(spark, state), "r1")
+    for name in ("forecast", "scores"):
+        out[name].explain()
+        assert "InPandas" not in capsys.readouterr().out
+    assert out["forecast"].count() == 30
+
+
 def test_python_recursion_matches_sql(spark):
     series = ramp(spark)
     train = training.training_rows(training.forecast_features(series))
