@@ -204,3 +204,21 @@ def test_elastic_net_agrees_with_mllib(spark):
                              tol=1e-12).fit(vec)
     theirs = model.intercept + x @ model.coefficients.toArray()
     assert np.max(np.abs(ours - theirs) / np.abs(ours)) < 1e-3
+
+
+@pytest.mark.parametrize("chained", [False, True])
+def test_rolling_windows_equal_plain_ones(spark, chained):
+    # Made-up prices: a missing one, a long run of equal ones and a jump.
+    prices = [100 + i * i % 37 / 8 for i in range(60)] + [None] + [33.3] * 70 + [9000.1 + i for i in range(30)]
+    days = _weekdays(len(prices))
+    series = spark.createDataFrame([("A", d, p, p, 1) for d, p in zip(days, prices, strict=True)],
+                                   "symbol string, date date, close double, adj_close double, volume long")
+    for i, r in enumerate(training.forecast_features(series, chained).orderBy("date").collect()):
+        for n in (5, 10, 20, 50):
+            window = prices[max(0, i - n):i]
+            found = r[f"roll_mean_{n}"], r[f"roll_std_{n}"]
+            if len(window) < n or None in window:
+                assert found == (None, None)
+            else:
+                assert found == pytest.approx((np.mean(window), np.std(window, ddof=1)), rel=1e-12, abs=1e-12)
+                assert len(set(window)) > 1 or found[1] == 0
